@@ -121,3 +121,171 @@ def flight_delay_total_observed(spark: SparkSession, data_dir: str):
         F.count(F.lit(1)).alias("flights"))
     observed.count()
     return obs.get
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# flight jobs return; tests compare each job with it.
+
+TYPED_FLIGHTS_SQL = r"""
+flights AS (
+  SELECT file_name, line_no,
+    nullif(regexp_replace(p[1], '^\s+|\s+$', '', 'g'), '') AS carrier,
+    nullif(regexp_replace(p[7], '^\s+|\s+$', '', 'g'), '') AS depart_airport,
+    nullif(regexp_replace(p[8], '^\s+|\s+$', '', 'g'), '') AS arrival_airport,
+    nullif(regexp_replace(p[9], '^\s+|\s+$', '', 'g'), '') AS date_flight,
+    nullif(regexp_replace(p[12], '^\s+|\s+$', '', 'g'), '') AS CRS_depart_time,
+    CASE WHEN regexp_full_match(regexp_replace(p[21], '^\s+|\s+$', '', 'g'),
+                                '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(regexp_replace(p[21], '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)
+    END AS depart_delay,
+    CASE WHEN regexp_full_match(regexp_replace(p[22], '^\s+|\s+$', '', 'g'),
+                                '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(regexp_replace(p[22], '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)
+    END AS arrival_delay
+  FROM (SELECT file_name, line_no, string_split(line, '|') AS p FROM ontime_lines WHERE line_no <> 1)
+  WHERE len(p) = 32
+),
+listed AS (SELECT * FROM flights WHERE depart_airport IN (SELECT code FROM airports))
+"""
+
+FLIGHT_DELAY_REPORT_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT l.depart_airport AS airport_code, a.name AS depart_airport,
+       avg(l.depart_delay + l.arrival_delay) AS delay
+FROM listed l JOIN airports a ON a.code = l.depart_airport
+GROUP BY l.depart_airport, a.name
+ORDER BY delay DESC NULLS LAST, airport_code
+"""
+
+LISTED_ORIGIN_FLIGHTS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT file_name, line_no, depart_airport, arrival_airport, depart_delay, arrival_delay,
+       depart_delay + arrival_delay AS total_delay
+FROM listed
+"""
+
+ROUTE_COUNTS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL},
+named AS (
+  SELECT coalesce(d.name, l.depart_airport) AS depart_airport,
+         coalesce(r.name, l.arrival_airport) AS arrival_airport
+  FROM listed l LEFT JOIN airports d ON d.code = l.depart_airport
+                LEFT JOIN airports r ON r.code = l.arrival_airport
+)
+SELECT depart_airport, arrival_airport, count(depart_airport) AS depart_count,
+       count(arrival_airport) AS arrival_count,
+       count(depart_airport) + count(arrival_airport) AS total
+FROM named GROUP BY depart_airport, arrival_airport
+"""
+
+BUSIEST_ROUTES_SQL = f"""
+SELECT * FROM ({ROUTE_COUNTS_SQL})
+ORDER BY total DESC, depart_airport ASC NULLS LAST, arrival_airport ASC NULLS LAST
+LIMIT 5
+"""
+
+CARRIER_DELAY_REPORT_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT coalesce(c.name, f.carrier) AS carrier, avg(f.depart_delay) AS mean_delay
+FROM flights f LEFT JOIN carriers c ON c.code = f.carrier
+GROUP BY 1 ORDER BY mean_delay ASC NULLS LAST, carrier
+"""
+
+DEPARTURE_TIME_BLOCKS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL},
+hours AS (
+  SELECT file_name, line_no, depart_delay,
+    CASE WHEN NOT regexp_full_match(coalesce(CRS_depart_time, 'x'), '[0-9]{{1,4}}') THEN NULL
+         WHEN lpad(CRS_depart_time, 4, '0') = '2400' THEN 0
+         WHEN CAST(substr(lpad(CRS_depart_time, 4, '0'), 1, 2) AS INT) <= 23
+          AND CAST(substr(lpad(CRS_depart_time, 4, '0'), 3, 2) AS INT) <= 59
+         THEN CAST(substr(lpad(CRS_depart_time, 4, '0'), 1, 2) AS INT) END AS departure_hour
+  FROM flights
+),
+blocks AS (
+  SELECT *, CASE WHEN departure_hour IS NULL THEN NULL
+                 WHEN departure_hour >= 22 OR departure_hour <= 5 THEN '10pm-6am'
+                 WHEN departure_hour <= 9 THEN '6am-10am'
+                 WHEN departure_hour <= 13 THEN '10am-2pm'
+                 WHEN departure_hour <= 17 THEN '2pm-6pm'
+                 ELSE '6pm-10pm' END AS time_block
+  FROM hours
+)
+SELECT file_name, line_no, departure_hour, time_block FROM blocks
+"""
+
+TIME_BLOCK_DELAY_REPORT_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT b.time_block, avg(f.depart_delay) AS mean_delay
+FROM flights f JOIN ({DEPARTURE_TIME_BLOCKS_SQL}) b USING (file_name, line_no)
+GROUP BY b.time_block
+"""
+
+ENDPOINT_COUNTS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT count(depart_airport) AS depart_count, count(arrival_airport) AS arrival_count FROM listed
+"""
+
+CONNECTING_FLIGHTS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT a.arrival_airport AS airport, count(*) AS pairs
+FROM listed a JOIN listed b ON a.arrival_airport = b.depart_airport
+GROUP BY 1
+"""
+
+CONNECTING_FLIGHTS_BY_DAY_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT a.arrival_airport AS airport, a.date_flight, count(*) AS pairs
+FROM listed a JOIN listed b
+  ON a.arrival_airport = b.depart_airport AND a.date_flight = b.date_flight
+GROUP BY 1, 2
+"""
+
+FLIGHT_DELAY_TOTAL_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT coalesce(sum(depart_delay), 0)::BIGINT AS total, count(*) AS flights FROM flights
+"""
+
+DECODE_FLIGHT_CODES_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT f.file_name, f.line_no, coalesce(c.name, f.carrier) AS carrier,
+       coalesce(d.name, f.depart_airport) AS depart_airport,
+       coalesce(r.name, f.arrival_airport) AS arrival_airport
+FROM flights f LEFT JOIN carriers c ON c.code = f.carrier
+               LEFT JOIN airports d ON d.code = f.depart_airport
+               LEFT JOIN airports r ON r.code = f.arrival_airport
+"""
+
+FLIGHT_FILE_VALIDATION_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL},
+raw AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN line_no = 1 THEN 'header'
+              WHEN len(string_split(line, '|')) = 32 THEN 'accepted' ELSE 'rejected' END AS status
+  FROM ontime_lines
+),
+per_file AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE line_no = 1) AS header_lines,
+         count(*) FILTER (WHERE status = 'accepted') AS accepted,
+         count(*) FILTER (WHERE status = 'rejected') AS rejected
+  FROM raw GROUP BY 1
+),
+repeats AS (
+  SELECT file_name, sum(c - 1)::BIGINT AS repeated
+  FROM (SELECT file_name, line, count(*) AS c FROM raw WHERE status = 'accepted' GROUP BY 1, 2)
+  GROUP BY 1
+),
+codes AS (
+  SELECT file_name,
+    count(*) FILTER (WHERE carrier IS NOT NULL AND carrier NOT IN (SELECT code FROM carriers)) AS unknown_carrier,
+    count(*) FILTER (WHERE depart_airport IS NOT NULL AND depart_airport NOT IN (SELECT code FROM airports))
+      AS unknown_depart_airport,
+    count(*) FILTER (WHERE depart_delay IS NULL) AS null_depart_delay
+  FROM flights GROUP BY 1
+)
+SELECT p.file_name, p.lines, p.header_lines, p.accepted, p.rejected, coalesce(r.repeated, 0) AS repeated,
+       coalesce(c.unknown_carrier, 0) AS unknown_carrier,
+       coalesce(c.unknown_depart_airport, 0) AS unknown_depart_airport,
+       coalesce(c.null_depart_delay, 0) AS null_depart_delay
+FROM per_file p LEFT JOIN repeats r USING (file_name) LEFT JOIN codes c USING (file_name)
+"""
