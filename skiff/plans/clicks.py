@@ -56,3 +56,73 @@ def distinct_senders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative distinct senders, reported per hour of event time."""
     return sk.running_distinct(_clicks(spark, data_dir), "sender", "ts", "hour")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# click jobs return; tests compare each job with it.
+
+PARSED_CLICKS_SQL = r"""
+f AS (
+  SELECT received_at,
+         string_split(regexp_replace(value, '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', ''), ' ') AS p
+  FROM click_lines
+),
+clicks AS (
+  SELECT received_at,
+    CASE WHEN regexp_full_match(p[2] || ' ' || regexp_replace(p[3], ',$', ''),
+                                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+         THEN TRY_CAST(p[2] || ' ' || regexp_replace(p[3], ',$', '') AS TIMESTAMP) END AS ts,
+    nullif(p[5], '') AS sender, nullif(p[8], '') AS query
+  FROM f
+),
+hashed AS (
+  SELECT query, ('0x' || substr(sha1(sender), 1, 15))::BIGINT AS x FROM clicks WHERE sender IS NOT NULL
+),
+ranked AS (
+  SELECT query, (x >> 50)::INTEGER AS register,
+         CASE WHEN (x & 1125899906842623) = 0 THEN 51
+              ELSE 51 - length(bin(x & 1125899906842623)) END AS rank
+  FROM hashed
+)
+"""
+
+PARSE_CLICK_LINES_SQL = f"WITH {PARSED_CLICKS_SQL} SELECT received_at, ts, sender, query FROM clicks"
+
+HLL_REGISTERS_SQL = f"""
+WITH {PARSED_CLICKS_SQL}
+SELECT register, max(rank)::INTEGER AS rank FROM ranked GROUP BY register
+"""
+
+HLL_REGISTERS_BY_QUERY_SQL = f"""
+WITH {PARSED_CLICKS_SQL}
+SELECT query, register, max(rank)::INTEGER AS rank FROM ranked WHERE query IS NOT NULL
+GROUP BY query, register
+"""
+
+DISTINCT_SENDERS_ESTIMATE_SQL = f"""
+WITH {PARSED_CLICKS_SQL},
+regs AS (SELECT register, max(rank) AS rank FROM ranked GROUP BY register),
+agg AS (SELECT coalesce(sum(pow(2.0, -rank)), 0) + (1024 - count(*)) AS z, 1024 - count(*) AS v FROM regs),
+raw AS (SELECT z, v, (0.7213 / (1 + 1.079 / 1024)) * 1024 * 1024 / z AS e FROM agg)
+SELECT round(CASE WHEN e <= 2.5 * 1024 AND v > 0 THEN 1024 * ln(1024 / v) ELSE e END)::BIGINT AS estimate
+FROM raw
+"""
+
+# Exact distinct counts the approximate reports must come within 10% of.
+EXACT_DISTINCT_SENDERS_SQL = f"WITH {PARSED_CLICKS_SQL} SELECT count(DISTINCT sender) FROM clicks"
+EXACT_SENDERS_PER_QUERY_SQL = f"""
+WITH {PARSED_CLICKS_SQL}
+SELECT query, count(DISTINCT sender) FROM clicks WHERE query IS NOT NULL AND sender IS NOT NULL GROUP BY 1
+"""
+EXACT_SENDERS_PER_DAY_SQL = f"""
+WITH {PARSED_CLICKS_SQL}
+SELECT CAST(ts AS DATE), count(DISTINCT sender) FROM clicks
+WHERE ts IS NOT NULL AND sender IS NOT NULL GROUP BY 1
+"""
+EXACT_RUNNING_SENDERS_SQL = f"""
+WITH {PARSED_CLICKS_SQL},
+c AS (SELECT date_trunc('hour', ts) AS b, sender FROM clicks WHERE ts IS NOT NULL AND sender IS NOT NULL),
+firsts AS (SELECT sender, min(b) AS b FROM c GROUP BY sender),
+buckets AS (SELECT DISTINCT b FROM c)
+SELECT k.b, (SELECT count(*) FROM firsts f WHERE f.b <= k.b) FROM buckets k
+"""

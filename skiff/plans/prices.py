@@ -49,3 +49,83 @@ def daily_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy, sell or hold per symbol and day from the two moving averages."""
     return px.moving_average_signals(px.daily_moving_averages(_ticks(spark, data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# batch price jobs return; tests compare each job with it.
+
+DECIMAL_SQL = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+PARSED_TICKS_SQL = f"""
+f AS (SELECT received_at, string_split(value, '\t') AS p FROM tick_lines),
+ticks AS (
+  SELECT received_at, nullif(p[1], '') AS symbol,
+    CASE WHEN regexp_full_match(coalesce(p[2], ''), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN TRY_CAST(p[2] AS TIMESTAMP) END AS datetime,
+    CASE WHEN regexp_full_match(coalesce(p[3], ''), {DECIMAL_SQL}) THEN TRY_CAST(p[3] AS DOUBLE) END AS open,
+    CASE WHEN regexp_full_match(coalesce(p[4], ''), {DECIMAL_SQL}) THEN TRY_CAST(p[4] AS DOUBLE) END AS high,
+    CASE WHEN regexp_full_match(coalesce(p[5], ''), {DECIMAL_SQL}) THEN TRY_CAST(p[5] AS DOUBLE) END AS low,
+    CASE WHEN regexp_full_match(coalesce(p[6], ''), {DECIMAL_SQL}) THEN TRY_CAST(p[6] AS DOUBLE) END AS close,
+    CASE WHEN regexp_full_match(coalesce(p[7], ''), {DECIMAL_SQL}) THEN TRY_CAST(p[7] AS DOUBLE) END AS volume
+  FROM f
+),
+sums AS (
+  SELECT symbol, to_timestamp(floor(epoch(datetime) / 600) * 600)::TIMESTAMP AS window_start,
+         to_timestamp(floor(epoch(datetime) / 600) * 600 + 600)::TIMESTAMP AS window_end,
+         sum(round(close * 100)::BIGINT) / 100.0 AS close_sum
+  FROM ticks WHERE symbol IS NOT NULL AND datetime IS NOT NULL GROUP BY 1, 2, 3
+),
+ind AS (
+  SELECT symbol, window_start, window_end,
+         CASE WHEN close_sum <> 0 THEN 1000.0 / close_sum END AS indicator FROM sums
+),
+daily AS (
+  SELECT symbol, CAST(datetime AS DATE) AS day, sum(round(close * 100)::BIGINT) AS c, count(*) AS n
+  FROM ticks WHERE symbol IS NOT NULL AND datetime IS NOT NULL AND close IS NOT NULL GROUP BY 1, 2
+),
+avgs AS (
+  SELECT symbol, day,
+    sum(c) OVER w10 AS fc, sum(n) OVER w10 AS fn, sum(c) OVER w40 AS sc, sum(n) OVER w40 AS sn
+  FROM daily
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY day RANGE BETWEEN INTERVAL 9 DAYS PRECEDING AND CURRENT ROW),
+         w40 AS (PARTITION BY symbol ORDER BY day RANGE BETWEEN INTERVAL 39 DAYS PRECEDING AND CURRENT ROW)
+)
+"""
+
+PARSE_TICK_LINES_SQL = f"WITH {PARSED_TICKS_SQL} SELECT * FROM ticks"
+
+WINDOW_CLOSE_SUM_SQL = f"WITH {PARSED_TICKS_SQL} SELECT * FROM sums"
+
+RECIPROCAL_INDICATOR_SQL = f"WITH {PARSED_TICKS_SQL} SELECT * FROM ind"
+
+RECIPROCAL_SIGNALS_SQL = f"""
+WITH {PARSED_TICKS_SQL}
+SELECT symbol, window_start, indicator AS fast, indicator AS slow,
+  CASE WHEN indicator > indicator THEN '10MA_Above' WHEN indicator < indicator THEN '10MA_Below'
+       ELSE 'Equal' END AS comparison,
+  CASE WHEN indicator > indicator THEN 'sell' WHEN indicator < indicator THEN 'buy' ELSE 'hold' END AS signal
+FROM ind
+"""
+
+ALIGN_SYMBOLS_SQL = f"""
+WITH {PARSED_TICKS_SQL}
+SELECT q.window_start, q.window_end, q.indicator AS qrtz_fast, q.indicator AS qrtz_slow,
+       m.indicator AS meld_fast, m.indicator AS meld_slow
+FROM ind q JOIN ind m ON q.window_start = m.window_start
+WHERE q.symbol = 'QRTZ' AND m.symbol = 'MELD'
+"""
+
+DAILY_MOVING_AVERAGES_SQL = f"""
+WITH {PARSED_TICKS_SQL}
+SELECT symbol, day, fc / fn / 100.0 AS fast, sc / sn / 100.0 AS slow FROM avgs
+"""
+
+MOVING_AVERAGE_SIGNALS_SQL = f"""
+WITH {PARSED_TICKS_SQL}
+SELECT symbol, day, fc / fn / 100.0 AS fast, sc / sn / 100.0 AS slow,
+  CASE WHEN fc::HUGEINT * sn > sc::HUGEINT * fn THEN '10MA_Above'
+       WHEN fc::HUGEINT * sn < sc::HUGEINT * fn THEN '10MA_Below' ELSE 'Equal' END AS comparison,
+  CASE WHEN fc::HUGEINT * sn > sc::HUGEINT * fn THEN 'buy'
+       WHEN fc::HUGEINT * sn < sc::HUGEINT * fn THEN 'sell' ELSE 'hold' END AS signal
+FROM avgs
+"""
