@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def parse_utc_datetime(c: Column, fraction: bool = False) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (plus ``.f`` to ``.ffffff`` when ``fraction``)
-    as a UTC timestamp; text of any other shape, or an impossible date, is null."""
+    as a timestamp; text of any other shape, or an impossible date, is null.
+    The text is read in the session zone, which the jobs set to UTC."""
     pattern = _DATETIME + (r"([.][0-9]{1,6})?$" if fraction else "$")
-    ok = c.rlike(pattern)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    seconds = F.regexp_extract(c, pattern, 6)
-    if fraction:
-        seconds = F.concat(seconds, F.regexp_extract(c, pattern, 7))
-    ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
-                              seconds.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(ok, ts)
+    return F.when(c.rlike(pattern), c.try_cast("timestamp"))
 
 
 def utc_micros(c: Column) -> Column:

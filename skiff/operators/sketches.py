@@ -21,7 +21,7 @@ from skiff.functions.hashing import HLL_INDEX_BITS, hll_rank, hll_register
 
 REGISTERS = 1 << HLL_INDEX_BITS
 # Relative standard deviation asked of the native approximate counter.
-APPROX_RSD = 0.01
+APPROX_RSD = 0.02
 # Native sketch size for mergeable per-bucket sketches (2^12 slots).
 SKETCH_LG_K = 12
 

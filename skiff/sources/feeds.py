@@ -20,24 +20,28 @@ def parse_click_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """``At <time>, sender <sender>  said: <query>`` lines as
     (received_at, ts, sender, query). Trailing white space is dropped, then
     the line is split at single spaces: the time is fields 1-2 (one trailing
-    comma removed), the sender field 4, the query field 7."""
-    fields = F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1)
-    stamp = F.concat(F.get(fields, 1), F.lit(" "), F.regexp_replace(F.get(fields, 2), ",$", ""))
-    return lines.select(
+    comma removed), the sender field 4, the query field 7. The split is its
+    own projection, so filters on the outputs never repeat it."""
+    split = lines.select(
+        "received_at", F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1).alias("_f"))
+    f = F.col("_f")
+    stamp = F.concat(F.get(f, 1), F.lit(" "), F.regexp_replace(F.get(f, 2), ",$", ""))
+    return split.select(
         "received_at",
         parse_utc_datetime(stamp, fraction=True).alias("ts"),
-        blank_to_null(F.get(fields, 4)).alias("sender"),
-        blank_to_null(F.get(fields, 7)).alias("query"))
+        blank_to_null(F.get(f, 4)).alias("sender"),
+        blank_to_null(F.get(f, 7)).alias("query"))
 
 
 def parse_tick_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """``symbol<TAB>time<TAB>open<TAB>high<TAB>low<TAB>close<TAB>volume`` lines
     as typed ticks; missing, non-finite or malformed fields are null."""
-    fields = F.split(F.col(col), "\t", -1)
-    prices = [parse_double(F.get(fields, i + 2)).alias(name)
+    split = lines.select("received_at", F.split(F.col(col), "\t", -1).alias("_f"))
+    f = F.col("_f")
+    prices = [parse_double(F.get(f, i + 2)).alias(name)
               for i, name in enumerate(TICK_PRICE_FIELDS)]
-    return lines.select(
+    return split.select(
         "received_at",
-        blank_to_null(F.get(fields, 0)).alias("symbol"),
-        parse_utc_datetime(F.get(fields, 1)).alias("datetime"),
+        blank_to_null(F.get(f, 0)).alias("symbol"),
+        parse_utc_datetime(F.get(f, 1)).alias("datetime"),
         *prices)

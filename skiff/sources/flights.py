@@ -34,12 +34,12 @@ KEPT_POSITIONS = [i for i in range(RAW_FIELDS) if i not in DROPPED_POSITIONS]
 def split_fields(lines: DataFrame, header: bool = True) -> DataFrame:
     """Add ``fields`` (every ``|``-separated field) and ``status``: ``header``,
     ``accepted`` or ``rejected`` (other than 32 fields)."""
-    fields = F.split(F.col("line"), r"\|", -1)
+    with_fields = lines.withColumn("fields", F.split(F.col("line"), r"\|", -1))
     is_header = (F.col("line_no") == 1) if header else F.lit(False)
     status = (F.when(is_header, "header")
-              .when(F.size(fields) == RAW_FIELDS, "accepted")
+              .when(F.size(F.col("fields")) == RAW_FIELDS, "accepted")
               .otherwise("rejected"))
-    return lines.withColumn("fields", fields).withColumn("status", status)
+    return with_fields.withColumn("status", status)
 
 
 def typed_columns(fields: str = "fields"):
