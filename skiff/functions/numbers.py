@@ -11,9 +11,14 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+# ASCII white space: space, tab, line feed, carriage return, form feed and
+# vertical tab.
+ASCII_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(ASCII_WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

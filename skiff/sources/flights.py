@@ -46,7 +46,7 @@ def typed_columns(fields: str = "fields"):
     """The 28 typed flight columns from the raw field array."""
     cols = []
     for name, pos in zip(FLIGHT_FIELDS, KEPT_POSITIONS):
-        raw = F.col(fields)[pos]
+        raw = F.get(F.col(fields), pos)
         if name in INT_FIELDS:
             cols.append(parse_truncated_int(raw).alias(name))
         else:
