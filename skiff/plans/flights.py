@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skiff.operators import flights as ops
 from skiff.session import ensure_utc
 from skiff.sources.flights import parse_flight_lines as parse_lines
-from skiff.sources.flights import rejected_flight_lines, split_fields
+from skiff.sources.flights import rejected_flight_lines as rejected_flight_lines_of
+from skiff.sources.flights import split_fields
 from skiff.sources.tables import read_table
 
 
@@ -28,7 +29,7 @@ def write_flights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     counts as three parquet tables under ``out_dir``."""
     lines = read_table(spark, data_dir, "ontime_lines")
     parse_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/flights")
-    rejected_flight_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
+    rejected_flight_lines_of(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
     flight_file_validation(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/validation")
 
 
@@ -289,3 +290,8 @@ SELECT p.file_name, p.lines, p.header_lines, p.accepted, p.rejected, coalesce(r.
        coalesce(c.null_depart_delay, 0) AS null_depart_delay
 FROM per_file p LEFT JOIN repeats r USING (file_name) LEFT JOIN codes c USING (file_name)
 """
+
+
+def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the flight parser sets aside, with file name and line number."""
+    return rejected_flight_lines_of(read_table(spark, data_dir, "ontime_lines"))
