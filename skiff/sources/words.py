@@ -33,3 +33,23 @@ def read_lexicon(lines: DataFrame) -> DataFrame:
 def rejected_lexicon_lines(lines: DataFrame) -> DataFrame:
     """Lines of the term list that are set aside as invalid."""
     return _lexicon_fields(lines).where(~F.col("valid")).select("line")
+
+
+def read_corpus_files(spark, folder: str) -> DataFrame:
+    """One row per regular file directly in ``folder``: doc_id is the file
+    name, text the whole file decoded as UTF-8. Spark's file scan skips
+    zero-length files, so the file listing (which Spark already holds on the
+    driver) is joined back to give empty files an empty text."""
+    files = spark.read.format("binaryFile").load(folder)
+    base = folder.rstrip("/")
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+
+    def direct(df: DataFrame) -> DataFrame:
+        return df.where(F.regexp_replace(F.col("path"), "/[^/]*$", "").endswith(base))
+
+    def name(df: DataFrame) -> DataFrame:
+        return direct(df).withColumn("doc_id", F.element_at(F.split("path", "/"), -1))
+
+    contents = name(files).select("doc_id", F.decode("content", "UTF-8").alias("text"))
+    return (name(listed).select("doc_id").join(contents, "doc_id", "left")
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))

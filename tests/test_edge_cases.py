@@ -164,3 +164,30 @@ def test_signal_labels(spark):
     comp = prices.compare(F.col("fast"), F.col("slow"))
     got = [r[0] for r in df.select(prices.trade_signal(comp, above="buy")).collect()]
     assert got == ["buy", "sell", "hold", "hold"]
+
+
+def test_read_corpus_files_keys_by_file_name(spark, scratch_dir):
+    import os
+
+    from skiff.sources.words import read_corpus_files
+
+    folder = os.path.join(scratch_dir, "stories")
+    os.makedirs(os.path.join(folder, "nested"))
+    for name, body in [("A_TALE", "First line.\nSecond line.\n"), ("EMPTY", "")]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+    with open(os.path.join(folder, "nested", "SKIPPED"), "w") as fh:
+        fh.write("not read")
+    got = {r.doc_id: r.text for r in read_corpus_files(spark, folder).collect()}
+    assert got == {"A_TALE": "First line.\nSecond line.\n", "EMPTY": ""}
+
+
+def test_caller_model_runs_per_partition(spark):
+    words = spark.createDataFrame([("D", 0, "running"), ("D", 1, "cat"), ("D", 2, "quickly")],
+                                  "doc_id string, position int, word string").repartition(2)
+
+    def load():
+        return lambda s: s.map(lambda w: "RB" if w.endswith("ly") else ("VBG" if w.endswith("ing") else "NN"))
+
+    got = {r.word: r.tag for r in corpus.tag_with_model(words, load).collect()}
+    assert got == {"running": "VBG", "cat": "NN", "quickly": "RB"}
