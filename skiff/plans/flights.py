@@ -295,3 +295,32 @@ FROM per_file p LEFT JOIN repeats r USING (file_name) LEFT JOIN codes c USING (f
 def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the flight parser sets aside, with file name and line number."""
     return rejected_flight_lines_of(read_table(spark, data_dir, "ontime_lines"))
+
+
+def _typed_field_sql(name: str, pos: int) -> str:
+    """DuckDB text for one typed flight field (list index is 1-based)."""
+    trimmed = rf"regexp_replace(p[{pos + 1}], '^\s+|\s+$', '', 'g')"
+    if name in ("depart_delay", "arrival_delay"):
+        return (f"CASE WHEN regexp_full_match({trimmed}, "
+                "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST(trunc(TRY_CAST({trimmed} AS DOUBLE)) AS INTEGER) END AS {name}")
+    return f"nullif({trimmed}, '') AS {name}"
+
+
+def _flight_field_sql() -> str:
+    from skiff.sources.flights import FLIGHT_FIELDS, KEPT_POSITIONS
+
+    return ",\n  ".join(_typed_field_sql(n, p) for n, p in zip(FLIGHT_FIELDS, KEPT_POSITIONS))
+
+
+PARSE_FLIGHT_LINES_SQL = f"""
+SELECT file_name, line_no,
+  {_flight_field_sql()}
+FROM (SELECT file_name, line_no, string_split(line, '|') AS p FROM ontime_lines WHERE line_no <> 1)
+WHERE len(p) = 32
+"""
+
+REJECTED_FLIGHT_LINES_SQL = """
+SELECT file_name, line_no, line FROM ontime_lines
+WHERE line_no <> 1 AND len(string_split(line, '|')) <> 32
+"""

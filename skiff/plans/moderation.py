@@ -194,3 +194,12 @@ SELECT count(*) AS lines, count(*) FILTER (WHERE NOT hit) AS kept, count(*) FILT
        (SELECT count(*) FROM toks WHERE token IN (SELECT term FROM blocked)) AS blocked_tokens
 FROM lines
 """
+
+REJECTED_LEXICON_LINES_SQL = r"""
+WITH parts AS (
+  SELECT line, string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), chr(9)) AS p FROM lexicon_lines
+)
+SELECT line FROM parts
+WHERE NOT (len(p) = 2 AND p[1] <> '' AND regexp_full_match(p[2], '[+-]?[0-9]+')
+           AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL)
+"""

@@ -11,6 +11,8 @@ from skiff.sources.flights import parse_flight_lines
 from tests.compare import assert_same_rows, duck
 
 ORACLES = [
+    ("parse_flight_lines", jobs.PARSE_FLIGHT_LINES_SQL),
+    ("rejected_flight_lines", jobs.REJECTED_FLIGHT_LINES_SQL),
     ("flight_delay_report", jobs.FLIGHT_DELAY_REPORT_SQL),
     ("listed_origin_flights", jobs.LISTED_ORIGIN_FLIGHTS_SQL),
     ("route_counts", jobs.ROUTE_COUNTS_SQL),
