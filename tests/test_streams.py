@@ -97,3 +97,32 @@ def test_unique_sender_stream_within_bound(spark, sf001):
     true = clicks.parse_click_lines(spark, sf001).where("sender is not null") \
         .select("sender").distinct().count()
     assert abs(est - true) <= 0.1 * true
+
+
+def _feed_in_parts(spark, src_dir, table, dest, parts=3):
+    """Yield after appending each arrival-ordered part of ``table`` to
+    ``dest/table.parquet``."""
+    df = read_table(spark, src_dir, table).orderBy("received_at").toPandas()
+    for i in range(parts):
+        chunk = df.iloc[i * len(df) // parts:(i + 1) * len(df) // parts]
+        spark.createDataFrame(chunk, read_table(spark, src_dir, table).schema).coalesce(1) \
+            .write.mode("append").parquet(f"{dest}/{table}.parquet")
+        yield i
+
+
+def test_moderation_stream_resumes_without_loss_or_repeats(spark, sf001, scratch_dir):
+    data, run = f"{scratch_dir}/feed", f"{scratch_dir}/run"
+    read_table(spark, sf001, "lexicon_lines").write.parquet(f"{data}/lexicon_lines.parquet")
+    for _ in _feed_in_parts(spark, sf001, "message_lines", data):
+        resumed = moderation_stream.message_moderation_stream(spark, data, run_dir=run)
+    assert_same_rows(resumed.collect(), moderation.clean_message_lines(spark, sf001).collect())
+
+
+def test_unique_sender_stream_resumes_without_losing_senders(spark, sf001, scratch_dir):
+    data, run = f"{scratch_dir}/feed", f"{scratch_dir}/run"
+    for _ in _feed_in_parts(spark, sf001, "click_lines", data):
+        est = unique_senders.unique_sender_stream(spark, data, run_dir=run).first().estimate
+    true = clicks.parse_click_lines(spark, sf001).where("sender is not null") \
+        .select("sender").distinct().count()
+    fresh = unique_senders.unique_sender_stream(spark, data).first().estimate
+    assert abs(est - true) <= 0.1 * true and est == fresh
