@@ -60,7 +60,7 @@ def carrier_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     decoded = decode_codes(per_code, ["carrier"], carriers)
     return (decoded.groupBy("carrier")
             .agg((F.sum("s") / F.sum("n")).alias("mean_delay"))
-            .orderBy(F.asc_nulls_last("mean_delay"), F.asc("carrier")))
+            .orderBy(F.asc_nulls_last("mean_delay"), F.asc_nulls_last("carrier")))
 
 
 def departure_blocks(flights: DataFrame) -> DataFrame:

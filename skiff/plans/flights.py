@@ -189,7 +189,7 @@ CARRIER_DELAY_REPORT_SQL = f"""
 WITH {TYPED_FLIGHTS_SQL}
 SELECT coalesce(c.name, f.carrier) AS carrier, avg(f.depart_delay) AS mean_delay
 FROM flights f LEFT JOIN carriers c ON c.code = f.carrier
-GROUP BY 1 ORDER BY mean_delay ASC NULLS LAST, carrier
+GROUP BY 1 ORDER BY mean_delay ASC NULLS LAST, carrier ASC NULLS LAST
 """
 
 DEPARTURE_TIME_BLOCKS_SQL = f"""
