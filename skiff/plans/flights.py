@@ -28,9 +28,9 @@ def write_flights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed flights, the rejected lines and the per-file validation
     counts as three parquet tables under ``out_dir``."""
     lines = read_table(spark, data_dir, "ontime_lines")
-    parse_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/flights")
-    rejected_flight_lines_of(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
-    flight_file_validation(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/validation")
+    parse_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/flights")
+    rejected_flight_lines_of(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejected_lines")
+    flight_file_validation(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/validation")
 
 
 def flight_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

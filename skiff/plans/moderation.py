@@ -64,7 +64,7 @@ def bloom_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bloom_export(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Publish the packed filter row as a parquet table for other jobs."""
-    bloom_export(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    bloom_export(spark, data_dir).write.mode("errorifexists").parquet(out_path)
 
 
 def clean_message_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ Per micro-batch, all as DataFrame operations:
 2. late (row, window) pairs are dropped and the rest summed per key and
    window: sums and counts, which merge exactly with the open windows kept
    from earlier batches;
-3. closed windows go to ``output/batch_id=N``; open windows and the event
-   time maximum go to ``state/v=N``. Both writes overwrite, so a replayed
-   batch rewrites the same files.
+3. closed windows go to ``output/batch_id=N/attempt=A`` and open windows to
+   ``state/open/v=N/attempt=A``; a marker ``state/committed/v=N-A`` holding
+   the event-time maximum is written last. Readers take only committed
+   attempts, and a batch already committed is skipped when Spark replays
+   it, so nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skiff.streaming.runner import RunDirs, list_versions, path_exists, run_available_now
+import uuid
+
+from skiff.streaming.runner import RunDirs, committed_attempts, run_available_now
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
@@ -107,13 +111,19 @@ class WindowedStream:
 
     # -- one micro-batch ------------------------------------------------------
     def process_batch(self, spark: SparkSession, dirs: RunDirs, rows: DataFrame, batch_id: int) -> None:
-        versions = [v for v in list_versions(spark, f"{dirs.state}/committed") if v < batch_id]
+        markers = f"{dirs.state}/committed"
+        committed = committed_attempts(spark, markers)
+        if batch_id in committed:
+            return
         carried_max = NO_TIME
         open_prev = None
-        if versions:
-            v = versions[-1]
-            carried_max = spark.read.parquet(f"{dirs.state}/max/v={v}").first()["max_us"]
-            open_prev = spark.read.parquet(f"{dirs.state}/open/v={v}")
+        earlier = [v for v in committed if v < batch_id]
+        if earlier:
+            v = max(earlier)
+            a = committed[v]
+            carried_max = spark.read.parquet(f"{markers}/v={v}-{a}").first()["max_us"]
+            open_prev = spark.read.parquet(f"{dirs.state}/open/v={v}/attempt={a}")
+        attempt = uuid.uuid4().hex
         rows = rows.persist()
         try:
             batch_max = rows.agg(F.max(F.unix_micros(self.time_col))).first()[0]
@@ -125,17 +135,24 @@ class WindowedStream:
             limit = new_max - self.delay_us
             closed = merged.where(F.col("window_end_us") <= F.lit(limit))
             still_open = merged.where(F.col("window_end_us") > F.lit(limit))
-            self.finish_closed(closed).write.mode("overwrite").parquet(
-                f"{dirs.output}/batch_id={batch_id}")
-            still_open.write.mode("overwrite").parquet(f"{dirs.state}/open/v={batch_id}")
-            spark.createDataFrame([(new_max,)], "max_us long").write.mode("overwrite").parquet(
-                f"{dirs.state}/max/v={batch_id}")
-            spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite").parquet(
-                f"{dirs.state}/committed/v={batch_id}")
+            self.finish_closed(closed).write.parquet(
+                f"{dirs.output}/batch_id={batch_id}/attempt={attempt}")
+            still_open.write.parquet(f"{dirs.state}/open/v={batch_id}/attempt={attempt}")
+            spark.createDataFrame([(new_max,)], "max_us long").coalesce(1).write.parquet(
+                f"{markers}/v={batch_id}-{attempt}")
             merged.unpersist()
         finally:
             rows.unpersist()
 
+    def emitted(self, spark: SparkSession, dirs: RunDirs, static_template: DataFrame) -> DataFrame:
+        """Every window emitted by committed batches of this run folder."""
+        committed = committed_attempts(spark, f"{dirs.state}/committed")
+        paths = [f"{dirs.output}/batch_id={v}/attempt={a}" for v, a in sorted(committed.items())]
+        if paths:
+            return spark.read.parquet(*paths)
+        empty = self.merge(self.partials(static_template.limit(0), NO_TIME))
+        return self.finish_closed(empty)
+
     def run(self, spark: SparkSession, stream: DataFrame, static_template: DataFrame,
             dirs: RunDirs) -> DataFrame:
         """Run ``stream`` to the end of the available input and return every
@@ -147,10 +164,7 @@ class WindowedStream:
         writer = (stream.writeStream.foreachBatch(handle)
                   .option("checkpointLocation", dirs.checkpoint))
         run_available_now(writer)
-        if path_exists(spark, dirs.output) and list_versions(spark, dirs.output, "batch_id="):
-            return spark.read.parquet(dirs.output).drop("batch_id")
-        empty = self.merge(self.partials(static_template.limit(0), NO_TIME))
-        return self.finish_closed(empty)
+        return self.emitted(spark, dirs, static_template)
 
 
 def window_sum(value: Column) -> Callable[[DataFrame], Column]:

@@ -50,16 +50,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
-    """Integer suffixes of ``prefix<N>`` entries in a folder (empty if absent)."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty if it does not exist)."""
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and name[len(prefix):].isdigit():
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch id -> attempt id of every fully written ``v=<batch>-<attempt>``
+    marker in ``folder``. A marker counts once its write committed
+    (``_SUCCESS`` present); the smallest attempt id wins if a replay also
+    committed one."""
+    out: dict[int, str] = {}
+    for name in list_names(spark, folder):
+        if not name.startswith("v=") or "-" not in name:
+            continue
+        batch, attempt = name[2:].split("-", 1)
+        if batch.isdigit() and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            b = int(batch)
+            out[b] = min(out.get(b, attempt), attempt)
+    return out

@@ -4,11 +4,14 @@ senders since the start, in a fixed-size sketch that never resets.
 The state is a single HyperLogLog sketch (2^12 slots) held by Spark's state
 store, so it survives restarts through the checkpoint and does not grow with
 the input. Each trigger writes the current estimate to
-``output/batch_id=N`` (overwritten if the batch is replayed).
+``output/batch_id=N/attempt=A``; a replayed batch writes the same estimate
+under a new attempt, so nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from skiff.operators.sketches import SKETCH_LG_K
 from skiff.session import ensure_utc
 from skiff.sources.feeds import parse_click_lines
 from skiff.sources.tables import stream_table
-from skiff.streaming.runner import list_versions, run_available_now, run_dirs
+from skiff.streaming.runner import list_names, run_available_now, run_dirs
 
 
 def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -33,12 +36,12 @@ def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     dirs = run_dirs(spark, "unique_sender_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{dirs.output}/batch_id={batch_id}")
+        batch.write.parquet(f"{dirs.output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (sender_sketch(clicks).writeStream.outputMode("complete").foreachBatch(report)
               .option("checkpointLocation", dirs.checkpoint))
     run_available_now(writer)
-    if not list_versions(spark, dirs.output, "batch_id="):
+    if not [n for n in list_names(spark, dirs.output) if n.startswith("batch_id=")]:
         return spark.createDataFrame([(0,)], "estimate long")
     reports = spark.read.parquet(dirs.output)
     return reports.agg(F.coalesce(F.max_by("estimate", "batch_id"), F.lit(0)).cast("long").alias("estimate"))
