@@ -168,3 +168,15 @@ def file_validation(split_lines: DataFrame, airports: DataFrame, carriers: DataF
                     F.coalesce("unknown_carrier", zero).alias("unknown_carrier"),
                     F.coalesce("unknown_depart_airport", zero).alias("unknown_depart_airport"),
                     F.coalesce("null_depart_delay", zero).alias("null_depart_delay")))
+
+
+def airport_delay_percentiles(flights: DataFrame, airports: DataFrame,
+                              percentages=(0.5, 0.9), accuracy: int = 10_000) -> DataFrame:
+    """Per listed departure airport: flights with a total delay, and
+    approximate percentiles of the total delay (rank error at most
+    flights / accuracy), from a mergeable sketch per airport."""
+    kept = with_total_delay(filter_origins(flights, airports)).where(F.col("total_delay").isNotNull())
+    q = F.percentile_approx("total_delay", list(percentages), accuracy)
+    out = kept.groupBy("depart_airport").agg(F.count(F.lit(1)).alias("flights"), q.alias("q"))
+    cols = [F.col("q")[i].alias(f"p{int(round(p * 100))}_delay") for i, p in enumerate(percentages)]
+    return out.select(F.col("depart_airport").alias("airport_code"), "flights", *cols)

@@ -142,3 +142,18 @@ def format_signal(label: Column, signal: Column, symbol: Column) -> Column:
     """``(<yyyy-MM-dd HH:mm:ss> <signal> <symbol>)``."""
     return F.concat(F.lit("("), F.date_format(label, "yyyy-MM-dd HH:mm:ss"), F.lit(" "),
                     signal, F.lit(" "), symbol, F.lit(")"))
+
+
+def late_bar_counts(ticks: DataFrame, size_us: int, delay_us: int) -> DataFrame:
+    """Per symbol: bars, and bars that arrive too late for their tumbling
+    window (it ends at or before the delay behind the largest event time
+    received strictly earlier), as a feed-quality report."""
+    from skiff.streaming.event_windows import arrival_watermarks
+
+    rows = arrival_watermarks(valid_ticks(ticks).select("received_at", "symbol", "datetime"),
+                              "datetime", "received_at", delay_us)
+    window_end = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us)) + F.lit(size_us)
+    late = window_end <= F.col("_wm")
+    return (rows.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("bars"), F.count(F.when(late, 1)).alias("late_bars"))
+            .withColumn("late_share", F.col("late_bars") / F.col("bars")))

@@ -324,3 +324,8 @@ REJECTED_FLIGHT_LINES_SQL = """
 SELECT file_name, line_no, line FROM ontime_lines
 WHERE line_no <> 1 AND len(string_split(line, '|')) <> 32
 """
+
+
+def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile total delay per listed departure airport."""
+    return ops.airport_delay_percentiles(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))

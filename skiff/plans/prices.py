@@ -129,3 +129,10 @@ SELECT symbol, day, fc / fn / 100.0 AS fast, sc / sn / 100.0 AS slow,
        WHEN fc::HUGEINT * sn < sc::HUGEINT * fn THEN 'sell' ELSE 'hold' END AS signal
 FROM avgs
 """
+
+
+def late_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: bars received and bars too late for their 10-minute window
+    under a 10-minute delay, in arrival order."""
+    ten_minutes = 10 * 60 * 1_000_000
+    return px.late_bar_counts(_ticks(spark, data_dir), ten_minutes, ten_minutes)

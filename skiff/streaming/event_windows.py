@@ -45,6 +45,30 @@ MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 NO_TIME = -(2 ** 62)
 
 
+def arrival_watermarks(rows: DataFrame, time_col: str, order_col: str, delay_us: int,
+                       carried_max: int = NO_TIME, buckets: int = 64) -> DataFrame:
+    """Add ``_t`` (event time), ``_r`` (arrival time), both in microseconds,
+    and ``_wm``: ``delay_us`` before the largest event time among rows that
+    arrived strictly earlier (or ``carried_max``), as a two-level scan over
+    arrival-time quantile buckets."""
+    x = rows.withColumn("_t", F.unix_micros(time_col)).withColumn("_r", F.unix_micros(order_col))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(x.approxQuantile("_r", probs, 0.001)))
+    bucket = F.lit(len(cuts))
+    for i in reversed(range(len(cuts))):
+        bucket = F.when(F.col("_r") <= F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
+    x = x.withColumn("_b", bucket)
+    per_bucket = x.groupBy("_b").agg(F.max("_t").alias("_bmax"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select("_b", F.max("_bmax").over(before).alias("_prior_b"))
+    in_bucket = Window.partitionBy("_b").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_prior_r", F.max("_t").over(in_bucket))
+    x = x.join(F.broadcast(prior), "_b", "left")
+    seen = F.greatest(F.lit(carried_max), F.coalesce("_prior_b", F.lit(NO_TIME)),
+                      F.coalesce("_prior_r", F.lit(NO_TIME)))
+    return x.withColumn("_wm", seen - F.lit(delay_us))
+
+
 @dataclass
 class WindowedStream:
     """Definition of one windowed job.
@@ -68,23 +92,8 @@ class WindowedStream:
 
     # -- per-row watermark ---------------------------------------------------
     def _row_watermarks(self, rows: DataFrame, carried_max: int) -> DataFrame:
-        x = rows.withColumn("_t", F.unix_micros(self.time_col)).withColumn(
-            "_r", F.unix_micros(self.order_col))
-        probs = [i / self.buckets for i in range(1, self.buckets)]
-        cuts = sorted(set(x.approxQuantile("_r", probs, 0.001)))
-        bucket = F.lit(len(cuts))
-        for i in reversed(range(len(cuts))):
-            bucket = F.when(F.col("_r") <= F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
-        x = x.withColumn("_b", bucket)
-        per_bucket = x.groupBy("_b").agg(F.max("_t").alias("_bmax"))
-        before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        prior = per_bucket.select("_b", F.max("_bmax").over(before).alias("_prior_b"))
-        in_bucket = Window.partitionBy("_b").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
-        x = x.withColumn("_prior_r", F.max("_t").over(in_bucket))
-        x = x.join(F.broadcast(prior), "_b", "left")
-        seen = F.greatest(F.lit(carried_max), F.coalesce("_prior_b", F.lit(NO_TIME)),
-                          F.coalesce("_prior_r", F.lit(NO_TIME)))
-        return x.withColumn("_wm", seen - F.lit(self.delay_us))
+        return arrival_watermarks(rows, self.time_col, self.order_col, self.delay_us,
+                                  carried_max, self.buckets)
 
     # -- windows and partials -------------------------------------------------
     def _pairs(self, x: DataFrame) -> DataFrame:

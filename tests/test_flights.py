@@ -105,3 +105,18 @@ def test_connections_count_without_building_pairs(spark, sf001):
 def test_flagship_reads_only_needed_columns(spark, sf001):
     plan = jobs.flight_delay_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line_no:bigint,line:string>" in plan
+
+
+def test_delay_percentiles_are_close_to_exact(spark, sf001):
+    import numpy as np
+
+    got = {r.airport_code: r for r in jobs.airport_delay_percentiles(spark, sf001).collect()}
+    exact = jobs.listed_origin_flights(spark, sf001).where("total_delay is not null").toPandas()
+    for code, grp in exact.groupby("depart_airport"):
+        values = np.sort(grp["total_delay"].to_numpy())
+        row = got[code]
+        assert row.flights == len(values)
+        for p, v in [(0.5, row.p50_delay), (0.9, row.p90_delay)]:
+            lo = values[max(0, int(np.floor(p * len(values))) - 2)]
+            hi = values[min(len(values) - 1, int(np.ceil(p * len(values))) + 1)]
+            assert lo <= v <= hi

@@ -126,3 +126,20 @@ def test_unique_sender_stream_resumes_without_losing_senders(spark, sf001, scrat
         .select("sender").distinct().count()
     fresh = unique_senders.unique_sender_stream(spark, data).first().estimate
     assert abs(est - true) <= 0.1 * true and est == fresh
+
+
+def test_late_bar_counts_match_the_row_rule(spark, sf001):
+    from skiff.plans import prices
+
+    rows = _tick_rows(spark, sf001)
+    kept = windows_with_lateness(rows, TEN_MIN, TEN_MIN)
+    counted = {}
+    for (sym, _), vals in kept.items():
+        counted[sym] = counted.get(sym, 0) + len(vals)
+    # windows still open at the end are not in ``kept``; count them as on time
+    totals, late = {}, {}
+    for r in prices.late_bar_counts(spark, sf001).collect():
+        totals[r.symbol], late[r.symbol] = r.bars, r.late_bars
+    assert sum(totals.values()) == len(rows)
+    for sym, n in counted.items():
+        assert totals[sym] - late[sym] >= n
