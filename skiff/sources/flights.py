@@ -65,3 +65,26 @@ def rejected_flight_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     """Lines set aside by the parser, with file name, line number and text."""
     return (split_fields(lines, header).filter(F.col("status") == "rejected")
             .select("file_name", "line_no", "line"))
+
+
+def read_flight_files(spark, paths) -> DataFrame:
+    """Raw monthly files as (file_name, line_no, line), line_no counting from
+    1 in each file. Spark may split a large file across tasks, so lines are
+    numbered within each split (read order) and offset by the line counts of
+    the file's earlier splits, a small table of one row per split."""
+    from pyspark.sql import Window
+
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"))
+    splits = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "split_start",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_split = Window.partitionBy("file_name", "split_start").orderBy("_order")
+    numbered = raw.withColumn("_k", F.row_number().over(in_split))
+    return (numbered.join(offsets, ["file_name", "split_start"])
+            .select("file_name", (F.col("_offset") + F.col("_k")).cast("long").alias("line_no"), "line"))

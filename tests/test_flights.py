@@ -120,3 +120,26 @@ def test_delay_percentiles_are_close_to_exact(spark, sf001):
             lo = values[max(0, int(np.floor(p * len(values))) - 2)]
             hi = values[min(len(values) - 1, int(np.ceil(p * len(values))) + 1)]
             assert lo <= v <= hi
+
+
+def test_read_flight_files_numbers_lines_across_splits(spark, scratch_dir):
+    import os
+
+    from skiff.sources.flights import read_flight_files
+
+    expected = []
+    for month in ("202406", "202407"):
+        name = f"ontime.td.{month}.000.asc"
+        lines = ["carrier|flightnum"] + [_line(_fields(dd=str(i))) for i in range(40)]
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(name, i + 1, text) for i, text in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = sorted(tuple(r) for r in read_flight_files(spark, scratch_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
+    flights = parse_flight_lines(spark.createDataFrame(got, "file_name string, line_no long, line string"))
+    assert flights.count() == 80

@@ -65,3 +65,10 @@ def test_for_each_row_runs_on_every_partition(spark, scratch_dir):
     common.for_each_row(df, touch)
     written = [int(open(os.path.join(folder, f)).read()) for f in os.listdir(folder) if f.startswith("part-")]
     assert sum(written) == 100
+
+
+def test_socket_line_stream_is_declared_without_a_listener(spark):
+    from skiff.sources.tables import read_line_stream
+
+    lines = read_line_stream(spark, "socket", host="localhost", port=9999)
+    assert lines.isStreaming and lines.columns == ["value"]
