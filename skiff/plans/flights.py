@@ -329,3 +329,36 @@ WHERE line_no <> 1 AND len(string_split(line, '|')) <> 32
 def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th-percentile total delay per listed departure airport."""
     return ops.airport_delay_percentiles(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+REPORTS = {
+    "flight_delay_report": lambda f, a, c: ops.airport_delays(f, a),
+    "carrier_delay_report": lambda f, a, c: ops.carrier_delays(f, c),
+    "time_block_delay_report": lambda f, a, c: ops.time_block_delays(f),
+    "route_counts": lambda f, a, c: ops.route_counts(f, a),
+    "busiest_routes": lambda f, a, c: ops.top_routes(f, a, 5),
+    "endpoint_counts": lambda f, a, c: ops.endpoint_counts(f, a),
+    "connecting_flights": lambda f, a, c: ops.connection_counts(f, a),
+    "connecting_flights_by_day": lambda f, a, c: ops.connection_counts(f, a, ("date_flight",)),
+    "flight_delay_total": lambda f, a, c: ops.delay_total(f),
+    "airport_delay_percentiles": lambda f, a, c: ops.airport_delay_percentiles(f, a),
+}
+
+
+def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
+    """Parse the raw lines once into a typed flights table, then build every
+    flight report from that table. The table is written (partitioned by file)
+    under ``out_dir``, by default a fresh folder under the shared checkpoint
+    root, which also cuts the lineage back to the raw text. Returns report
+    name -> DataFrame over the typed table."""
+    from skiff.session import run_folder
+
+    ensure_utc(spark)
+    root = out_dir.rstrip("/") if out_dir else run_folder(spark, "flight_reports")
+    lines = read_table(spark, data_dir, "ontime_lines")
+    parse_lines(lines).write.partitionBy("file_name").parquet(f"{root}/flights")
+    rejected_flight_lines_of(lines).write.parquet(f"{root}/rejected_lines")
+    typed = spark.read.parquet(f"{root}/flights")
+    airports = read_table(spark, data_dir, "airports")
+    carriers = read_table(spark, data_dir, "carriers")
+    return {name: build(typed, airports, carriers) for name, build in REPORTS.items()}

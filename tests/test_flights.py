@@ -143,3 +143,10 @@ def test_read_flight_files_numbers_lines_across_splits(spark, scratch_dir):
     assert got == sorted(expected)
     flights = parse_flight_lines(spark.createDataFrame(got, "file_name string, line_no long, line string"))
     assert flights.count() == 80
+
+
+def test_reports_from_the_written_flights_table_match(spark, sf001, scratch_dir):
+    reports = jobs.build_flight_reports(spark, sf001, f"{scratch_dir}/reports")
+    for name, df in reports.items():
+        direct = getattr(jobs, name)(spark, sf001)
+        assert_same_rows(df.collect(), direct.collect())
