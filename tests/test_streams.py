@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from skiff.plans import clicks, moderation
@@ -16,6 +17,7 @@ from skiff.streaming import prices as streams
 from skiff.streaming import unique_senders
 from tests.brute import DAY, TEN_MIN, windows_with_lateness
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 
 
 def _tick_rows(spark, data_dir, symbols=None, need_close=False):
@@ -37,12 +39,25 @@ def _close_sum_expectation(rows):
     return out
 
 
-def test_close_sums_follow_the_per_row_rule(spark, sf001):
-    got = streams.stream_window_close_sum(spark, sf001).collect()
-    assert_same_rows(got, _close_sum_expectation(_tick_rows(spark, sf001)))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_close_sums_follow_the_per_row_rule(spark, folder):
+    data = f"{data_root()}/{folder}"
+    got = streams.stream_window_close_sum(spark, data).collect()
+    assert_same_rows(got, _close_sum_expectation(_tick_rows(spark, data)))
 
 
-def test_moving_average_windows_follow_the_per_row_rule(spark, sf001):
+def test_signal_lines_follow_the_per_row_rule_on_odd_rows(spark, odd):
+    rows = _tick_rows(spark, odd, symbols=("QRTZ", "MELD"))
+    expected = []
+    for sym, start, _end, total in _close_sum_expectation(rows):
+        expected.append((f"({start:%Y-%m-%d %H:%M:%S} hold {sym})",))
+    got = streams.price_signal_stream(spark, odd).collect()
+    assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_moving_average_windows_follow_the_per_row_rule(spark, folder):
+    sf001 = f"{data_root()}/{folder}"
     rows = _tick_rows(spark, sf001, need_close=True)
     expected = []
     for (sym, start), vals in windows_with_lateness(rows, 40 * DAY, DAY).items():
