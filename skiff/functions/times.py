@@ -16,10 +16,6 @@ def parse_utc_datetime(c: Column, fraction: bool = False) -> Column:
     return F.when(c.rlike(pattern), c.try_cast("timestamp"))
 
 
-def utc_micros(c: Column) -> Column:
-    return F.unix_micros(c)
-
-
 def hhmm_hour(c: Column) -> Column:
     """Hour of a scheduled ``HHmm`` time written with 1 to 4 digits and no
     leading zeros; ``2400`` is midnight (hour 0). Invalid text gives null."""

@@ -12,7 +12,6 @@ approximate reports; they are mergeable too and bounded in size.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,8 +73,3 @@ def running_distinct(df: DataFrame, col: str, time_col: str, unit: str = "hour",
     return per_bucket.select(
         "bucket_start",
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(upto)).alias("estimate"))
-
-
-def relative_error_bound(m: int = REGISTERS) -> float:
-    """Standard error of a HyperLogLog with ``m`` registers."""
-    return 1.04 / math.sqrt(m)

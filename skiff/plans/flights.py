@@ -111,19 +111,6 @@ def flight_delay_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.delay_total(_flights(spark, data_dir))
 
 
-def flight_delay_total_observed(spark: SparkSession, data_dir: str):
-    """The same total gathered beside another action, as an accumulator would:
-    an ``Observation`` rides along the write of the typed flights' count."""
-    from pyspark.sql import Observation
-
-    obs = Observation("delay_total")
-    observed = _flights(spark, data_dir).observe(
-        obs, F.coalesce(F.sum(F.col("depart_delay").cast("long")), F.lit(0).cast("long")).alias("total"),
-        F.count(F.lit(1)).alias("flights"))
-    observed.count()
-    return obs.get
-
-
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # flight jobs return; tests compare each job with it.
 

@@ -30,14 +30,13 @@ Per micro-batch, all as DataFrame operations:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import uuid
-
 from skiff.streaming.runner import RunDirs, committed_attempts, run_available_now
 
 MICROS_PER_MINUTE = 60 * 1_000_000
@@ -174,11 +173,3 @@ class WindowedStream:
                   .option("checkpointLocation", dirs.checkpoint))
         run_available_now(writer)
         return self.emitted(spark, dirs, static_template)
-
-
-def window_sum(value: Column) -> Callable[[DataFrame], Column]:
-    return lambda rows: F.sum(value)
-
-
-def window_count(value: Column) -> Callable[[DataFrame], Column]:
-    return lambda rows: F.count(value)
