@@ -71,25 +71,35 @@ def clean_lines_confirmed(lines: DataFrame, terms: DataFrame, normalize: bool =
 def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
                    col: str = "value") -> DataFrame:
     """Lines kept and dropped by the filter, drops confirmed by an exact
-    term, and distinct, flagged and blocked token counts."""
+    term, and distinct, flagged and blocked token counts. Line flags and
+    token flags are stacked into one frame and counted in one aggregate."""
     flagged_lines = lines.withColumn("dropped", bloom.any_hit(line_tokens(F.col(col))))
-    dropped = flagged_lines.where("dropped")
-    dirty = _exact_dirty_values(dropped, terms, normalize=False, col=col)
-    exact = dropped.join(dirty, col, "left_semi").agg(F.count(F.lit(1)).alias("exact_hits"))
-    line_counts = flagged_lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(~F.col("dropped"), 1)).alias("kept"),
-        F.count(F.when(F.col("dropped"), 1)).alias("dropped"))
+    dirty = _exact_dirty_values(flagged_lines.where("dropped"), terms, normalize=False, col=col)
+    # only dropped lines meet the join; kept lines pass through unshuffled
+    confirmed = (flagged_lines.where("dropped")
+                 .join(dirty.withColumn("exact", F.lit(True)), col, "left")
+                 .unionByName(flagged_lines.where(~F.col("dropped")).withColumn("exact", F.lit(None))))
+    line_flags = (confirmed
+                  .select(F.lit("line").alias("kind"), "dropped",
+                          (F.col("dropped") & F.coalesce("exact", F.lit(False))).alias("exact"),
+                          F.lit(None).cast("boolean").alias("flagged"),
+                          F.lit(None).cast("boolean").alias("blocked")))
     t = lookup_side(terms.select(F.col("term").alias("token"), F.lit(True).alias("blocked")).distinct())
-    tokens = probe_tokens(lines, bloom, col).join(t, "token", "left")
-    token_counts = tokens.agg(
-        F.count(F.lit(1)).alias("distinct_tokens"),
-        F.count(F.when(F.col("flagged"), 1)).alias("flagged_tokens"),
-        F.count(F.when(F.col("blocked"), 1)).alias("blocked_tokens"))
-    # three one-row aggregates side by side
-    one = F.lit(1)
-    return (line_counts.withColumn("_k", one).join(exact.withColumn("_k", one), "_k")
-            .join(token_counts.withColumn("_k", one), "_k")
-            .select("lines", "kept", "dropped", "exact_hits",
-                    (F.col("dropped") - F.col("exact_hits")).alias("false_drops"),
-                    "distinct_tokens", "flagged_tokens", "blocked_tokens"))
+    token_flags = (probe_tokens(lines, bloom, col).join(t, "token", "left")
+                   .select(F.lit("token").alias("kind"),
+                           F.lit(None).cast("boolean").alias("dropped"),
+                           F.lit(None).cast("boolean").alias("exact"),
+                           "flagged", F.coalesce("blocked", F.lit(False)).alias("blocked")))
+    is_line = F.col("kind") == "line"
+    is_token = F.col("kind") == "token"
+    counts = line_flags.unionByName(token_flags).agg(
+        F.count(F.when(is_line, 1)).alias("lines"),
+        F.count(F.when(is_line & ~F.col("dropped"), 1)).alias("kept"),
+        F.count(F.when(is_line & F.col("dropped"), 1)).alias("dropped"),
+        F.count(F.when(is_line & F.col("exact"), 1)).alias("exact_hits"),
+        F.count(F.when(is_token, 1)).alias("distinct_tokens"),
+        F.count(F.when(is_token & F.col("flagged"), 1)).alias("flagged_tokens"),
+        F.count(F.when(is_token & F.col("blocked"), 1)).alias("blocked_tokens"))
+    return counts.select("lines", "kept", "dropped", "exact_hits",
+                         (F.col("dropped") - F.col("exact_hits")).alias("false_drops"),
+                         "distinct_tokens", "flagged_tokens", "blocked_tokens")
