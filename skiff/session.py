@@ -49,3 +49,28 @@ def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for a lookup table only after proving it small;
     otherwise leave the join strategy to the optimizer (shuffle join)."""
     return F.broadcast(df) if is_small(df, limit) else df
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Session settings sized for an input of ``input_bytes`` on a cluster
+    with ``total_cores`` task slots: shuffle partitions so each holds about
+    ``target_partition_bytes`` (at least two waves of tasks), adaptive
+    execution to coalesce small partitions and split skewed join keys, and
+    scan splits of the same size."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict) -> None:
+    """Set runtime SQL settings on a session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -191,3 +191,12 @@ def test_caller_model_runs_per_partition(spark):
 
     got = {r.word: r.tag for r in corpus.tag_with_model(words, load).collect()}
     assert got == {"running": "VBG", "cat": "NN", "quickly": "RB"}
+
+
+def test_scale_settings_size_shuffle_partitions():
+    from skiff.session import scale_settings
+
+    big = scale_settings(100 * 2 ** 40, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 2 ** 20, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
