@@ -4,9 +4,13 @@ is batched, resume from a checkpoint, and agreement with the batch jobs."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+import time
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skiff.plans import clicks, moderation
@@ -158,3 +162,29 @@ def test_late_bar_counts_match_the_row_rule(spark, sf001):
     assert sum(totals.values()) == len(rows)
     for sym, n in counted.items():
         assert totals[sym] - late[sym] >= n
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.data())
+def test_random_feeds_match_the_row_rule_however_batched(spark, data):
+    # made-up bars: event minutes drift forward with some late arrivals, and
+    # arrival seconds are coarse so some rows arrive at the same instant
+    n = data.draw(st.integers(min_value=1, max_value=40))
+    minutes = data.draw(st.lists(st.integers(min_value=0, max_value=90), min_size=n, max_size=n))
+    arrivals = sorted(data.draw(st.lists(st.integers(min_value=0, max_value=20), min_size=n, max_size=n)))
+    closes = data.draw(st.lists(st.sampled_from(["1.25", "2", "nan", "0.5"]), min_size=n, max_size=n))
+    symbols = data.draw(st.lists(st.sampled_from(["QRTZ", "MELD"]), min_size=n, max_size=n))
+    parts = data.draw(st.integers(min_value=1, max_value=4))
+    base = dt.datetime(2024, 1, 2, 9, 0)
+    rows = [(dt.datetime(2024, 2, 1) + dt.timedelta(seconds=a),
+             f"{s}\t{base + dt.timedelta(minutes=m):%Y-%m-%d %H:%M:%S}\t1\t1\t1\t{c}\t1")
+            for m, a, c, s in zip(minutes, arrivals, closes, symbols)]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cuts = sorted(set([0, n] + data.draw(st.lists(st.integers(min_value=0, max_value=n), max_size=parts))))
+    for lo, hi in zip(cuts, cuts[1:]):
+        if hi > lo:
+            spark.createDataFrame(pd.DataFrame(rows[lo:hi], columns=["received_at", "value"])) \
+                .coalesce(1).write.mode("append").parquet(f"{scratch}/feed/tick_lines.parquet")
+            time.sleep(0.05)  # files are taken in modification-time order
+    got = streams.stream_window_close_sum(spark, f"{scratch}/feed").collect()
+    assert_same_rows(got, _close_sum_expectation(_tick_rows(spark, f"{scratch}/feed")))
