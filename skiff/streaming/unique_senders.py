@@ -45,3 +45,38 @@ def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None
         return spark.createDataFrame([(0,)], "estimate long")
     reports = spark.read.parquet(dirs.output)
     return reports.agg(F.coalesce(F.max_by("estimate", "batch_id"), F.lit(0)).cast("long").alias("estimate"))
+
+
+def _latest_reports(spark: SparkSession, output: str) -> DataFrame | None:
+    if not [n for n in list_names(spark, output) if n.startswith("batch_id=")]:
+        return None
+    reports = spark.read.parquet(output)
+    last = reports.agg(F.max("batch_id").alias("batch_id"))
+    return reports.join(last, "batch_id").drop("batch_id", "attempt").dropDuplicates()
+
+
+def sender_sketch_per_query(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Running estimate of distinct non-null senders per non-null query."""
+    return (clicks.where(F.col("sender").isNotNull() & F.col("query").isNotNull())
+            .groupBy("query").agg(F.hll_sketch_agg("sender", lg_k).alias("sketch"))
+            .select("query", F.hll_sketch_estimate("sketch").alias("estimate")))
+
+
+def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
+                                      run_dir: str | None = None) -> DataFrame:
+    """The latest running estimate of distinct senders for each query, one
+    fixed-size sketch per query in the state store."""
+    ensure_utc(spark)
+    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines"))
+    dirs = run_dirs(spark, "distinct_senders_per_query_stream", run_dir)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{dirs.output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    writer = (sender_sketch_per_query(clicks).writeStream.outputMode("complete").foreachBatch(report)
+              .option("checkpointLocation", dirs.checkpoint))
+    run_available_now(writer)
+    latest = _latest_reports(spark, dirs.output)
+    if latest is None:
+        return spark.createDataFrame([], "query string, estimate long")
+    return latest.select("query", F.col("estimate").cast("long").alias("estimate"))

@@ -188,3 +188,12 @@ def test_random_feeds_match_the_row_rule_however_batched(spark, data):
             time.sleep(0.05)  # files are taken in modification-time order
     got = streams.stream_window_close_sum(spark, f"{scratch}/feed").collect()
     assert_same_rows(got, _close_sum_expectation(_tick_rows(spark, f"{scratch}/feed")))
+
+
+def test_per_query_sender_stream_within_bound(spark, sf001):
+    got = {r.query: r.estimate for r in unique_senders.distinct_senders_per_query_stream(spark, sf001).collect()}
+    exact = {r.query: r.n for r in clicks.parse_click_lines(spark, sf001)
+             .where("sender is not null and query is not null")
+             .groupBy("query").agg(F.countDistinct("sender").alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[q] - exact[q]) <= 0.1 * exact[q] for q in exact)
