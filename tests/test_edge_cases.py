@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -200,3 +201,35 @@ def test_scale_settings_size_shuffle_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = scale_settings(10 * 2 ** 20, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_written_tables_round_trip(spark, sf0001, scratch_dir):
+    from skiff.plans import flights, moderation
+
+    moderation.write_bloom_export(spark, sf0001, f"{scratch_dir}/bloom")
+    back = spark.read.parquet(f"{scratch_dir}/bloom").first()
+    direct = moderation.bloom_export(spark, sf0001).first()
+    assert (back.m, back.k, bytes(back.packed), back.b64) == (direct.m, direct.k, bytes(direct.packed), direct.b64)
+    flights.write_flights(spark, sf0001, f"{scratch_dir}/flights")
+    typed = spark.read.parquet(f"{scratch_dir}/flights/flights")
+    assert sorted(typed.collect()) == sorted(flights.parse_flight_lines(spark, sf0001).collect())
+    rejected = spark.read.parquet(f"{scratch_dir}/flights/rejected_lines").count()
+    validation = spark.read.parquet(f"{scratch_dir}/flights/validation").collect()
+    assert rejected == sum(r.rejected for r in validation)
+
+
+def test_writers_never_replace_existing_tables(spark, sf0001, scratch_dir):
+    from skiff.plans import moderation
+
+    moderation.write_bloom_export(spark, sf0001, f"{scratch_dir}/bloom")
+    with pytest.raises(Exception):
+        moderation.write_bloom_export(spark, sf0001, f"{scratch_dir}/bloom")
+
+
+def test_header_switch_keeps_line_one(spark):
+    from skiff.sources.flights import parse_flight_lines
+
+    line = "|".join(["AA"] + [""] * 31)
+    df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
+    assert parse_flight_lines(df).count() == 0
+    assert parse_flight_lines(df, header=False).count() == 1
