@@ -37,7 +37,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skiff.streaming.runner import RunDirs, committed_attempts, run_available_now
+from skiff.streaming.runner import RunDirs, committed_attempts, run_available_now, start_stream
 
 MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
@@ -160,15 +160,19 @@ class WindowedStream:
         empty = self.merge(self.partials(static_template.limit(0), NO_TIME))
         return self.finish_closed(empty)
 
+    def writer(self, stream: DataFrame, dirs: RunDirs):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.process_batch(batch.sparkSession, dirs, batch, batch_id)
+
+        return stream.writeStream.foreachBatch(handle).option("checkpointLocation", dirs.checkpoint)
+
     def run(self, spark: SparkSession, stream: DataFrame, static_template: DataFrame,
             dirs: RunDirs) -> DataFrame:
         """Run ``stream`` to the end of the available input and return every
         window emitted so far, in this run and earlier runs of ``dirs``."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.process_batch(batch.sparkSession, dirs, batch, batch_id)
-
-        writer = (stream.writeStream.foreachBatch(handle)
-                  .option("checkpointLocation", dirs.checkpoint))
-        run_available_now(writer)
+        run_available_now(self.writer(stream, dirs))
         return self.emitted(spark, dirs, static_template)
+
+    def start(self, stream: DataFrame, dirs: RunDirs, processing_time: str = "1 second"):
+        """Run ``stream`` until stopped; read results with ``emitted``."""
+        return start_stream(self.writer(stream, dirs), processing_time)

@@ -14,18 +14,31 @@ from skiff.operators.moderation import clean_lines
 from skiff.plans.moderation import blocked_filter
 from skiff.session import ensure_utc
 from skiff.sources.tables import read_table, stream_table
-from skiff.streaming.runner import run_available_now, run_dirs
+from skiff.streaming.runner import run_available_now, run_dirs, start_stream
 
 
-def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Pass on, unchanged, incoming chat lines with no token hitting the
-    filter; returns every line passed so far."""
+def _moderation_writer(spark: SparkSession, data_dir: str, run_dir: str | None):
     ensure_utc(spark)
     bloom = blocked_filter(spark, data_dir)
     lines = stream_table(spark, data_dir, "message_lines").select("received_at", "value")
     dirs = run_dirs(spark, "message_moderation_stream", run_dir)
     writer = (clean_lines(lines, bloom).writeStream.format("parquet").outputMode("append")
               .option("path", dirs.output).option("checkpointLocation", dirs.checkpoint))
+    return writer, dirs
+
+
+def start_message_moderation(spark: SparkSession, data_dir: str, run_dir: str,
+                             processing_time: str = "1 second"):
+    """Run the moderation stream until stopped; passing lines are appended to
+    ``run_dir/output``."""
+    writer, _ = _moderation_writer(spark, data_dir, run_dir)
+    return start_stream(writer, processing_time)
+
+
+def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Pass on, unchanged, incoming chat lines with no token hitting the
+    filter; returns every line passed so far."""
+    writer, dirs = _moderation_writer(spark, data_dir, run_dir)
     run_available_now(writer)
     schema = read_table(spark, data_dir, "message_lines").select("received_at", "value").schema
     return spark.read.schema(schema).parquet(dirs.output)

@@ -137,3 +137,20 @@ def moving_average_signal_stream(spark: SparkSession, data_dir: str,
     stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True)
     dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
     return moving_average_windows(_average_lines).run(spark, stream, static, dirs)
+
+
+def start_price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str,
+                              processing_time: str = "1 second"):
+    """Run the reciprocal-indicator signal stream until stopped; closed
+    windows' lines land under ``run_dir/output``."""
+    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS)
+    return close_sum_windows(_reciprocal_lines).start(stream, run_dirs(spark, "price_signal_stream", run_dir),
+                                                      processing_time)
+
+
+def start_moving_average_signal_stream(spark: SparkSession, data_dir: str, run_dir: str,
+                                       processing_time: str = "1 second"):
+    """Run the moving-average signal stream until stopped."""
+    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True)
+    dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
+    return moving_average_windows(_average_lines).start(stream, dirs, processing_time)

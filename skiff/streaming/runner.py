@@ -44,6 +44,12 @@ def run_available_now(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def start_stream(writer: DataStreamWriter, processing_time: str = "1 second"):
+    """Start a long-running stream that triggers every ``processing_time``;
+    returns the running query (stop it with ``query.stop()``)."""
+    return writer.trigger(processingTime=processing_time).start()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

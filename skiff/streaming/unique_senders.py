@@ -19,7 +19,7 @@ from skiff.operators.sketches import SKETCH_LG_K
 from skiff.session import ensure_utc
 from skiff.sources.feeds import parse_click_lines
 from skiff.sources.tables import stream_table
-from skiff.streaming.runner import list_names, run_available_now, run_dirs
+from skiff.streaming.runner import list_names, run_available_now, run_dirs, start_stream
 
 
 def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -80,3 +80,19 @@ def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
     if latest is None:
         return spark.createDataFrame([], "query string, estimate long")
     return latest.select("query", F.col("estimate").cast("long").alias("estimate"))
+
+
+def start_unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str,
+                               processing_time: str = "1 second"):
+    """Run the unique-sender count until stopped, writing the running
+    estimate to ``run_dir/output/batch_id=N`` after each trigger."""
+    ensure_utc(spark)
+    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines"))
+    dirs = run_dirs(spark, "unique_sender_stream", run_dir)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{dirs.output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    writer = (sender_sketch(clicks).writeStream.outputMode("complete").foreachBatch(report)
+              .option("checkpointLocation", dirs.checkpoint))
+    return start_stream(writer, processing_time)

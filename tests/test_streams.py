@@ -197,3 +197,22 @@ def test_per_query_sender_stream_within_bound(spark, sf001):
              .groupBy("query").agg(F.countDistinct("sender").alias("n")).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[q] - exact[q]) <= 0.1 * exact[q] for q in exact)
+
+
+def test_long_running_start_then_stop(spark, sf001, scratch_dir):
+    run = f"{scratch_dir}/run"
+    query = moderation_stream.start_message_moderation(spark, sf001, run, "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{run}/output").collect()
+    assert_same_rows(got, moderation.clean_message_lines(spark, sf001).collect())
+    signals = streams.start_price_signal_stream(spark, sf001, f"{scratch_dir}/prices", "1 second")
+    try:
+        signals.processAllAvailable()
+    finally:
+        signals.stop()
+    once = streams.price_signal_stream(spark, sf001).collect()
+    resumed = streams.price_signal_stream(spark, sf001, run_dir=f"{scratch_dir}/prices").collect()
+    assert sorted(once) == sorted(resumed)
