@@ -180,3 +180,11 @@ def airport_delay_percentiles(flights: DataFrame, airports: DataFrame,
     out = kept.groupBy("depart_airport").agg(F.count(F.lit(1)).alias("flights"), q.alias("q"))
     cols = [F.col("q")[i].alias(f"p{int(round(p * 100))}_delay") for i, p in enumerate(percentages)]
     return out.select(F.col("depart_airport").alias("airport_code"), "flights", *cols)
+
+
+def route_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per directed route (codes) out of listed airports: flights and the
+    mean total delay of those with both delays known."""
+    return (with_total_delay(filter_origins(flights, airports))
+            .groupBy("depart_airport", "arrival_airport")
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("total_delay").alias("mean_delay")))

@@ -103,3 +103,15 @@ def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
     return counts.select("lines", "kept", "dropped", "exact_hits",
                          (F.col("dropped") - F.col("exact_hits")).alias("false_drops"),
                          "distinct_tokens", "flagged_tokens", "blocked_tokens")
+
+
+def term_hits(lines: DataFrame, terms: DataFrame, m: int = 1000, col: str = "value") -> DataFrame:
+    """Per blocked term: chat lines (repeats counted) having a token exactly
+    equal to it. Only lines with a filter hit are exploded into tokens."""
+    bloom = BloomFilter.load(bloom_build(terms, m=m))
+    candidates = lines.where(bloom.any_hit(line_tokens(F.col(col))))
+    per_value = candidates.groupBy(col).agg(F.count(F.lit(1)).alias("copies"))
+    tokens = per_value.select(col, "copies", F.array_distinct(line_tokens(F.col(col))).alias("toks"))
+    t = lookup_side(terms.select(F.col("term")).distinct())
+    hits = tokens.select("copies", F.explode("toks").alias("term")).join(t, "term", "left_semi")
+    return hits.groupBy("term").agg(F.sum("copies").cast("long").alias("lines"))

@@ -349,3 +349,16 @@ def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     airports = read_table(spark, data_dir, "airports")
     carriers = read_table(spark, data_dir, "carriers")
     return {name: build(typed, airports, carriers) for name, build in REPORTS.items()}
+
+
+def route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean total delay per route out of listed airports."""
+    return ops.route_delays(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+
+
+ROUTE_DELAY_REPORT_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL}
+SELECT depart_airport, arrival_airport, count(*) AS flights,
+       avg(depart_delay + arrival_delay) AS mean_delay
+FROM listed GROUP BY 1, 2
+"""

@@ -203,3 +203,17 @@ SELECT line FROM parts
 WHERE NOT (len(p) = 2 AND p[1] <> '' AND regexp_full_match(p[2], '[+-]?[0-9]+')
            AND TRY_CAST(p[2] AS INTEGER) IS NOT NULL)
 """
+
+
+def blocked_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many chat lines contain each blocked term as an exact token."""
+    return mod.term_hits(_messages(spark, data_dir), _blocked(spark, data_dir))
+
+
+BLOCKED_TERM_HITS_SQL = f"""
+WITH {LEXICON_SQL}, {NUMBERED_LINES_SQL},
+tokens AS (
+  SELECT DISTINCT line_id, unnest(regexp_extract_all(value, {TOKEN_PATTERN_SQL})) AS token FROM numbered
+)
+SELECT token AS term, count(*) AS lines FROM tokens WHERE token IN (SELECT term FROM blocked) GROUP BY 1
+"""

@@ -26,6 +26,7 @@ ORACLES = [
     ("flight_delay_total", jobs.FLIGHT_DELAY_TOTAL_SQL),
     ("decode_flight_codes", jobs.DECODE_FLIGHT_CODES_SQL),
     ("flight_file_validation", jobs.FLIGHT_FILE_VALIDATION_SQL),
+    ("route_delay_report", jobs.ROUTE_DELAY_REPORT_SQL),
 ]
 
 
