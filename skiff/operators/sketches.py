@@ -61,15 +61,23 @@ def approx_distinct(df: DataFrame, col: str, keys=(), rsd: float = APPROX_RSD) -
 
 
 def running_distinct(df: DataFrame, col: str, time_col: str, unit: str = "hour",
-                     lg_k: int = SKETCH_LG_K) -> DataFrame:
+                     outer_unit: str = "day", lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Cumulative distinct values over event time, one row per ``unit``
-    bucket that has data: a sketch per bucket, then a running union of the
-    sketches in bucket order. The running step sees one small sketch per
-    bucket, so its size follows the time span, not the data volume."""
+    bucket that has data. A mergeable sketch per bucket, then a two-level
+    running union: a prefix over ``outer_unit`` unions (one row per day), and
+    within each day a running union over its hours, partitioned by day. No
+    task holds more than one day's hourly sketches and the prefix."""
     per_bucket = (df.where(F.col(col).isNotNull() & F.col(time_col).isNotNull())
                   .groupBy(F.date_trunc(unit, F.col(time_col)).alias("bucket_start"))
-                  .agg(F.hll_sketch_agg(col, lg_k).alias("sketch")))
-    upto = Window.orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_bucket.select(
-        "bucket_start",
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(upto)).alias("estimate"))
+                  .agg(F.hll_sketch_agg(col, lg_k).alias("sketch"))
+                  .withColumn("outer", F.date_trunc(outer_unit, F.col("bucket_start"))))
+    per_outer = per_bucket.groupBy("outer").agg(F.hll_union_agg("sketch").alias("outer_sketch"))
+    earlier = Window.orderBy("outer").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_outer.select("outer", F.hll_union_agg("outer_sketch").over(earlier).alias("prior"),
+                             F.count(F.lit(1)).over(earlier).alias("prior_n"))
+    upto = Window.partitionBy("outer").orderBy("bucket_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = per_bucket.select("outer", "bucket_start", F.hll_union_agg("sketch").over(upto).alias("upto"))
+    joined = within.join(prior, "outer", "left")
+    merged = F.when(F.col("prior_n") > 0, F.hll_union("upto", "prior")).otherwise(F.col("upto"))
+    return joined.select("bucket_start", F.hll_sketch_estimate(merged).alias("estimate"))
\ No newline at end of file
