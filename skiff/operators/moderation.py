@@ -51,13 +51,32 @@ def _exact_dirty_values(candidates: DataFrame, terms: DataFrame, normalize: bool
     return exploded.join(t, "token", "left_semi").select(col).distinct()
 
 
+# Term lists up to this size get a filter prefilter sized at 32 bits per
+# term (about 3% false hits); larger lists skip it and join every line's
+# tokens with the terms instead.
+PREFILTER_TERM_LIMIT = 50_000
+
+
+def _prefilter(terms: DataFrame):
+    """A filter sized for ``terms``, or None when the list is too large to
+    ship inside the plan."""
+    n = terms.limit(PREFILTER_TERM_LIMIT + 1).count()
+    if n > PREFILTER_TERM_LIMIT:
+        return None
+    return BloomFilter.load(bloom_build(terms, m=max(1024, 32 * n)))
+
+
 def clean_lines_confirmed(lines: DataFrame, terms: DataFrame, normalize: bool = False,
-                          m: int = 1000, col: str = "value") -> DataFrame:
+                          col: str = "value") -> DataFrame:
     """Drop a line only if a token equals a term exactly (``normalize``:
     lower-cased and stripped of surrounding non-letters/digits, against
-    lower-cased terms). A filter over the terms picks the candidate lines."""
+    lower-cased terms). A filter over the terms picks the candidate lines;
+    lines it clears pass without a join."""
     match_terms = terms.select(F.lower("term").alias("term")) if normalize else terms
-    bloom = BloomFilter.load(bloom_build(match_terms, m=m))
+    bloom = _prefilter(match_terms)
+    if bloom is None:
+        dirty = _exact_dirty_values(lines, match_terms, normalize, col)
+        return lines.join(dirty, col, "left_anti")
     toks = line_tokens(F.col(col))
     if normalize:
         toks = F.transform(toks, normalize_token)
@@ -105,11 +124,11 @@ def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
                          "distinct_tokens", "flagged_tokens", "blocked_tokens")
 
 
-def term_hits(lines: DataFrame, terms: DataFrame, m: int = 1000, col: str = "value") -> DataFrame:
+def term_hits(lines: DataFrame, terms: DataFrame, col: str = "value") -> DataFrame:
     """Per blocked term: chat lines (repeats counted) having a token exactly
-    equal to it. Only lines with a filter hit are exploded into tokens."""
-    bloom = BloomFilter.load(bloom_build(terms, m=m))
-    candidates = lines.where(bloom.any_hit(line_tokens(F.col(col))))
+    equal to it. With a prefilter, only lines it flags are tokenized."""
+    bloom = _prefilter(terms)
+    candidates = lines if bloom is None else lines.where(bloom.any_hit(line_tokens(F.col(col))))
     per_value = candidates.groupBy(col).agg(F.count(F.lit(1)).alias("copies"))
     tokens = per_value.select(col, "copies", F.array_distinct(line_tokens(F.col(col))).alias("toks"))
     t = lookup_side(terms.select(F.col("term")).distinct())

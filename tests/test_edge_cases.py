@@ -233,3 +233,14 @@ def test_header_switch_keeps_line_one(spark):
     df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
     assert parse_flight_lines(df).count() == 0
     assert parse_flight_lines(df, header=False).count() == 1
+
+
+def test_confirmed_moderation_without_prefilter(spark, monkeypatch):
+    # made-up chat lines; a zero limit forces the join-only path
+    monkeypatch.setattr(mod, "PREFILTER_TERM_LIMIT", 0)
+    lines = spark.createDataFrame([(x,) for x in ["you scum", "you Scum", "scum!", "", "you scum"]], "value string")
+    terms = spark.createDataFrame([("scum",)], "term string")
+    kept = sorted(r.value for r in mod.clean_lines_confirmed(lines, terms).collect())
+    assert kept == ["", "scum!", "you Scum"]
+    hits = {r.term: r.lines for r in mod.term_hits(lines, terms).collect()}
+    assert hits == {"scum": 2}
