@@ -59,7 +59,7 @@ def carrier_delays(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         F.sum("depart_delay").alias("s"), F.count("depart_delay").alias("n"))
     decoded = decode_codes(per_code, ["carrier"], carriers)
     return (decoded.groupBy("carrier")
-            .agg((F.sum("s") / F.sum("n")).alias("mean_delay"))
+            .agg(F.try_divide(F.sum("s"), F.sum("n")).alias("mean_delay"))
             .orderBy(F.asc_nulls_last("mean_delay"), F.asc_nulls_last("carrier")))
 
 

@@ -122,7 +122,7 @@ def daily_moving_averages(ticks: DataFrame, fast_days: int = 10, slow_days: int
 
 
 def mean_from_cents(c: Column, n: Column) -> Column:
-    return c / n / 100.0
+    return F.try_divide(c, n) / 100.0
 
 
 def moving_average_signals(averages: DataFrame) -> DataFrame:
@@ -156,4 +156,4 @@ def late_bar_counts(ticks: DataFrame, size_us: int, delay_us: int) -> DataFrame:
     late = window_end <= F.col("_wm")
     return (rows.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("bars"), F.count(F.when(late, 1)).alias("late_bars"))
-            .withColumn("late_share", F.col("late_bars") / F.col("bars")))
+            .withColumn("late_share", F.try_divide(F.col("late_bars"), F.col("bars"))))

@@ -36,7 +36,7 @@ def hll_registers(df: DataFrame, col: str, keys=()) -> DataFrame:
 def _estimate(z: Column, zeros: Column, m: int = REGISTERS) -> Column:
     alpha = 0.7213 / (1 + 1.079 / m)
     raw = F.lit(alpha * m * m) / z
-    small = F.lit(float(m)) * F.log(F.lit(float(m)) / zeros)
+    small = F.lit(float(m)) * F.log(F.try_divide(F.lit(float(m)), zeros))
     value = F.when((raw <= 2.5 * m) & (zeros > 0), small).otherwise(raw)
     return F.round(value).cast("long")
 
