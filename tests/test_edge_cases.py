@@ -244,3 +244,12 @@ def test_confirmed_moderation_without_prefilter(spark, monkeypatch):
     assert kept == ["", "scum!", "you Scum"]
     hits = {r.term: r.lines for r in mod.term_hits(lines, terms).collect()}
     assert hits == {"scum": 2}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(codec="utf-8"), max_size=60), min_size=1, max_size=5))
+def test_clean_text_idempotent_on_random_text(spark, texts):
+    once = corpus.clean_text(_stories(spark, texts), _stops(spark))
+    twice = corpus.clean_text(once, _stops(spark))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert all(set(r.text) <= set("abcdefghijklmnopqrstuvwxyz ") for r in once.collect())

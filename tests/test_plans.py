@@ -44,3 +44,16 @@ def test_daily_averages_sort_one_row_per_symbol_day(spark, sf0001):
     plan = _plan(prices.daily_moving_averages(spark, sf0001))
     window_input = plan.split("Window")[-1]
     assert "HashAggregate" in window_input
+
+
+@pytest.mark.parametrize("job", [
+    flights.flight_delay_report, flights.route_counts, flights.connecting_flights,
+    flights.carrier_delay_report, clicks.hll_registers, clicks.distinct_senders_per_query,
+    text.story_pos_profile, prices.window_close_sum,
+], ids=lambda j: j.__name__)
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    # every shuffle on a grouping key is fed by a partial (map-side) aggregate
+    for below in plan.split("Exchange hashpartitioning")[1:]:
+        first_operator = below.split("+-", 1)[1].strip() if "+-" in below else ""
+        assert first_operator.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), plan
