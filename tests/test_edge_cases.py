@@ -253,3 +253,24 @@ def test_clean_text_idempotent_on_random_text(spark, texts):
     twice = corpus.clean_text(once, _stops(spark))
     assert sorted(once.collect()) == sorted(twice.collect())
     assert all(set(r.text) <= set("abcdefghijklmnopqrstuvwxyz ") for r in once.collect())
+
+
+def test_empty_stories_give_zero_counts_and_empty_lists(spark):
+    stories = _stories(spark, ["", "   \n ", "The 42."])
+    words = corpus.cleaned_words(stories, _stops(spark), outer=True)
+    lexicon = spark.createDataFrame([("x", "NN")], "word string, tag string")
+    tagged = corpus.tag_words(words, lexicon)
+    counts = sorted(tuple(r) for r in corpus.class_counts(tagged).collect())
+    assert counts == [("D0", 0, 0, 0, 0), ("D1", 0, 0, 0, 0), ("D2", 0, 0, 0, 0)]
+    lists = corpus.words_by_class(tagged).collect()
+    assert all((r.Noun, r.Verb, r.Adjective, r.Adverb) == ([], [], [], []) for r in lists)
+
+
+def test_decoding_uses_the_given_code_table(spark):
+    from skiff.operators import flights as ops
+
+    flights = spark.createDataFrame([("MCO", "OAK"), ("ZZZ", None)], "depart_airport string, arrival_airport string")
+    names = spark.createDataFrame([("MCO", "Orlando"), ("OAK", "Oakland")], "code string, name string")
+    decoded = ops.decode_codes(flights, ["depart_airport", "arrival_airport"], names).collect()
+    got = sorted((tuple(r) for r in decoded), key=str)
+    assert got == [("Orlando", "Oakland"), ("ZZZ", None)]
