@@ -108,22 +108,21 @@ def top_routes(flights: DataFrame, airports: DataFrame, k: int = 5) -> DataFrame
 def connection_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) -> DataFrame:
     """Connections per airport (and ``extra_keys``, e.g. the date): ordered
     pairs (a, b) of listed-origin flights with a.arrival_airport =
-    b.depart_airport. The pairs are counted, never built: per airport the
-    count is arrivals times departures, so a hub costs one row, not n^2."""
+    b.depart_airport. The pairs are counted, never built: each flight
+    contributes an arrival at one airport and a departure from another, both
+    counted in one aggregate, and an airport's pairs are arrivals times
+    departures, so a hub costs one row, not n^2."""
     kept = filter_origins(flights, airports)
     keys = list(extra_keys)
-
-    def side(code_col: str, name: str) -> DataFrame:
-        present = F.col(code_col).isNotNull()
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        return (kept.where(present)
-                .groupBy(F.col(code_col).alias("airport"), *keys)
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    arrivals = side("arrival_airport", "arrivals")
-    departures = side("depart_airport", "departures")
-    return (arrivals.join(departures, ["airport", *keys])
+    ends = F.array(
+        F.struct(F.col("arrival_airport").alias("airport"), F.lit(1).alias("arr"), F.lit(0).alias("dep")),
+        F.struct(F.col("depart_airport").alias("airport"), F.lit(0).alias("arr"), F.lit(1).alias("dep")))
+    rows = kept.select(F.inline(ends), *keys).where(F.col("airport").isNotNull())
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    counts = rows.groupBy("airport", *keys).agg(
+        F.sum("arr").cast("long").alias("arrivals"), F.sum("dep").cast("long").alias("departures"))
+    return (counts.where((F.col("arrivals") > 0) & (F.col("departures") > 0))
             .select("airport", *keys, (F.col("arrivals") * F.col("departures")).alias("pairs")))
 
 
