@@ -137,36 +137,34 @@ def file_validation(split_lines: DataFrame, airports: DataFrame, carriers: DataF
     """Per file: lines, headers, accepted, rejected, repeated accepted lines,
     unknown carrier and departure codes, and missing departure delays.
 
-    ``split_lines`` is the output of ``split_fields``. Repeats are counted as
-    accepted lines minus distinct accepted texts, per file.
+    ``split_lines`` is the output of ``split_fields``. One scan: lines are
+    grouped by (file, text, status) with their copy count, and since codes
+    and delays are functions of the text, every count (repeats are copies
+    beyond the first) comes from those groups.
     """
     from skiff.sources.flights import typed_columns
 
-    acc = split_lines.where(F.col("status") == "accepted")
-    typed = acc.select("file_name", "line", *typed_columns())
+    groups = (split_lines.groupBy("file_name", "line", "status").agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("fields", F.split(F.col("line"), r"\|", -1)))
+    typed = groups.select("file_name", "status", "c", *typed_columns())
     car = lookup_side(carriers.select(F.col("code").alias("carrier"), F.lit(True).alias("known_carrier")))
     air = lookup_side(airports.select(F.col("code").alias("depart_airport"), F.lit(True).alias("known_airport")))
     flagged = typed.join(car, "carrier", "left").join(air, "depart_airport", "left")
-    per_file_acc = flagged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("accepted"),
-        F.count(F.when(F.col("carrier").isNotNull() & F.col("known_carrier").isNull(), 1)).alias("unknown_carrier"),
-        F.count(F.when(F.col("depart_airport").isNotNull() & F.col("known_airport").isNull(), 1)).alias("unknown_depart_airport"),
-        F.count(F.when(F.col("depart_delay").isNull(), 1)).alias("null_depart_delay"))
-    repeats = (acc.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("c"))
-               .groupBy("file_name").agg(F.sum(F.col("c") - 1).alias("repeated")))
-    per_file = split_lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line_no") == 1, 1)).alias("header_lines"),
-        F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"))
-    zero = F.lit(0).cast("long")
-    return (per_file.join(per_file_acc, "file_name", "left").join(repeats, "file_name", "left")
-            .select("file_name", "lines", "header_lines",
-                    F.coalesce("accepted", zero).alias("accepted"),
-                    "rejected",
-                    F.coalesce(F.col("repeated").cast("long"), zero).alias("repeated"),
-                    F.coalesce("unknown_carrier", zero).alias("unknown_carrier"),
-                    F.coalesce("unknown_depart_airport", zero).alias("unknown_depart_airport"),
-                    F.coalesce("null_depart_delay", zero).alias("null_depart_delay")))
+    ok = F.col("status") == "accepted"
+
+    def copies(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("c"))), F.lit(0)).cast("long")
+
+    return flagged.groupBy("file_name").agg(
+        copies(F.lit(True)).alias("lines"),
+        copies(F.col("status") == "header").alias("header_lines"),
+        copies(ok).alias("accepted"),
+        copies(F.col("status") == "rejected").alias("rejected"),
+        F.coalesce(F.sum(F.when(ok, F.col("c") - 1)), F.lit(0)).cast("long").alias("repeated"),
+        copies(ok & F.col("carrier").isNotNull() & F.col("known_carrier").isNull()).alias("unknown_carrier"),
+        copies(ok & F.col("depart_airport").isNotNull() & F.col("known_airport").isNull())
+        .alias("unknown_depart_airport"),
+        copies(ok & F.col("depart_delay").isNull()).alias("null_depart_delay"))
 
 
 def airport_delay_percentiles(flights: DataFrame, airports: DataFrame,
