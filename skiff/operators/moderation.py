@@ -1,9 +1,10 @@
 """Chat-line moderation: drop lines with a blocked token.
 
-The filter answers "maybe blocked" or "surely clean" per token. Lines that
-are surely clean pass without any join or shuffle; only the few lines with a
-filter hit are checked exactly against the term table, by value, so repeats
-of a line share one check.
+The filter answers "maybe blocked" or "surely clean" per token, inside the
+scan. Exact matching tests tokens against a hashed IN-list when a count
+proves the term list small, again inside the scan; larger term lists are
+joined with the tokens of distinct line values, so repeats of a line share
+one check.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiff.functions.text import line_tokens, normalize_token, space_pieces
-from skiff.operators.bloom import BloomFilter, bloom_build
+from skiff.operators.bloom import BloomFilter
 from skiff.session import lookup_side
 
 BLOCKED_SCORES = (-5, -4)
@@ -51,40 +52,38 @@ def _exact_dirty_values(candidates: DataFrame, terms: DataFrame, normalize: bool
     return exploded.join(t, "token", "left_semi").select(col).distinct()
 
 
-# Term lists up to this size get a filter prefilter sized at 32 bits per
-# term (about 3% false hits); larger lists skip it and join every line's
-# tokens with the terms instead.
-PREFILTER_TERM_LIMIT = 50_000
+# Term lists up to this size are matched as a hashed IN-list inside the
+# scan (one pass, no join); larger lists are joined with the lines' tokens.
+INLINE_TERM_LIMIT = 50_000
 
 
-def _prefilter(terms: DataFrame):
-    """A filter sized for ``terms``, or None when the list is too large to
-    ship inside the plan."""
-    n = terms.limit(PREFILTER_TERM_LIMIT + 1).count()
-    if n > PREFILTER_TERM_LIMIT:
+def _inline_terms(terms: DataFrame):
+    """The distinct terms as a Python list when a count proves the list
+    small, else None."""
+    distinct = terms.select("term").distinct()
+    if distinct.limit(INLINE_TERM_LIMIT + 1).count() > INLINE_TERM_LIMIT:
         return None
-    return BloomFilter.load(bloom_build(terms, m=max(1024, 32 * n)))
+    return [r["term"] for r in distinct.collect()]
+
+
+def _tokens(col: str, normalize: bool):
+    toks = line_tokens(F.col(col))
+    return F.transform(toks, normalize_token) if normalize else toks
 
 
 def clean_lines_confirmed(lines: DataFrame, terms: DataFrame, normalize: bool = False,
                           col: str = "value") -> DataFrame:
     """Drop a line only if a token equals a term exactly (``normalize``:
     lower-cased and stripped of surrounding non-letters/digits, against
-    lower-cased terms). A filter over the terms picks the candidate lines;
-    lines it clears pass without a join."""
+    lower-cased terms)."""
     match_terms = terms.select(F.lower("term").alias("term")) if normalize else terms
-    bloom = _prefilter(match_terms)
-    if bloom is None:
-        dirty = _exact_dirty_values(lines, match_terms, normalize, col)
-        return lines.join(dirty, col, "left_anti")
-    toks = line_tokens(F.col(col))
-    if normalize:
-        toks = F.transform(toks, normalize_token)
-    hit = bloom.any_hit(toks)
-    sure = lines.where(~hit)
-    candidates = lines.where(hit)
-    dirty = _exact_dirty_values(candidates, match_terms, normalize, col)
-    return sure.unionByName(candidates.join(dirty, col, "left_anti"))
+    inline = _inline_terms(match_terms)
+    if inline is not None:
+        if not inline:
+            return lines
+        return lines.where(~F.exists(_tokens(col, normalize), lambda t: t.isin(inline)))
+    dirty = _exact_dirty_values(lines, match_terms, normalize, col)
+    return lines.join(dirty, col, "left_anti")
 
 
 def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
@@ -93,11 +92,16 @@ def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
     term, and distinct, flagged and blocked token counts. Line flags and
     token flags are stacked into one frame and counted in one aggregate."""
     flagged_lines = lines.withColumn("dropped", bloom.any_hit(line_tokens(F.col(col))))
-    dirty = _exact_dirty_values(flagged_lines.where("dropped"), terms, normalize=False, col=col)
-    # only dropped lines meet the join; kept lines pass through unshuffled
-    confirmed = (flagged_lines.where("dropped")
-                 .join(dirty.withColumn("exact", F.lit(True)), col, "left")
-                 .unionByName(flagged_lines.where(~F.col("dropped")).withColumn("exact", F.lit(None))))
+    inline = _inline_terms(terms)
+    if inline is not None:
+        exact = F.exists(line_tokens(F.col(col)), lambda t: t.isin(inline)) if inline else F.lit(False)
+        confirmed = flagged_lines.withColumn("exact", F.col("dropped") & exact)
+    else:
+        # only dropped lines meet the join; kept lines pass through unshuffled
+        dirty = _exact_dirty_values(flagged_lines.where("dropped"), terms, normalize=False, col=col)
+        confirmed = (flagged_lines.where("dropped")
+                     .join(dirty.withColumn("exact", F.lit(True)), col, "left")
+                     .unionByName(flagged_lines.where(~F.col("dropped")).withColumn("exact", F.lit(None))))
     line_flags = (confirmed
                   .select(F.lit("line").alias("kind"), "dropped",
                           (F.col("dropped") & F.coalesce("exact", F.lit(False))).alias("exact"),
@@ -126,11 +130,17 @@ def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
 
 def term_hits(lines: DataFrame, terms: DataFrame, col: str = "value") -> DataFrame:
     """Per blocked term: chat lines (repeats counted) having a token exactly
-    equal to it. With a prefilter, only lines it flags are tokenized."""
-    bloom = _prefilter(terms)
-    candidates = lines if bloom is None else lines.where(bloom.any_hit(line_tokens(F.col(col))))
-    per_value = candidates.groupBy(col).agg(F.count(F.lit(1)).alias("copies"))
-    tokens = per_value.select(col, "copies", F.array_distinct(line_tokens(F.col(col))).alias("toks"))
-    t = lookup_side(terms.select(F.col("term")).distinct())
-    hits = tokens.select("copies", F.explode("toks").alias("term")).join(t, "term", "left_semi")
+    equal to it. Lines are first reduced to distinct values with their copy
+    counts, so a line repeated many times is tokenized once."""
+    inline = _inline_terms(terms)
+    if inline is not None:
+        if not inline:
+            return terms.select("term").limit(0).withColumn("lines", F.lit(0).cast("long"))
+        lines = lines.where(F.exists(line_tokens(F.col(col)), lambda t: t.isin(inline)))
+    per_value = lines.groupBy(col).agg(F.count(F.lit(1)).alias("copies"))
+    tokens = per_value.select("copies", F.explode(F.array_distinct(line_tokens(F.col(col)))).alias("term"))
+    if inline is not None:
+        hits = tokens.where(F.col("term").isin(inline))
+    else:
+        hits = tokens.join(lookup_side(terms.select("term").distinct()), "term", "left_semi")
     return hits.groupBy("term").agg(F.sum("copies").cast("long").alias("lines"))

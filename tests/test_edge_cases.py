@@ -235,9 +235,9 @@ def test_header_switch_keeps_line_one(spark):
     assert parse_flight_lines(df, header=False).count() == 1
 
 
-def test_confirmed_moderation_without_prefilter(spark, monkeypatch):
-    # made-up chat lines; a zero limit forces the join-only path
-    monkeypatch.setattr(mod, "PREFILTER_TERM_LIMIT", 0)
+def test_confirmed_moderation_with_the_join_path(spark, monkeypatch):
+    # made-up chat lines; a zero limit forces the join path for large term lists
+    monkeypatch.setattr(mod, "INLINE_TERM_LIMIT", 0)
     lines = spark.createDataFrame([(x,) for x in ["you scum", "you Scum", "scum!", "", "you scum"]], "value string")
     terms = spark.createDataFrame([("scum",)], "term string")
     kept = sorted(r.value for r in mod.clean_lines_confirmed(lines, terms).collect())

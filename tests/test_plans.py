@@ -29,8 +29,10 @@ def test_flagship_broadcasts_the_airport_list(spark, sf0001):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
-def test_moderation_needs_no_shuffle(spark, sf0001):
-    assert "Exchange" not in _plan(moderation.clean_message_lines(spark, sf0001))
+@pytest.mark.parametrize("job", [moderation.clean_message_lines, moderation.clean_messages_confirmed,
+                                 moderation.clean_messages_normalized], ids=lambda j: j.__name__)
+def test_moderation_needs_no_shuffle(spark, sf0001, job):
+    assert "Exchange" not in _plan(job(spark, sf0001))
 
 
 @pytest.mark.parametrize("job", [flights.connecting_flights, flights.connecting_flights_by_day],
