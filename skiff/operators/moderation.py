@@ -89,19 +89,52 @@ def clean_lines_confirmed(lines: DataFrame, terms: DataFrame, normalize: bool =
 def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
                    col: str = "value") -> DataFrame:
     """Lines kept and dropped by the filter, drops confirmed by an exact
-    term, and distinct, flagged and blocked token counts. Line flags and
-    token flags are stacked into one frame and counted in one aggregate."""
-    flagged_lines = lines.withColumn("dropped", bloom.any_hit(line_tokens(F.col(col))))
+    term, and distinct, flagged and blocked token counts.
+
+    With a small term list this is one scan: each line emits one line entry
+    (dropped, confirmed) and one entry per token; a grouped count on
+    (kind, token) yields the distinct tokens, and the line entries collapse
+    map-side into one row per task."""
     inline = _inline_terms(terms)
-    if inline is not None:
-        exact = F.exists(line_tokens(F.col(col)), lambda t: t.isin(inline)) if inline else F.lit(False)
-        confirmed = flagged_lines.withColumn("exact", F.col("dropped") & exact)
-    else:
-        # only dropped lines meet the join; kept lines pass through unshuffled
-        dirty = _exact_dirty_values(flagged_lines.where("dropped"), terms, normalize=False, col=col)
-        confirmed = (flagged_lines.where("dropped")
-                     .join(dirty.withColumn("exact", F.lit(True)), col, "left")
-                     .unionByName(flagged_lines.where(~F.col("dropped")).withColumn("exact", F.lit(None))))
+    if inline is None:
+        return _filter_quality_joined(lines, terms, bloom, col)
+    toks = lines.select(line_tokens(F.col(col)).alias("_toks"))
+    dropped = bloom.any_hit(F.col("_toks"))
+    exact = dropped & F.exists(F.col("_toks"), lambda t: t.isin(inline)) if inline else F.lit(False)
+    no_int = F.lit(None).cast("int")
+    entries = F.concat(
+        F.array(F.struct(F.lit("line").alias("kind"), F.lit(None).cast("string").alias("token"),
+                         dropped.cast("int").alias("dropped"), exact.cast("int").alias("exact"))),
+        F.transform(F.col("_toks"), lambda t: F.struct(F.lit("token").alias("kind"), t.alias("token"),
+                                                        no_int.alias("dropped"), no_int.alias("exact"))))
+    groups = (toks.select(F.inline(entries)).groupBy("kind", "token")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("dropped").alias("d"), F.sum("exact").alias("e")))
+    is_line = F.col("kind") == "line"
+    is_token = F.col("kind") == "token"
+    blocked = F.col("token").isin(inline) if inline else F.lit(False)
+    counts = groups.agg(
+        F.coalesce(F.sum(F.when(is_line, F.col("n"))), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(is_line, F.col("d"))), F.lit(0)).cast("long").alias("dropped"),
+        F.coalesce(F.sum(F.when(is_line, F.col("e"))), F.lit(0)).cast("long").alias("exact_hits"),
+        F.count(F.when(is_token, 1)).alias("distinct_tokens"),
+        F.count(F.when(is_token & bloom.might_contain(F.col("token")), 1)).alias("flagged_tokens"),
+        F.count(F.when(is_token & blocked, 1)).alias("blocked_tokens"))
+    return counts.select("lines", (F.col("lines") - F.col("dropped")).alias("kept"), "dropped", "exact_hits",
+                         (F.col("dropped") - F.col("exact_hits")).alias("false_drops"),
+                         "distinct_tokens", "flagged_tokens", "blocked_tokens")
+
+
+def _filter_quality_joined(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
+                   col: str = "value") -> DataFrame:
+    """filter_quality for term lists too large to inline: dropped lines
+    are confirmed by a join, and line and token flags are stacked and
+    counted in one aggregate."""
+    flagged_lines = lines.withColumn("dropped", bloom.any_hit(line_tokens(F.col(col))))
+    # only dropped lines meet the join; kept lines pass through unshuffled
+    dirty = _exact_dirty_values(flagged_lines.where("dropped"), terms, normalize=False, col=col)
+    confirmed = (flagged_lines.where("dropped")
+                 .join(dirty.withColumn("exact", F.lit(True)), col, "left")
+                 .unionByName(flagged_lines.where(~F.col("dropped")).withColumn("exact", F.lit(None))))
     line_flags = (confirmed
                   .select(F.lit("line").alias("kind"), "dropped",
                           (F.col("dropped") & F.coalesce("exact", F.lit(False))).alias("exact"),

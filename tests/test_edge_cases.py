@@ -274,3 +274,12 @@ def test_decoding_uses_the_given_code_table(spark):
     decoded = ops.decode_codes(flights, ["depart_airport", "arrival_airport"], names).collect()
     got = sorted((tuple(r) for r in decoded), key=str)
     assert got == [("Orlando", "Oakland"), ("ZZZ", None)]
+
+
+def test_filter_quality_paths_agree(spark, sf001, monkeypatch):
+    from skiff.plans import moderation as jobs
+
+    one_scan = jobs.moderation_filter_quality(spark, sf001).collect()
+    monkeypatch.setattr(mod, "INLINE_TERM_LIMIT", 0)
+    joined = jobs.moderation_filter_quality(spark, sf001).collect()
+    assert one_scan == joined
