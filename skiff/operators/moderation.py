@@ -99,15 +99,17 @@ def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
     if inline is None:
         return _filter_quality_joined(lines, terms, bloom, col)
     toks = lines.select(line_tokens(F.col(col)).alias("_toks"))
-    dropped = bloom.any_hit(F.col("_toks"))
-    exact = dropped & F.exists(F.col("_toks"), lambda t: t.isin(inline)) if inline else F.lit(False)
+    exact = F.exists(F.col("_toks"), lambda t: t.isin(inline)) if inline else F.lit(False)
+    flags = toks.select("_toks", bloom.any_hit(F.col("_toks")).alias("_dropped")).withColumn(
+        "_exact", F.col("_dropped") & exact)
     no_int = F.lit(None).cast("int")
     entries = F.concat(
         F.array(F.struct(F.lit("line").alias("kind"), F.lit(None).cast("string").alias("token"),
-                         dropped.cast("int").alias("dropped"), exact.cast("int").alias("exact"))),
+                         F.col("_dropped").cast("int").alias("dropped"),
+                         F.col("_exact").cast("int").alias("exact"))),
         F.transform(F.col("_toks"), lambda t: F.struct(F.lit("token").alias("kind"), t.alias("token"),
                                                         no_int.alias("dropped"), no_int.alias("exact"))))
-    groups = (toks.select(F.inline(entries)).groupBy("kind", "token")
+    groups = (flags.select(F.inline(entries)).groupBy("kind", "token")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("dropped").alias("d"), F.sum("exact").alias("e")))
     is_line = F.col("kind") == "line"
     is_token = F.col("kind") == "token"
