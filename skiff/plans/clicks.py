@@ -49,7 +49,8 @@ def distinct_senders_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_senders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct senders per UTC day of event time."""
-    clicks = _clicks(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    # a null time gives a null day, which the key filter drops
+    clicks = _clicks(spark, data_dir).withColumn("day", F.to_date("ts"))
     return sk.approx_distinct(clicks, "sender", keys=("day",))
 
 
