@@ -283,3 +283,19 @@ def test_filter_quality_paths_agree(spark, sf001, monkeypatch):
     monkeypatch.setattr(mod, "INLINE_TERM_LIMIT", 0)
     joined = jobs.moderation_filter_quality(spark, sf001).collect()
     assert one_scan == joined
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, sf0001):
+    from skiff.plans import clicks as click_jobs
+    from skiff.plans import prices as price_jobs
+
+    def run():
+        return (sorted(click_jobs.distinct_senders_per_day(spark, sf0001).collect()),
+                sorted(price_jobs.window_close_sum(spark, sf0001).collect()))
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
