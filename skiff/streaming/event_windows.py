@@ -44,15 +44,24 @@ MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 NO_TIME = -(2 ** 62)
 
 
+def arrival_profile(rows: DataFrame, time_col: str, order_col: str, buckets: int = 64):
+    """One pass over ``rows``: arrival-time cut points splitting them into
+    ``buckets`` about equal parts, and the largest event time (or None)."""
+    probs = [i / buckets for i in range(1, buckets)]
+    row = rows.agg(F.percentile_approx(F.unix_micros(order_col), probs, 10_000).alias("cuts"),
+                   F.max(F.unix_micros(time_col)).alias("max_t")).first()
+    return sorted(set(row["cuts"] or [])), row["max_t"]
+
+
 def arrival_watermarks(rows: DataFrame, time_col: str, order_col: str, delay_us: int,
-                       carried_max: int = NO_TIME, buckets: int = 64) -> DataFrame:
+                       carried_max: int = NO_TIME, buckets: int = 64, cuts=None) -> DataFrame:
     """Add ``_t`` (event time), ``_r`` (arrival time), both in microseconds,
     and ``_wm``: ``delay_us`` before the largest event time among rows that
     arrived strictly earlier (or ``carried_max``), as a two-level scan over
-    arrival-time quantile buckets."""
+    arrival-time quantile buckets (``cuts``, computed when not given)."""
     x = rows.withColumn("_t", F.unix_micros(time_col)).withColumn("_r", F.unix_micros(order_col))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(x.approxQuantile("_r", probs, 0.001)))
+    if cuts is None:
+        cuts, _ = arrival_profile(rows, time_col, order_col, buckets)
     bucket = F.lit(len(cuts))
     for i in reversed(range(len(cuts))):
         bucket = F.when(F.col("_r") <= F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
@@ -89,9 +98,9 @@ class WindowedStream:
     buckets: int = 64
 
     # -- per-row watermark ---------------------------------------------------
-    def _row_watermarks(self, rows: DataFrame, carried_max: int) -> DataFrame:
+    def _row_watermarks(self, rows: DataFrame, carried_max: int, cuts=None) -> DataFrame:
         return arrival_watermarks(rows, self.time_col, self.order_col, self.delay_us,
-                                  carried_max, self.buckets)
+                                  carried_max, self.buckets, cuts)
 
     # -- windows and partials -------------------------------------------------
     def _pairs(self, x: DataFrame) -> DataFrame:
@@ -102,8 +111,8 @@ class WindowedStream:
             "window_end_us", F.col("window_start_us") + F.lit(self.size_us))
         return pairs.where(F.col("window_end_us") > F.col("_wm"))
 
-    def partials(self, rows: DataFrame, carried_max: int) -> DataFrame:
-        pairs = self._pairs(self._row_watermarks(rows, carried_max))
+    def partials(self, rows: DataFrame, carried_max: int, cuts=None) -> DataFrame:
+        pairs = self._pairs(self._row_watermarks(rows, carried_max, cuts))
         aggs = [fn(pairs).alias(name) for name, fn in self.measures.items()]
         return pairs.groupBy(*self.keys, "window_start_us", "window_end_us").agg(*aggs)
 
@@ -133,9 +142,9 @@ class WindowedStream:
         attempt = uuid.uuid4().hex
         rows = rows.persist()
         try:
-            batch_max = rows.agg(F.max(F.unix_micros(self.time_col))).first()[0]
+            cuts, batch_max = arrival_profile(rows, self.time_col, self.order_col, self.buckets)
             new_max = max(carried_max, batch_max if batch_max is not None else NO_TIME)
-            parts = self.partials(rows, carried_max)
+            parts = self.partials(rows, carried_max, cuts)
             if open_prev is not None:
                 parts = parts.unionByName(open_prev)
             merged = self.merge(parts).persist()
