@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiff.functions.hashing import HLL_INDEX_BITS, hll_rank, hll_register
+from skiff.session import cut_lineage
 
 REGISTERS = 1 << HLL_INDEX_BITS
 # Relative standard deviation asked of the native approximate counter.
@@ -66,15 +67,14 @@ def running_distinct(df: DataFrame, col: str, time_col: str, unit: str = "hour",
     bucket that has data. A mergeable sketch per bucket, then a two-level
     running union: a prefix over ``outer_unit`` unions (one row per day), and
     within each day a running union over its hours, partitioned by day. No
-    task holds more than one day's hourly sketches and the prefix. Needs a
-    checkpoint folder on the session (``spark.checkpoint.dir``)."""
+    task holds more than one day's hourly sketches and the prefix."""
     # one small row per bucket; checkpointed to the shared checkpoint folder
     # so both levels below read it instead of scanning the input twice
-    per_bucket = (df.where(F.col(col).isNotNull() & F.col(time_col).isNotNull())
-                  .groupBy(F.date_trunc(unit, F.col(time_col)).alias("bucket_start"))
-                  .agg(F.hll_sketch_agg(col, lg_k).alias("sketch"))
-                  .withColumn("outer", F.date_trunc(outer_unit, F.col("bucket_start")))
-                  .checkpoint(eager=True))
+    per_bucket = cut_lineage(
+        df.where(F.col(col).isNotNull() & F.col(time_col).isNotNull())
+        .groupBy(F.date_trunc(unit, F.col(time_col)).alias("bucket_start"))
+        .agg(F.hll_sketch_agg(col, lg_k).alias("sketch"))
+        .withColumn("outer", F.date_trunc(outer_unit, F.col("bucket_start"))))
     per_outer = per_bucket.groupBy("outer").agg(F.hll_union_agg("sketch").alias("outer_sketch"))
     earlier = Window.orderBy("outer").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_outer.select("outer", F.hll_union_agg("outer_sketch").over(earlier).alias("prior"),

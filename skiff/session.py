@@ -74,3 +74,13 @@ def apply_settings(spark: SparkSession, settings: dict) -> None:
     """Set runtime SQL settings on a session."""
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate with a reliable checkpoint in the
+    session's checkpoint folder, so later branches read it instead of
+    recomputing it from the input. Without a checkpoint folder the plan is
+    returned unchanged (correct, but recomputed per branch)."""
+    if not df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df
+    return df.checkpoint(eager=True)
