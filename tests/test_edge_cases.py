@@ -132,6 +132,7 @@ def test_registers_ignore_order_repeats_and_partitions(spark, values):
 
 
 def test_click_line(spark):
+    # made-up click-log lines, one truncated and one empty
     lines = spark.createDataFrame(
         [(dt.datetime(2024, 1, 2), "At 2024-01-02 09:30:00.250000, sender sndr0042  said: qry0007\r"),
          (dt.datetime(2024, 1, 2), "At 2024-01-02 09:30:00, sender"),
@@ -143,6 +144,7 @@ def test_click_line(spark):
 
 
 def test_tick_line_sum_indicator_and_format(spark):
+    # made-up price bars, one with a malformed time and one with nan
     lines = spark.createDataFrame(
         [(dt.datetime(2024, 1, 2), "QRTZ\t2024-01-02 09:30:00\t100.0\t126.0\t99.5\t125.0\t12000"),
          (dt.datetime(2024, 1, 2), "QRTZ\t2024-01-02T09:31:00\t1\t1\t1\t1\t1"),
@@ -267,6 +269,7 @@ def test_empty_stories_give_zero_counts_and_empty_lists(spark):
 
 
 def test_decoding_uses_the_given_code_table(spark):
+    # made-up flights and code table
     from skiff.operators import flights as ops
 
     flights = spark.createDataFrame([("MCO", "OAK"), ("ZZZ", None)], "depart_airport string, arrival_airport string")

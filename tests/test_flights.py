@@ -47,6 +47,7 @@ def _line(fields):
 
 
 def _fields(carrier="AA", dep="BOS", arr="JFK", crs="930", dd="10", ad="20"):
+    # a made-up flight line for the tests, fields placed by position
     f = [""] * 32
     f[0], f[6], f[7], f[8], f[11], f[20], f[21] = carrier, dep, arr, "20240601", crs, dd, ad
     return f
@@ -70,6 +71,7 @@ def test_parse_binds_by_position_and_rejects_bad_lines(spark):
 
 
 def test_airport_mean_total_delay_ignores_nulls(spark):
+    # made-up flights and airport names
     flights = spark.createDataFrame(
         [Row(depart_airport="BOS", arrival_airport="JFK", depart_delay=10, arrival_delay=20),
          Row(depart_airport="BOS", arrival_airport="JFK", depart_delay=-5, arrival_delay=5),
@@ -82,6 +84,7 @@ def test_airport_mean_total_delay_ignores_nulls(spark):
 
 
 def test_route_total_counts_both_ends(spark):
+    # made-up flights
     flights = spark.createDataFrame([("BOS", "JFK")] * 3 + [("BOS", None)],
                                     "depart_airport string, arrival_airport string")
     airports = spark.createDataFrame([("BOS", "Boston")], "code string, name string")
