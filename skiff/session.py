@@ -40,12 +40,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit+1)."""
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (default
+    ``BROADCAST_ROW_LIMIT``); counts at most limit + 1 rows."""
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 
-def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_side(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast for a lookup table only after proving it small;
     otherwise leave the join strategy to the optimizer (shuffle join)."""
     return F.broadcast(df) if is_small(df, limit) else df

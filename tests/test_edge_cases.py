@@ -302,3 +302,28 @@ def test_results_do_not_depend_on_the_callers_time_zone(spark, sf0001):
         assert run() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stop_word_join_path_matches_inline_path(spark, sf001, monkeypatch):
+    from skiff.plans import text as text_jobs
+
+    inline = sorted(text_jobs.clean_story_text(spark, sf001).collect())
+    monkeypatch.setattr(corpus, "INLINE_WORD_LIMIT", 0)
+    joined = sorted(text_jobs.clean_story_text(spark, sf001).collect())
+    assert joined == inline
+
+
+def test_lookup_tables_too_big_to_broadcast_take_a_shuffle_join(spark, sf001, monkeypatch):
+    from skiff import session
+    from skiff.plans import flights as flight_jobs
+
+    broadcast = sorted(flight_jobs.route_counts(spark, sf001).collect())
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = flight_jobs.route_counts(spark, sf001)
+        assert "BroadcastExchange" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(shuffled.collect()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
