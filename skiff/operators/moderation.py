@@ -83,7 +83,7 @@ def clean_lines_confirmed(lines: DataFrame, terms: DataFrame, normalize: bool =
             return lines
         return lines.where(~F.exists(_tokens(col, normalize), lambda t: t.isin(inline)))
     dirty = _exact_dirty_values(lines, match_terms, normalize, col)
-    return lines.join(dirty, col, "left_anti")
+    return lines.join(dirty, col, "left_anti").select(*lines.columns)
 
 
 def filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,

@@ -327,3 +327,13 @@ def test_lookup_tables_too_big_to_broadcast_take_a_shuffle_join(spark, sf001, mo
         assert sorted(shuffled.collect()) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize("name", ["clean_messages_confirmed", "clean_messages_normalized", "blocked_term_hits"])
+def test_exact_moderation_paths_agree(spark, sf001, monkeypatch, name):
+    from skiff.plans import moderation as jobs
+
+    inline = sorted(getattr(jobs, name)(spark, sf001).collect())
+    monkeypatch.setattr(mod, "INLINE_TERM_LIMIT", 0)
+    joined = sorted(getattr(jobs, name)(spark, sf001).collect())
+    assert joined == inline
