@@ -18,7 +18,7 @@ def filter_origins(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights whose departure airport is a listed code (exact match);
     arrivals are not filtered."""
     codes = lookup_side(airports.select(F.col("code").alias("depart_airport")))
-    return flights.join(codes, "depart_airport", "left_semi")
+    return flights.join(codes, "depart_airport", "left_semi").select(*flights.columns)
 
 
 def with_total_delay(flights: DataFrame) -> DataFrame:
