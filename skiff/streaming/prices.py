@@ -1,5 +1,8 @@
 """Streaming price jobs over the replayed price-bar feed (``tick_lines``).
 
+``files_per_trigger`` sets how many new files each micro-batch takes; the
+results do not depend on it, so large backfills can use big batches.
+
 All use the exact per-row lateness rule of ``event_windows`` with a
 10-minute delay: 10-minute tumbling close sums, the reciprocal indicator and
 its signal lines, and 40-day windows sliding daily with their last-10-day
@@ -31,9 +34,11 @@ def _rows(ticks: DataFrame, symbols=None, need_close: bool = False) -> DataFrame
     return rows.select("received_at", "symbol", "datetime", "close")
 
 
-def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False):
+def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False,
+            files_per_trigger: int = 1):
     ensure_utc(spark)
-    stream = _rows(parse_tick_lines(stream_table(spark, data_dir, "tick_lines")), symbols, need_close)
+    feed = stream_table(spark, data_dir, "tick_lines", files_per_trigger)
+    stream = _rows(parse_tick_lines(feed), symbols, need_close)
     static = _rows(parse_tick_lines(read_table(spark, data_dir, "tick_lines")), symbols, need_close)
     return stream, static
 
@@ -69,24 +74,29 @@ def _reciprocal_lines(closed: DataFrame) -> DataFrame:
                       .alias("formatted_output"))
 
 
-def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            files_per_trigger: int = 1) -> DataFrame:
     """Closed 10-minute close sums per symbol, each window emitted once."""
-    stream, static = _inputs(spark, data_dir)
+    stream, static = _inputs(spark, data_dir, files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_window_close_sum", run_dir)
     return close_sum_windows(_close_sums).run(spark, stream, static, dirs)
 
 
-def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            files_per_trigger: int = 1) -> DataFrame:
     """Fast and slow reciprocal indicators of QRTZ and MELD per closed window."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS)
+    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
+                             files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_indicator_join", run_dir)
     return close_sum_windows(_joined_indicators).run(spark, stream, static, dirs)
 
 
-def price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            files_per_trigger: int = 1) -> DataFrame:
     """One ``(window start, signal, symbol)`` line per closed 10-minute
     window of QRTZ and MELD, from the reciprocal indicator."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS)
+    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
+                             files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "price_signal_stream", run_dir)
     return close_sum_windows(_reciprocal_lines).run(spark, stream, static, dirs)
 
@@ -122,19 +132,21 @@ def _average_lines(closed: DataFrame) -> DataFrame:
                                           F.col("symbol")).alias("formatted_output"))
 
 
-def stream_moving_averages(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_moving_averages(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                            files_per_trigger: int = 1) -> DataFrame:
     """Closed 40-day windows per symbol with their mean close and the mean
     close of their last 10 days."""
-    stream, static = _inputs(spark, data_dir, need_close=True)
+    stream, static = _inputs(spark, data_dir, need_close=True, files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_moving_averages", run_dir)
     return moving_average_windows(_means).run(spark, stream, static, dirs)
 
 
 def moving_average_signal_stream(spark: SparkSession, data_dir: str,
-                                 run_dir: str | None = None) -> DataFrame:
+                                 run_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """One signal line per closed 40-day window of QRTZ and MELD, labelled
     with the window's last day."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True)
+    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True,
+                             files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
     return moving_average_windows(_average_lines).run(spark, stream, static, dirs)
 

@@ -216,3 +216,15 @@ def test_long_running_start_then_stop(spark, sf001, scratch_dir):
     once = streams.price_signal_stream(spark, sf001).collect()
     resumed = streams.price_signal_stream(spark, sf001, run_dir=f"{scratch_dir}/prices").collect()
     assert sorted(once) == sorted(resumed)
+
+
+def test_files_per_trigger_does_not_change_results(spark, sf001, scratch_dir):
+    data = f"{scratch_dir}/feed"
+    df = read_table(spark, sf001, "tick_lines").orderBy("received_at").toPandas()
+    for i in range(4):
+        spark.createDataFrame(df.iloc[i * len(df) // 4:(i + 1) * len(df) // 4]).coalesce(1) \
+            .write.mode("append").parquet(f"{data}/tick_lines.parquet")
+        time.sleep(0.05)  # files are taken in modification-time order
+    one = streams.stream_moving_averages(spark, data, files_per_trigger=1).collect()
+    many = streams.stream_moving_averages(spark, data, files_per_trigger=3).collect()
+    assert_same_rows(one, many)
