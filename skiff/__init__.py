@@ -7,4 +7,4 @@ parallel; nothing is collected to the driver except bounded, size-checked
 lookups (a 1,000-bit filter, a word list below a row limit).
 """
 
-__all__ = ["session"]
+__all__ = ["functions", "operators", "plans", "session", "sources", "streaming"]
