@@ -17,10 +17,11 @@ from skiff.sources.tables import read_table, stream_table
 from skiff.streaming.runner import run_available_now, run_dirs, start_stream
 
 
-def _moderation_writer(spark: SparkSession, data_dir: str, run_dir: str | None):
+def _moderation_writer(spark: SparkSession, data_dir: str, run_dir: str | None,
+                       files_per_trigger: int = 1):
     ensure_utc(spark)
     bloom = blocked_filter(spark, data_dir)
-    lines = stream_table(spark, data_dir, "message_lines").select("received_at", "value")
+    lines = stream_table(spark, data_dir, "message_lines", files_per_trigger).select("received_at", "value")
     dirs = run_dirs(spark, "message_moderation_stream", run_dir)
     writer = (clean_lines(lines, bloom).writeStream.format("parquet").outputMode("append")
               .option("path", dirs.output).option("checkpointLocation", dirs.checkpoint))
@@ -35,10 +36,11 @@ def start_message_moderation(spark: SparkSession, data_dir: str, run_dir: str,
     return start_stream(writer, processing_time)
 
 
-def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              files_per_trigger: int = 1) -> DataFrame:
     """Pass on, unchanged, incoming chat lines with no token hitting the
     filter; returns every line passed so far."""
-    writer, dirs = _moderation_writer(spark, data_dir, run_dir)
+    writer, dirs = _moderation_writer(spark, data_dir, run_dir, files_per_trigger)
     run_available_now(writer)
     schema = read_table(spark, data_dir, "message_lines").select("received_at", "value").schema
     return spark.read.schema(schema).parquet(dirs.output)

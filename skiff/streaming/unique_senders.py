@@ -29,10 +29,11 @@ def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
             .select(F.hll_sketch_estimate("sketch").alias("estimate")))
 
 
-def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                         files_per_trigger: int = 1) -> DataFrame:
     """The latest running estimate of distinct senders (0 before any)."""
     ensure_utc(spark)
-    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines"))
+    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger))
     dirs = run_dirs(spark, "unique_sender_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -63,11 +64,11 @@ def sender_sketch_per_query(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataF
 
 
 def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
-                                      run_dir: str | None = None) -> DataFrame:
+                                      run_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """The latest running estimate of distinct senders for each query, one
     fixed-size sketch per query in the state store."""
     ensure_utc(spark)
-    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines"))
+    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger))
     dirs = run_dirs(spark, "distinct_senders_per_query_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
