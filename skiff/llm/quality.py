@@ -11,17 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
-MIN_ROWS_PER_WORD = 5
+STEM_LETTERS = (4, 5, 6)
+# Words of fewer rated texts, or whose texts' mean grade lies within so many
+# standard errors of the overall mean, carry no weight.
+MIN_TEXTS = 3
+MIN_DEVIATION = 4.5
 
 
 def features(text: str | None) -> np.ndarray:
-    """Hash buckets of a text's distinct words, and of how often a word repeats
-    the one before it, in tenths."""
-    words = (text or "").lower().encode().split()
-    repeats = sum(a == b for a, b in zip(words, words[1:]))
-    tenth = b"repeated %d" % (10 * repeats // len(words)) if words else b"empty"
-    found = {w.strip(b".,;:!?\"'()") for w in set(words)} | {tenth}
-    return np.unique(np.fromiter(map(crc32, found), np.int64, len(found)) % BUCKETS)
+    """Hash buckets of a text's distinct words, of their first letters (words of
+    one stem share those), and of how often a word repeats the one before it,
+    in tenths."""
+    words = (text or "").lower().split()
+    repeats = sum(map(str.__eq__, words, words[1:]))
+    found = {word.strip(".,;:!?\"'()") for word in set(words)}
+    stems = {word[:n] + "*" for n in STEM_LETTERS for word in found if len(word) > n}
+    found = found | stems | {f"repeated {10 * repeats // len(words)}" if words else "empty"}
+    return np.unique(np.fromiter(map(crc32, map(str.encode, found)), np.int64, len(found)) % BUCKETS)
 
 
 class OrdinalModel:
@@ -36,16 +42,18 @@ class OrdinalModel:
         """P(grade > k) of each text for every k but the last."""
         return 1 / (1 + np.exp(-np.clip(sums[:, None] - self.thresholds, -30, 30)))
 
-    def fit(self, texts: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.1, decay: float = 1e-3) -> OrdinalModel:
-        """Adam on the likelihood of the grades. Words of fewer than
-        ``MIN_ROWS_PER_WORD`` texts carry no weight. Grades weigh the same in
-        total, however rare they are."""
+    def fit(self, texts: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
+        """Adam on the likelihood of the grades, for words that go with them.
+        Grades weigh the same in total, however rare they are."""
         if not len(self.thresholds):
             return self
         sizes = np.array([len(t) for t in texts])
         row, bucket = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts)
-        common = np.bincount(bucket, minlength=BUCKETS) >= MIN_ROWS_PER_WORD
-        row, bucket = row[common[bucket]], bucket[common[bucket]]
+        count = np.bincount(bucket, minlength=BUCKETS)
+        expected, error = count * grades.mean(), grades.std() * np.sqrt(count)
+        telling = np.abs(np.bincount(bucket, grades[row], BUCKETS) - expected) > MIN_DEVIATION * error
+        telling &= count >= MIN_TEXTS
+        row, bucket = row[telling[bucket]], bucket[telling[bucket]]
         used, column = np.unique(bucket, return_inverse=True)
         share = np.bincount(grades, minlength=len(self.thresholds) + 1).astype(float)
         weight = (1 / np.maximum(share, 1))[grades] / (share > 0).sum()
