@@ -21,6 +21,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def slices(batch: pd.DataFrame | pd.Series, rows: int = 1000) -> Iterator[pd.DataFrame | pd.Series]:
+    """A batch in smaller parts, so that a worker's intermediates stay small."""
+    for start in range(0, len(batch), rows):
+        yield batch.iloc[start:start + rows]
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Batches of a partition sorted by ``keys``, cut anew so that no group of
     equal keys is spread over two of them."""

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skiff.llm.common import slices
+
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -159,7 +161,7 @@ def predicted(network: ByteNetwork, text: str | Column = "text") -> Column:
     @F.pandas_udf("lang string, score double")
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield shared.predict(batch)
+            yield pd.concat([shared.predict(part) for part in slices(batch)], ignore_index=True)
 
     return apply(text)
 

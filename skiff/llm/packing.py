@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiff.llm.common import stored
+from skiff.llm.common import slices, stored
 from skiff.llm.tokens import TokenEncoder, per_worker
 
 SEQUENCE_TOKENS = 2048
@@ -26,7 +26,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     length. ids holds little-endian unsigned 32-bit numbers."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = per_worker(TokenEncoder, tokenizer_path), np.uint32(separator).tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + end

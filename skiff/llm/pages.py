@@ -129,7 +129,7 @@ class ContentModel:
             full[level] = below[level] + log_sum((rest[:, :, None] + self.pair[None]).transpose(0, 2, 1))
         return full - log_sum(full)[:, None], pairs - log_sum(log_sum(pairs))[:, None, None]
 
-    def fit(self, trees: list[tuple[Tree, np.ndarray]], steps: int = 300, rate: float = 0.3, decay: float = 0.01) -> ContentModel:
+    def fit(self, trees: list[tuple[Tree, np.ndarray]], steps: int = 1000, rate: float = 0.3, decay: float = 3e-4) -> ContentModel:
         """Gradient ascent on the likelihood of labelled nodes."""
         features = [own for tree, _ in trees for own in tree.features()]
         for own in features:

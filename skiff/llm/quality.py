@@ -81,7 +81,7 @@ class OrdinalModel:
         return pd.DataFrame({"grade": tails.sum(axis=1), "tail": tails[:, at_least - 1] if tails.shape[1] >= at_least > 0 else 1.0})
 
 
-def train(rated: DataFrame, max_rows: int = 10_000) -> OrdinalModel:
+def train(rated: DataFrame, max_rows: int = 5000) -> OrdinalModel:
     """A model fitted to ``rated`` (text, grade), grades counted from 0.
 
     Learns from at most about ``max_rows`` rows, chosen by a hash of the text.
@@ -91,10 +91,10 @@ def train(rated: DataFrame, max_rows: int = 10_000) -> OrdinalModel:
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"grade": batch["grade"], "words": [features(text) for text in batch["text"]]})
+            yield pd.DataFrame({"grade": batch["grade"], "words": [features(text).astype(np.int32) for text in batch["text"]]})
 
     chosen = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * min(1, max_rows / max(1, rows))).limit(2 * max_rows)
-    sample = chosen.mapInPandas(hashed, "grade int, words array<long>").toPandas()
+    sample = chosen.mapInPandas(hashed, "grade int, words array<int>").toPandas()
     if sample.empty:
         return OrdinalModel(1)
     return OrdinalModel(int(sample["grade"].max()) + 1).fit(sample["words"].tolist(), sample["grade"].to_numpy())

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
 _WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _SPACE_IN_SPACE = re.compile(r"\s (?!\S)")
 _BREAK_IN_SPACE = re.compile(r"\s\n|\n\s")
