@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction,
 # optional exponent. NaN, Infinity and Java-only suffixes such as "1.5d" fail.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 # ASCII white space: space, tab, line feed, carriage return, form feed and
@@ -26,8 +26,10 @@ def blank_to_null(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Finite decimal text to double; anything else to null."""
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    """Finite decimal text to double; anything else to null, also numbers
+    beyond the range of a double."""
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def parse_truncated_int(c: Column) -> Column:

@@ -12,7 +12,7 @@ def parse_utc_datetime(c: Column, fraction: bool = False) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (plus ``.f`` to ``.ffffff`` when ``fraction``)
     as a timestamp; text of any other shape, or an impossible date, is null.
     The text is read in the session zone, which the jobs set to UTC."""
-    pattern = _DATETIME + (r"([.][0-9]{1,6})?$" if fraction else "$")
+    pattern = _DATETIME + (r"([.][0-9]{1,6})?\z" if fraction else r"\z")
     return F.when(c.rlike(pattern), c.try_cast("timestamp"))
 
 
@@ -22,7 +22,7 @@ def hhmm_hour(c: Column) -> Column:
     padded = F.lpad(c, 4, "0")
     hh = F.substring(padded, 1, 2).cast("int")
     mm = F.substring(padded, 3, 2).cast("int")
-    valid = c.rlike(r"^[0-9]{1,4}$")
+    valid = c.rlike(r"^[0-9]{1,4}\z")
     return (F.when(valid & (padded == "2400"), F.lit(0))
             .when(valid & (hh <= 23) & (mm <= 59), hh))
 

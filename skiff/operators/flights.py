@@ -22,8 +22,9 @@ def filter_origins(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def with_total_delay(flights: DataFrame) -> DataFrame:
-    """Departure plus arrival delay; null if either is null."""
-    return flights.withColumn("total_delay", F.col("depart_delay") + F.col("arrival_delay"))
+    """Departure plus arrival delay; null if either is null, or if the sum is
+    no integer of 32 bits."""
+    return flights.withColumn("total_delay", F.try_add("depart_delay", "arrival_delay"))
 
 
 def decode_codes(df: DataFrame, columns, dim: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 WATCHED_SYMBOLS = ("QRTZ", "MELD")
 WINDOW = "10 minutes"
 INDICATOR_SCALE = 1000.0
+PRICE_LIMIT = 1e12
 
 
 def cents(c: Column) -> Column:
-    """A price with at most two decimals as exact integer cents."""
-    return F.round(c * 100).cast("long")
+    """A price with at most two decimals as exact integer cents. Numbers of
+    ``PRICE_LIMIT`` and more are no prices and give null."""
+    return F.when(F.abs(c) < PRICE_LIMIT, F.round(c * 100).cast("long"))
 
 
 def valid_ticks(ticks: DataFrame, need_close: bool = False) -> DataFrame:

@@ -336,8 +336,9 @@ def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse the raw lines once into a typed flights table, then build every
     flight report from that table. The table is written (partitioned by file)
     under ``out_dir``, by default a fresh folder under the shared checkpoint
-    root, which also cuts the lineage back to the raw text. Returns report
-    name -> DataFrame over the typed table."""
+    root, which also cuts the lineage back to the raw text. Each report is
+    written as a table of its name under ``reports``. Returns report name ->
+    DataFrame over the typed table."""
     from skiff.session import run_folder
 
     ensure_utc(spark)
@@ -348,7 +349,10 @@ def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     typed = spark.read.parquet(f"{root}/flights")
     airports = read_table(spark, data_dir, "airports")
     carriers = read_table(spark, data_dir, "carriers")
-    return {name: build(typed, airports, carriers) for name, build in REPORTS.items()}
+    reports = {name: build(typed, airports, carriers) for name, build in REPORTS.items()}
+    for name, report in reports.items():
+        report.write.parquet(f"{root}/reports/{name}")
+    return reports
 
 
 def route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,17 +32,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """A table read as a file stream: new files in its folder are new input.
 
     A table stored as a folder of part files is streamed as that folder; a
     table stored as one file is streamed from its parent folder, filtered to
-    that file name.
+    that file name. Without ``max_files_per_trigger`` a micro-batch takes all
+    new files.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         df = reader.parquet(path)
     else:

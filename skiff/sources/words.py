@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def read_corpus_files(spark, folder: str) -> DataFrame:
     driver) is joined back to give empty files an empty text."""
     files = spark.read.format("binaryFile").load(folder)
     base = folder.rstrip("/")
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string")
 
     def direct(df: DataFrame) -> DataFrame:
         return df.where(F.regexp_replace(F.col("path"), "/[^/]*$", "").endswith(base))

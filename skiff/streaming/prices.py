@@ -1,7 +1,9 @@
 """Streaming price jobs over the replayed price-bar feed (``tick_lines``).
 
-``files_per_trigger`` sets how many new files each micro-batch takes; the
-results do not depend on it, so large backfills can use big batches.
+Rows count in the order of ``received_at``. By default a micro-batch takes all
+files that are there, in whatever order they were written. With
+``files_per_trigger`` it takes so many; the result is the same if files arrive in
+order, and rows that come after later ones are set aside in ``out_of_order``.
 
 All use the exact per-row lateness rule of ``event_windows`` with a
 10-minute delay: 10-minute tumbling close sums, the reciprocal indicator and
@@ -35,7 +37,7 @@ def _rows(ticks: DataFrame, symbols=None, need_close: bool = False) -> DataFrame
 
 
 def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False,
-            files_per_trigger: int = 1):
+            files_per_trigger: int | None = None):
     ensure_utc(spark)
     feed = stream_table(spark, data_dir, "tick_lines", files_per_trigger)
     stream = _rows(parse_tick_lines(feed), symbols, need_close)
@@ -43,14 +45,13 @@ def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool =
     return stream, static
 
 
-def _close_cents(rows: DataFrame):
-    return F.sum(px.cents(F.col("close")))
+CLOSE_SUMS = {"cents": lambda: F.sum(px.cents(F.col("close"))), "n": lambda: F.count("close")}
 
 
 def close_sum_windows(finish) -> WindowedStream:
     """10-minute tumbling windows summing close in cents per symbol."""
     return WindowedStream(keys=["symbol"], size_us=TUMBLE_US, slide_us=TUMBLE_US,
-                          delay_us=DELAY_US, measures={"close_cents": _close_cents}, finish=finish)
+                          delay_us=DELAY_US, sums=CLOSE_SUMS, measures={"close_cents": lambda: F.sum("cents")}, finish=finish)
 
 
 def _close_sums(closed: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _reciprocal_lines(closed: DataFrame) -> DataFrame:
 
 
 def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Closed 10-minute close sums per symbol, each window emitted once."""
     stream, static = _inputs(spark, data_dir, files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_window_close_sum", run_dir)
@@ -83,7 +84,7 @@ def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | N
 
 
 def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Fast and slow reciprocal indicators of QRTZ and MELD per closed window."""
     stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
                              files_per_trigger=files_per_trigger)
@@ -92,7 +93,7 @@ def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 
 def price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """One ``(window start, signal, symbol)`` line per closed 10-minute
     window of QRTZ and MELD, from the reciprocal indicator."""
     stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
@@ -101,21 +102,23 @@ def price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     return close_sum_windows(_reciprocal_lines).run(spark, stream, static, dirs)
 
 
-def _in_fast_part(rows: DataFrame):
-    return F.col("_t") >= F.col("window_end_us") - F.lit(FAST_US)
+def _fast_part(name: str):
+    """A column's value on the last days of a window, else null (windows begin and
+    end with a day, and so does each sum)."""
+    return F.when(F.col("last_start_us") >= F.col("window_end_us") - F.lit(FAST_US), F.col(name))
 
 
 def moving_average_windows(finish) -> WindowedStream:
     """40-day windows sliding daily: sums and counts of close for the whole
     window (slow) and for its last 10 days (fast)."""
     measures = {
-        "slow_cents": lambda r: F.sum(px.cents(F.col("close"))),
-        "slow_n": lambda r: F.count(F.col("close")),
-        "fast_cents": lambda r: F.sum(F.when(_in_fast_part(r), px.cents(F.col("close")))),
-        "fast_n": lambda r: F.count(F.when(_in_fast_part(r), F.col("close"))),
+        "slow_cents": lambda: F.sum("cents"),
+        "slow_n": lambda: F.sum("n"),
+        "fast_cents": lambda: F.sum(_fast_part("cents")),
+        "fast_n": lambda: F.coalesce(F.sum(_fast_part("n")), F.lit(0)),
     }
     return WindowedStream(keys=["symbol"], size_us=SLOW_US, slide_us=MICROS_PER_DAY,
-                          delay_us=DELAY_US, measures=measures, finish=finish)
+                          delay_us=DELAY_US, sums=CLOSE_SUMS, measures=measures, finish=finish)
 
 
 def _means(closed: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def _average_lines(closed: DataFrame) -> DataFrame:
 
 
 def stream_moving_averages(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Closed 40-day windows per symbol with their mean close and the mean
     close of their last 10 days."""
     stream, static = _inputs(spark, data_dir, need_close=True, files_per_trigger=files_per_trigger)
@@ -142,7 +145,7 @@ def stream_moving_averages(spark: SparkSession, data_dir: str, run_dir: str | No
 
 
 def moving_average_signal_stream(spark: SparkSession, data_dir: str,
-                                 run_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                                 run_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """One signal line per closed 40-day window of QRTZ and MELD, labelled
     with the window's last day."""
     stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True,

@@ -80,3 +80,13 @@ def committed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
             b = int(batch)
             out[b] = min(out.get(b, attempt), attempt)
     return out
+
+
+def last_commit(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """The newest batch with a fully written marker and its attempt, found by
+    one listing and, as a rule, one look at a marker."""
+    names = [n[2:].split("-", 1) for n in list_names(spark, folder) if n.startswith("v=") and "-" in n]
+    for batch, attempt in sorted(((int(b), a) for b, a in names if b.isdigit()), key=lambda c: (-c[0], c[1])):
+        if path_exists(spark, f"{folder}/v={batch}-{attempt}/_SUCCESS"):
+            return batch, attempt
+    return None

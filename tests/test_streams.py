@@ -228,3 +228,16 @@ def test_files_per_trigger_does_not_change_results(spark, sf001, scratch_dir):
     one = streams.stream_moving_averages(spark, data, files_per_trigger=1).collect()
     many = streams.stream_moving_averages(spark, data, files_per_trigger=3).collect()
     assert_same_rows(one, many)
+
+
+def test_close_sums_follow_arrival_order_not_file_order(spark, sf001, scratch_dir):
+    """Files written in reverse arrival order, and a tie in two files, change nothing."""
+    ticks = spark.read.parquet(f"{sf001}/tick_lines.parquet").orderBy("received_at").limit(4000).toPandas()
+    spark.createDataFrame(ticks).coalesce(1).write.parquet(f"{scratch_dir}/one/tick_lines.parquet")
+    size = len(ticks) // 4
+    for i in reversed(range(4)):
+        part = ticks.iloc[i * size:(i + 1) * size if i < 3 else None]
+        spark.createDataFrame(part).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/four/tick_lines.parquet")
+    for job in (streams.stream_window_close_sum, streams.stream_moving_averages):
+        one, four = (sorted(map(str, job(spark, f"{scratch_dir}/{name}").collect())) for name in ("one", "four"))
+        assert one == four and (one or job is streams.stream_moving_averages)
