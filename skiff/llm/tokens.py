@@ -161,20 +161,14 @@ def per_worker(kind, *args):
     return _per_worker[key]
 
 
-def frequent_pieces(docs: DataFrame, tokenizer_path: str, max_docs: int = 2000, size: int = 50_000) -> dict[str, int]:
+def frequent_pieces(docs: DataFrame, tokenizer_path: str, max_docs: int = 1000, size: int = 50_000) -> dict[str, int]:
     """Lengths of the ``size`` most frequent pieces of ``max_docs`` texts at most.
 
     Only speeds counting up; what is not in the table is encoded when met."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, seen = per_worker(TokenCounter, tokenizer_path), Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update((counter.tokenizer.pieces(text) or ("", []))[1])
-        top = [piece for piece, _ in seen.most_common(size)]
-        yield pd.DataFrame({"piece": top, "length": [counter.lengths[piece] for piece in top]})
-
-    sample = docs.select("text").where("text is not null").limit(max_docs).coalesce(1)
-    return {r["piece"]: r["length"] for r in sample.mapInPandas(count, "piece string, length int").collect()}
+    counter, seen = TokenCounter(tokenizer_path), Counter()
+    for row in docs.select("text").where("text is not null").take(max_docs):
+        seen.update((counter.tokenizer.pieces(row["text"]) or ("", []))[1])
+    return {piece: counter.lengths[piece] for piece, _ in seen.most_common(size)}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
