@@ -44,6 +44,12 @@ def space_pieces(value: Column) -> Column:
     return F.when(value == "", F.array(F.lit(""))).otherwise(F.split(value, " ", -1))
 
 
+def split_once(parts: Column) -> Column:
+    """An array as a generated column, so that filters on what is parsed from it
+    aren't pushed below the split and never repeat it. Rows stay as they are."""
+    return F.explode(F.array(parts))
+
+
 def normalize_token(t: Column) -> Column:
     """Lower-case, then strip leading and trailing characters that are not
     Unicode letters or digits."""

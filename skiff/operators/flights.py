@@ -138,19 +138,20 @@ def file_validation(split_lines: DataFrame, airports: DataFrame, carriers: DataF
     """Per file: lines, headers, accepted, rejected, repeated accepted lines,
     unknown carrier and departure codes, and missing departure delays.
 
-    ``split_lines`` is the output of ``split_fields``. One scan: lines are
-    grouped by (file, text, status) with their copy count, and since codes
-    and delays are functions of the text, every count (repeats are copies
-    beyond the first) comes from those groups.
+    ``split_lines`` is the output of ``split_fields``. One scan: what the
+    counts need is taken from each line first, then equal lines are grouped by
+    a 256-bit hash, so their text is never shuffled. Repeats are copies beyond
+    the first.
     """
     from skiff.sources.flights import typed_columns
 
-    groups = (split_lines.groupBy("file_name", "line", "status").agg(F.count(F.lit(1)).alias("c"))
-              .withColumn("fields", F.split(F.col("line"), r"\|", -1)))
-    typed = groups.select("file_name", "status", "c", *typed_columns())
+    typed = split_lines.select("file_name", "status", F.unhex(F.sha2("line", 256)).alias("line_hash"), *typed_columns())
+    groups = (typed.withColumn("no_delay", F.col("depart_delay").isNull())
+              .groupBy("file_name", "line_hash", "status", "carrier", "depart_airport", "no_delay")
+              .agg(F.count(F.lit(1)).alias("c")))
     car = lookup_side(carriers.select(F.col("code").alias("carrier"), F.lit(True).alias("known_carrier")))
     air = lookup_side(airports.select(F.col("code").alias("depart_airport"), F.lit(True).alias("known_airport")))
-    flagged = typed.join(car, "carrier", "left").join(air, "depart_airport", "left")
+    flagged = groups.join(car, "carrier", "left").join(air, "depart_airport", "left")
     ok = F.col("status") == "accepted"
 
     def copies(cond):
@@ -165,7 +166,7 @@ def file_validation(split_lines: DataFrame, airports: DataFrame, carriers: DataF
         copies(ok & F.col("carrier").isNotNull() & F.col("known_carrier").isNull()).alias("unknown_carrier"),
         copies(ok & F.col("depart_airport").isNotNull() & F.col("known_airport").isNull())
         .alias("unknown_depart_airport"),
-        copies(ok & F.col("depart_delay").isNull()).alias("null_depart_delay"))
+        copies(ok & F.col("no_delay")).alias("null_depart_delay"))
 
 
 def airport_delay_percentiles(flights: DataFrame, airports: DataFrame,

@@ -332,18 +332,20 @@ REPORTS = {
 }
 
 
-def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
+def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         lines: DataFrame | None = None) -> dict:
     """Parse the raw lines once into a typed flights table, then build every
     flight report from that table. The table is written (partitioned by file)
     under ``out_dir``, by default a fresh folder under the shared checkpoint
     root, which also cuts the lineage back to the raw text. Each report is
     written as a table of its name under ``reports``. Returns report name ->
-    DataFrame over the typed table."""
+    DataFrame over the typed table. ``lines``, as ``read_flight_files`` returns
+    them, take the place of the folder's stored ones."""
     from skiff.session import run_folder
 
     ensure_utc(spark)
     root = out_dir.rstrip("/") if out_dir else run_folder(spark, "flight_reports")
-    lines = read_table(spark, data_dir, "ontime_lines")
+    lines = read_table(spark, data_dir, "ontime_lines") if lines is None else lines
     parse_lines(lines).write.partitionBy("file_name").parquet(f"{root}/flights")
     rejected_flight_lines_of(lines).write.parquet(f"{root}/rejected_lines")
     typed = spark.read.parquet(f"{root}/flights")

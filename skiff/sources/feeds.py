@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiff.functions.numbers import blank_to_null, parse_double
+from skiff.functions.text import split_once
 from skiff.functions.times import parse_utc_datetime
 
 TICK_PRICE_FIELDS = ("open", "high", "low", "close", "volume")
@@ -20,10 +21,9 @@ def parse_click_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """``At <time>, sender <sender>  said: <query>`` lines as
     (received_at, ts, sender, query). Trailing white space is dropped, then
     the line is split at single spaces: the time is fields 1-2 (one trailing
-    comma removed), the sender field 4, the query field 7. The split is its
-    own projection, so filters on the outputs never repeat it."""
+    comma removed), the sender field 4, the query field 7."""
     split = lines.select(
-        "received_at", F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1).alias("_f"))
+        "received_at", split_once(F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1)).alias("_f"))
     f = F.col("_f")
     stamp = F.concat(F.get(f, 1), F.lit(" "), F.regexp_replace(F.get(f, 2), ",$", ""))
     return split.select(
@@ -36,7 +36,7 @@ def parse_click_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 def parse_tick_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """``symbol<TAB>time<TAB>open<TAB>high<TAB>low<TAB>close<TAB>volume`` lines
     as typed ticks; missing, non-finite or malformed fields are null."""
-    split = lines.select("received_at", F.split(F.col(col), "\t", -1).alias("_f"))
+    split = lines.select("received_at", split_once(F.split(F.col(col), "\t", -1)).alias("_f"))
     f = F.col("_f")
     prices = [parse_double(F.get(f, i + 2)).alias(name)
               for i, name in enumerate(TICK_PRICE_FIELDS)]

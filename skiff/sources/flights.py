@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skiff.functions.numbers import blank_to_null, parse_truncated_int, strip_ws
+from skiff.functions.text import split_once
 
 RAW_FIELDS = 32
 DROPPED_POSITIONS = (2, 3, 4, 5)
@@ -34,7 +35,7 @@ KEPT_POSITIONS = [i for i in range(RAW_FIELDS) if i not in DROPPED_POSITIONS]
 def split_fields(lines: DataFrame, header: bool = True) -> DataFrame:
     """Add ``fields`` (every ``|``-separated field) and ``status``: ``header``,
     ``accepted`` or ``rejected`` (other than 32 fields)."""
-    with_fields = lines.withColumn("fields", F.split(F.col("line"), r"\|", -1))
+    with_fields = lines.select("*", split_once(F.split(F.col("line"), r"\|", -1)).alias("fields"))
     is_header = (F.col("line_no") == 1) if header else F.lit(False)
     status = (F.when(is_header, "header")
               .when(F.size(F.col("fields")) == RAW_FIELDS, "accepted")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -59,3 +59,14 @@ def read_line_stream(spark: SparkSession, fmt: str = "socket", **options) -> Dat
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def read_live_lines(spark: SparkSession, fmt: str = "socket", arrival: Column | None = None, **options) -> DataFrame:
+    """Live text lines with the arrival time that the stream jobs need, as
+    ``(received_at, value)``: by default the time of the micro-batch that takes a
+    line in. ``arrival`` can take it from elsewhere, such as a file's name in
+    ``_metadata.file_path``. Only line feeds end the lines of files."""
+    if fmt == "text":
+        options = {"lineSep": "\n", **options}
+    received_at = F.current_timestamp() if arrival is None else arrival
+    return read_line_stream(spark, fmt, **options).select(received_at.alias("received_at"), "value")

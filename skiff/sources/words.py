@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,11 @@ def rejected_lexicon_lines(lines: DataFrame) -> DataFrame:
 
 def read_corpus_files(spark, folder: str) -> DataFrame:
     """One row per regular file directly in ``folder``: doc_id is the file
-    name, text the whole file decoded as UTF-8. Spark's file scan skips
+    name, text the whole file decoded as UTF-8 (malformed bytes become U+FFFD). Spark's file scan skips
     zero-length files, so the file listing (which Spark already holds on the
     driver) is joined back to give empty files an empty text."""
     files = spark.read.format("binaryFile").load(folder)
-    base = folder.rstrip("/")
+    base = re.sub("^[a-z0-9]+:/+", "/", folder.rstrip("/"))
     listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string")
 
     def direct(df: DataFrame) -> DataFrame:
@@ -52,6 +53,6 @@ def read_corpus_files(spark, folder: str) -> DataFrame:
     def name(df: DataFrame) -> DataFrame:
         return direct(df).withColumn("doc_id", F.element_at(F.split("path", "/"), -1))
 
-    contents = name(files).select("doc_id", F.decode("content", "UTF-8").alias("text"))
+    contents = name(files).select("doc_id", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
     return (name(listed).select("doc_id").join(contents, "doc_id", "left")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))

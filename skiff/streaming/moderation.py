@@ -13,34 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from skiff.operators.moderation import clean_lines
 from skiff.plans.moderation import blocked_filter
 from skiff.session import ensure_utc
-from skiff.sources.tables import read_table, stream_table
+from skiff.sources.tables import stream_table
 from skiff.streaming.runner import run_available_now, run_dirs, start_stream
 
 
 def _moderation_writer(spark: SparkSession, data_dir: str, run_dir: str | None,
-                       files_per_trigger: int = 1):
+                       files_per_trigger: int = 1, lines: DataFrame | None = None):
     ensure_utc(spark)
     bloom = blocked_filter(spark, data_dir)
-    lines = stream_table(spark, data_dir, "message_lines", files_per_trigger).select("received_at", "value")
+    if lines is None:
+        lines = stream_table(spark, data_dir, "message_lines", files_per_trigger)
+    lines = lines.select("received_at", "value")
     dirs = run_dirs(spark, "message_moderation_stream", run_dir)
     writer = (clean_lines(lines, bloom).writeStream.format("parquet").outputMode("append")
               .option("path", dirs.output).option("checkpointLocation", dirs.checkpoint))
-    return writer, dirs
+    return writer, dirs, lines.schema
 
 
 def start_message_moderation(spark: SparkSession, data_dir: str, run_dir: str,
-                             processing_time: str = "1 second"):
+                             processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the moderation stream until stopped; passing lines are appended to
-    ``run_dir/output``."""
-    writer, _ = _moderation_writer(spark, data_dir, run_dir)
+    ``run_dir/output``. ``lines`` as in ``message_moderation_stream``."""
+    writer, *_ = _moderation_writer(spark, data_dir, run_dir, lines=lines)
     return start_stream(writer, processing_time)
 
 
 def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                              files_per_trigger: int = 1) -> DataFrame:
+                              files_per_trigger: int = 1, lines: DataFrame | None = None) -> DataFrame:
     """Pass on, unchanged, incoming chat lines with no token hitting the
-    filter; returns every line passed so far."""
-    writer, dirs = _moderation_writer(spark, data_dir, run_dir, files_per_trigger)
+    filter; returns every line passed so far. A stream of ``lines``
+    (received_at, value) takes the place of the folder's stored ones."""
+    writer, dirs, schema = _moderation_writer(spark, data_dir, run_dir, files_per_trigger, lines)
     run_available_now(writer)
-    schema = read_table(spark, data_dir, "message_lines").select("received_at", "value").schema
     return spark.read.schema(schema).parquet(dirs.output)

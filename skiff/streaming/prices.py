@@ -37,11 +37,14 @@ def _rows(ticks: DataFrame, symbols=None, need_close: bool = False) -> DataFrame
 
 
 def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False,
-            files_per_trigger: int | None = None):
+            files_per_trigger: int | None = None, lines: DataFrame | None = None):
     ensure_utc(spark)
-    feed = stream_table(spark, data_dir, "tick_lines", files_per_trigger)
+    if lines is None:
+        feed, stored = stream_table(spark, data_dir, "tick_lines", files_per_trigger), read_table(spark, data_dir, "tick_lines")
+    else:
+        feed, stored = lines, spark.createDataFrame([], lines.schema)
     stream = _rows(parse_tick_lines(feed), symbols, need_close)
-    static = _rows(parse_tick_lines(read_table(spark, data_dir, "tick_lines")), symbols, need_close)
+    static = _rows(parse_tick_lines(stored), symbols, need_close)
     return stream, static
 
 
@@ -92,12 +95,13 @@ def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | Non
     return close_sum_windows(_joined_indicators).run(spark, stream, static, dirs)
 
 
-def price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            files_per_trigger: int | None = None) -> DataFrame:
+def price_signal_stream(spark: SparkSession, data_dir: str | None, run_dir: str | None = None,
+                        files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
     """One ``(window start, signal, symbol)`` line per closed 10-minute
-    window of QRTZ and MELD, from the reciprocal indicator."""
+    window of QRTZ and MELD, from the reciprocal indicator. A stream of
+    ``lines`` (received_at, value) takes the place of the folder's stored ones."""
     stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
-                             files_per_trigger=files_per_trigger)
+                             files_per_trigger=files_per_trigger, lines=lines)
     dirs = run_dirs(spark, "price_signal_stream", run_dir)
     return close_sum_windows(_reciprocal_lines).run(spark, stream, static, dirs)
 
@@ -154,18 +158,18 @@ def moving_average_signal_stream(spark: SparkSession, data_dir: str,
     return moving_average_windows(_average_lines).run(spark, stream, static, dirs)
 
 
-def start_price_signal_stream(spark: SparkSession, data_dir: str, run_dir: str,
-                              processing_time: str = "1 second"):
+def start_price_signal_stream(spark: SparkSession, data_dir: str | None, run_dir: str,
+                              processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the reciprocal-indicator signal stream until stopped; closed
     windows' lines land under ``run_dir/output``."""
-    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS)
+    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, lines=lines)
     return close_sum_windows(_reciprocal_lines).start(stream, run_dirs(spark, "price_signal_stream", run_dir),
                                                       processing_time)
 
 
-def start_moving_average_signal_stream(spark: SparkSession, data_dir: str, run_dir: str,
-                                       processing_time: str = "1 second"):
+def start_moving_average_signal_stream(spark: SparkSession, data_dir: str | None, run_dir: str,
+                                       processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the moving-average signal stream until stopped."""
-    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True)
+    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True, lines=lines)
     dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
     return moving_average_windows(_average_lines).start(stream, dirs, processing_time)

@@ -22,6 +22,12 @@ from skiff.sources.tables import stream_table
 from skiff.streaming.runner import list_names, run_available_now, run_dirs, start_stream
 
 
+def _clicks(spark: SparkSession, data_dir: str, files_per_trigger: int = 1, lines: DataFrame | None = None) -> DataFrame:
+    """Clicks of the folder's log, or of a stream of ``lines`` (received_at, value)."""
+    ensure_utc(spark)
+    return parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger) if lines is None else lines)
+
+
 def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Global running estimate of distinct non-null senders."""
     return (clicks.where(F.col("sender").isNotNull())
@@ -30,10 +36,10 @@ def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
 
 
 def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
-    """The latest running estimate of distinct senders (0 before any)."""
-    ensure_utc(spark)
-    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger))
+                         files_per_trigger: int = 1, lines: DataFrame | None = None) -> DataFrame:
+    """The latest running estimate of distinct senders (0 before any). A stream of
+    ``lines`` (received_at, value) takes the place of the folder's stored ones."""
+    clicks = _clicks(spark, data_dir, files_per_trigger, lines)
     dirs = run_dirs(spark, "unique_sender_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -67,8 +73,7 @@ def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
                                       run_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """The latest running estimate of distinct senders for each query, one
     fixed-size sketch per query in the state store."""
-    ensure_utc(spark)
-    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger))
+    clicks = _clicks(spark, data_dir, files_per_trigger)
     dirs = run_dirs(spark, "distinct_senders_per_query_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -84,11 +89,10 @@ def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
 
 
 def start_unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str,
-                               processing_time: str = "1 second"):
+                               processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the unique-sender count until stopped, writing the running
     estimate to ``run_dir/output/batch_id=N`` after each trigger."""
-    ensure_utc(spark)
-    clicks = parse_click_lines(stream_table(spark, data_dir, "click_lines"))
+    clicks = _clicks(spark, data_dir, lines=lines)
     dirs = run_dirs(spark, "unique_sender_stream", run_dir)
 
     def report(batch: DataFrame, batch_id: int) -> None:

@@ -59,3 +59,15 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job):
     for below in plan.split("Exchange hashpartitioning")[1:]:
         first_operator = below.split("+-", 1)[1].strip() if "+-" in below else ""
         assert first_operator.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), plan
+
+
+@pytest.mark.parametrize("job", [flights.flight_delay_report, clicks.distinct_senders_per_day, prices.window_close_sum],
+                         ids=lambda j: j.__name__)
+def test_lines_are_split_once(spark, sf0001, job):
+    assert job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_validation_shuffles_no_line_text(spark, sf0001):
+    plan = flights.flight_file_validation(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [row for row in plan.splitlines() if "Aggregate [" in row]
+    assert "line_hash" in grouped[-1] and " line#" not in grouped[-1]

@@ -1,14 +1,12 @@
 """Queries whose result SQL cannot state exactly: approximate counts against
-exact counts, the suffix tagger against a plain-Python version of itself,
-sentence splitting on hand-made text."""
+exact counts, the tagger on held-out texts, sentence splitting on hand-made
+text."""
 
 from __future__ import annotations
 
-import collections
-
 import pytest
 
-from skiff.operators import corpus
+from skiff.operators import corpus, tagger
 from skiff.plans import clicks, text
 from skiff.sources.tables import read_table
 from tests.compare import duck
@@ -43,30 +41,27 @@ def test_split_sentences_on_made_up_text(spark):
         ("D", 0, ["Hello", "there"]), ("D", 1, ["How", "are", "you"]), ("D", 2, ["Fine"])]
 
 
-def _suffix_model(lexicon, max_suffix=3):
-    counts = collections.Counter()
-    for word, tag in lexicon.items():
-        for n in range(1, min(max_suffix, len(word)) + 1):
-            counts[(word[-n:], tag)] += 1
-    best = {}
-    for (suffix, tag), c in counts.items():
-        cur = best.get(suffix)
-        if cur is None or c > cur[1] or (c == cur[1] and tag < cur[0]):
-            best[suffix] = (tag, c)
-    return {s: t for s, (t, _) in best.items()}
-
-
-def test_suffix_tagger_matches_plain_python(spark, sf001):
-    lexicon = {r.word: r.tag for r in read_table(spark, sf001, "word_tags").collect()}
-    model = _suffix_model(lexicon)
-
-    def tag(word):
-        if word in lexicon:
-            return lexicon[word]
-        for n in range(3, 0, -1):
-            if len(word) >= n and word[-n:] in model:
-                return model[word[-n:]]
-        return "NN"
-
-    rows = text.pos_tag_with_model(spark, sf001).collect()
-    assert rows and all(r.tag == tag(r.word) for r in rows)
+def test_tagger_uses_the_words_around(spark):
+    # Made-up texts: "run" is a noun after "a" and a verb after "we"; "zzz" is in none of them.
+    texts = ["a/DT run/NN", "we/PRP run/VB", "a/DT walk/NN", "we/PRP see/VB", "a/DT run/NN"]
+    rows = [(str(i), j, *pair.split("/")) for i, text in enumerate(texts) for j, pair in enumerate(text.split())]
+    columns = "doc_id string, position int, word string"
+    model = tagger.train(spark.createDataFrame([*rows, rows[0], ("9", 0, None, "NN")], columns + ", tag string"))
+    words = spark.createDataFrame([(doc, i, word) for doc in ("we run", "a run", "a zzz", "we zzz")
+                                   for i, word in enumerate(doc.split())], columns)
+    found = {(r.doc_id, r.position): r.tag for r in tagger.tag_in_context(words, model).collect()}
+    assert [found[doc, 1] for doc in ("we run", "a run", "a zzz", "we zzz")] == ["VB", "NN", "NN", "VB"]
+    untrained = tagger.train(spark.createDataFrame([], columns + ", tag string"))
+    assert {r.tag for r in tagger.tag_in_context(words, untrained).collect()} == {"NN"}
+
+
+def test_tagger_beats_each_word_alone_on_held_out_texts(spark, sf001):
+    tagged = read_table(spark, sf001, "tagged_words").toPandas()
+    alone = tagged.groupby(["word", "tag"]).size().groupby("word").max().sum() / len(tagged)
+    assert text.pos_tagger_holdout_accuracy(spark, sf001).first().accuracy > alone
+
+
+def test_every_word_gets_a_tag_of_the_tag_set(spark, sf0001):
+    known = {r.tag for r in read_table(spark, sf0001, "tagset").collect()}
+    rows = text.pos_tag_with_model(spark, sf0001).collect()
+    assert {r.tag for r in rows} <= known and len(rows) == text.tag_stories(spark, sf0001).count()
