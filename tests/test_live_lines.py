@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from skiff.operators.moderation import clean_lines
 from skiff.plans import flights
+from skiff.plans.moderation import blocked_filter, blocked_terms
 from skiff.plans.text import write_text_profile
 from skiff.sources.flights import read_flight_files
 from skiff.sources.tables import read_live_lines, read_table
@@ -15,23 +17,26 @@ from skiff.streaming.unique_senders import unique_sender_stream
 
 
 def test_moderation_passes_live_lines_unchanged_and_resumes(spark, sf0001, tmp_path):
-    term = read_table(spark, sf0001, "lexicon_lines").where("line rlike '^[a-z]+\\t-[1-5]$'").first().line.split("\t")[0]
+    term = blocked_terms(spark, sf0001).where("term rlike '^[a-z]+$'").first().term
+    # The filter flags some other words as well, so the test takes two that it doesn't.
+    words = spark.createDataFrame([(f"qq{i}",) for i in range(50)], "value string")
+    one, two = sorted(r.value for r in clean_lines(words, blocked_filter(spark, sf0001)).collect())[:2]
     folder = tmp_path / "lines"
     folder.mkdir()
     # Made-up chat lines.
-    (folder / "a.txt").write_bytes(f" qqxx zzyy \r\n\nqqxx {term}\n".encode())
-    for expected in (["", " qqxx zzyy \r"], ["", " qqxx zzyy \r", "qqxx"]):
+    (folder / "a.txt").write_bytes(f" {one} {two} \r\n\n{one} {term}\n".encode())
+    for expected in (["", f" {one} {two} \r"], ["", f" {one} {two} \r", one]):
         rows = message_moderation_stream(spark, sf0001, str(tmp_path / "run"),
                                          lines=read_live_lines(spark, "text", path=str(folder))).collect()
         assert sorted(r.value for r in rows) == expected and all(r.received_at for r in rows)
-        (folder / "b.txt").write_text("qqxx\n")
+        (folder / "b.txt").write_text(f"{one}\n")
 
 
 def test_live_senders_are_counted(spark, sf0001, tmp_path):
     # Made-up click lines.
     line = "At 2024-01-02 03:04:05.000000, sender {}  said: shoes\n"
     (tmp_path / "clicks.txt").write_text("".join(line.format(s) for s in ("s1", "s2", "s1")))
-    lines = read_live_lines(spark, "text", path=str(tmp_path / "clicks.txt"))
+    lines = read_live_lines(spark, "text", path=str(tmp_path))
     assert unique_sender_stream(spark, sf0001, lines=lines).first().estimate == 2
 
 
