@@ -84,15 +84,16 @@ def endpoint_counts(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.count("arrival_airport").alias("arrival_count"))
 
 
-def route_counts(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per decoded directed route out of listed airports: non-null departure
-    and arrival counts and their sum (twice the flights when both are set).
-    Counted per code pair first, then decoded and merged per name pair."""
+def route_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) -> DataFrame:
+    """Per decoded directed route out of listed airports (and ``extra_keys``,
+    e.g. the file): non-null departure and arrival counts and their sum (twice
+    the flights when both are set). Counted per code pair first, then decoded
+    and merged per name pair."""
     per_codes = (filter_origins(flights, airports)
-                 .groupBy("depart_airport", "arrival_airport")
+                 .groupBy(*extra_keys, "depart_airport", "arrival_airport")
                  .agg(F.count("depart_airport").alias("d"), F.count("arrival_airport").alias("a")))
     decoded = decode_codes(per_codes, ["depart_airport", "arrival_airport"], airports)
-    return (decoded.groupBy("depart_airport", "arrival_airport")
+    return (decoded.groupBy(*extra_keys, "depart_airport", "arrival_airport")
             .agg(F.sum("d").cast("long").alias("depart_count"),
                  F.sum("a").cast("long").alias("arrival_count"))
             .withColumn("total", F.col("depart_count") + F.col("arrival_count")))
@@ -187,3 +188,14 @@ def route_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return (with_total_delay(filter_origins(flights, airports))
             .groupBy("depart_airport", "arrival_airport")
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("total_delay").alias("mean_delay")))
+
+
+FLIGHT_KEY = ("carrier", "flightnum", "depart_airport", "date_flight")
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """One row per flight (``FLIGHT_KEY``): its report from the largest
+    file_name, then the largest line_no, taken as a whole."""
+    rest = [c for c in reports.columns if c not in FLIGHT_KEY]
+    latest = F.max_by(F.struct(*rest), F.struct("file_name", "line_no")).alias("r")
+    return reports.groupBy(*FLIGHT_KEY).agg(latest).select(*FLIGHT_KEY, "r.*").select(reports.columns)

@@ -179,3 +179,22 @@ def term_hits(lines: DataFrame, terms: DataFrame, col: str = "value") -> DataFra
     else:
         hits = tokens.join(lookup_side(terms.select("term").distinct()), "term", "left_semi")
     return hits.groupBy("term").agg(F.sum("copies").cast("long").alias("lines"))
+
+
+def daily_filter_quality(lines: DataFrame, terms: DataFrame, bloom: BloomFilter,
+                         col: str = "value") -> DataFrame:
+    """Per UTC date of arrival: lines, those that pass the filter, those it drops,
+    and how many drops an exact term confirms."""
+    inline = _inline_terms(terms)
+    flagged = lines.select(F.to_date("received_at").alias("day"), col, bloom.any_hit(line_tokens(F.col(col))).alias("_hit"))
+    if inline is not None:
+        exact = F.exists(line_tokens(F.col(col)), lambda t: t.isin(inline)) if inline else F.lit(False)
+        counted = flagged.select("day", "_hit", (F.col("_hit") & exact).alias("_exact"), F.lit(1).alias("_n"))
+    else:
+        dirty = _exact_dirty_values(flagged.where("_hit"), terms, normalize=False, col=col)
+        copies = flagged.groupBy("day", col, "_hit").agg(F.count(F.lit(1)).alias("_n"))
+        counted = copies.join(dirty.withColumn("_exact", F.lit(True)), col, "left")
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+    sums = counted.groupBy("day").agg(total(F.lit(True)).alias("lines"), total(~F.col("_hit")).alias("passed"),
+                                      total(F.col("_exact")).alias("confirmed"))
+    return sums.select("day", "lines", "passed", (F.col("lines") - F.col("passed")).alias("dropped"), "confirmed")

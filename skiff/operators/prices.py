@@ -159,3 +159,31 @@ def late_bar_counts(ticks: DataFrame, size_us: int, delay_us: int) -> DataFrame:
     return (rows.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("bars"), F.count(F.when(late, 1)).alias("late_bars"))
             .withColumn("late_share", F.try_divide(F.col("late_bars"), F.col("bars"))))
+
+
+def closing_prices(ticks: DataFrame) -> DataFrame:
+    """Close of the last bar of each symbol and day: the largest datetime, then
+    the latest to arrive, then the largest close."""
+    last = F.max(F.struct("datetime", "received_at", "close"))
+    return (valid_ticks(ticks, need_close=True).groupBy("symbol", F.to_date("datetime").alias("day"))
+            .agg(last.alias("last")).select("symbol", "day", F.col("last.close").alias("price")))
+
+
+def backtest(signals: DataFrame, prices: DataFrame) -> DataFrame:
+    """Return of following each symbol's daily signals, and of holding it.
+
+    After a day's signal the symbol is held (buy), not held (sell) or as before
+    (hold; at first not held). trades counts the changes. A held day's factor is
+    the next day's price over its own. Divisions by 0 give null."""
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    told = F.when(F.col("signal") != "hold", F.col("signal") == "buy")
+    days = signals.join(prices, ["symbol", "day"]).select(
+        "symbol", "day", "price", F.coalesce(F.last(told, ignorenulls=True).over(by_day), F.lit(False)).alias("held"),
+        F.lead("price").over(by_day).alias("next"))
+    days = days.withColumn("trade", F.col("held") != F.lag("held", 1, False).over(by_day))
+    earning = F.col("held") & F.col("next").isNotNull()
+    growth = F.coalesce(F.product(F.when(earning, F.try_divide("next", "price"))), F.lit(1.0))
+    return days.groupBy("symbol").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_if("trade").alias("trades"),
+        F.when(F.count_if(earning & (F.col("price") == 0)) == 0, growth - 1).alias("strategy_return"),
+        (F.try_divide(F.max_by("price", "day"), F.min_by("price", "day")) - 1).alias("holding_return"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.operators import flights as ops
-from skiff.session import ensure_utc
+from skiff.session import ensure_utc, run_folder
 from skiff.sources.flights import parse_flight_lines as parse_lines
 from skiff.sources.flights import rejected_flight_lines as rejected_flight_lines_of
-from skiff.sources.flights import split_fields
+from skiff.sources.flights import read_flight_files, split_fields
 from skiff.sources.tables import read_table
 
 
@@ -341,8 +341,6 @@ def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     written as a table of its name under ``reports``. Returns report name ->
     DataFrame over the typed table. ``lines``, as ``read_flight_files`` returns
     them, take the place of the folder's stored ones."""
-    from skiff.session import run_folder
-
     ensure_utc(spark)
     root = out_dir.rstrip("/") if out_dir else run_folder(spark, "flight_reports")
     lines = read_table(spark, data_dir, "ontime_lines") if lines is None else lines
@@ -368,3 +366,80 @@ SELECT depart_airport, arrival_airport, count(*) AS flights,
        avg(depart_delay + arrival_delay) AS mean_delay
 FROM listed GROUP BY 1, 2
 """
+
+
+# Subject, target and value of the rows of each report in the summary.
+SUMMARY = {
+    "flight_delay_report": ("airport_code", None, "delay"),
+    "carrier_delay_report": ("carrier", None, "mean_delay"),
+    "time_block_delay_report": ("time_block", None, "mean_delay"),
+    "route_counts": ("depart_airport", "arrival_airport", "total"),
+    "busiest_routes": ("depart_airport", "arrival_airport", "total"),
+}
+
+
+def monthly_flight_reports(spark: SparkSession, data_dir: str, files: str) -> DataFrame:
+    """The monthly job from a folder of raw ``files``: writes the typed flights,
+    the rejected lines and every report as tables of a new folder, and returns
+    the delay and route reports as read back, (report, subject, target, value)."""
+    root = run_folder(spark, "monthly_flight_reports")
+    build_flight_reports(spark, data_dir, root, read_flight_files(spark, files))
+    out = None
+    for name, (subject, target, value) in SUMMARY.items():
+        rows = spark.read.parquet(f"{root}/reports/{name}").select(
+            F.lit(name).alias("report"), F.col(subject).alias("subject"),
+            (F.col(target) if target else F.lit(None).cast("string")).alias("target"), F.col(value).cast("double").alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+LOADED_FIELDS = ("carrier", "flightnum", "depart_airport", "date_flight", "arrival_airport", "CRS_depart_time",
+                 "depart_delay", "arrival_delay", "cancel_code", "file_name", "line_no")
+
+
+def load_flight_files(lines: DataFrame, store: str) -> None:
+    """Add the reports of newly arrived files to ``store``; earlier files are not
+    read again. Reports that identify no flight are set aside in their own table.
+    Loading a file again, or an old one late, leaves ``current_flights`` right."""
+    reports = parse_lines(lines).select(*LOADED_FIELDS)
+    known = F.lit(True)
+    for name in ops.FLIGHT_KEY:
+        known = known & F.col(name).isNotNull()
+    ops.latest_reports(reports.where(known)).write.mode("append").parquet(f"{store}/reports")
+    reports.where(~known).write.mode("append").parquet(f"{store}/unidentified")
+
+
+def current_flights(spark: SparkSession, store: str) -> DataFrame:
+    """Each flight of ``store`` once, as its latest report has it."""
+    return ops.latest_reports(spark.read.parquet(f"{store}/reports"))
+
+
+def monthly_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table after all monthly files are loaded, written and read back."""
+    ensure_utc(spark)
+    store = run_folder(spark, "monthly_flight_load")
+    load_flight_files(read_table(spark, data_dir, "ontime_lines"), store)
+    current_flights(spark, store).write.parquet(f"{store}/flights")
+    return spark.read.parquet(f"{store}/flights")
+
+
+MONTHLY_FLIGHT_LOAD_SQL = f"""
+WITH parsed AS ({PARSE_FLIGHT_LINES_SQL})
+SELECT {", ".join(LOADED_FIELDS)} FROM parsed
+WHERE carrier IS NOT NULL AND flightnum IS NOT NULL AND depart_airport IS NOT NULL AND date_flight IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY carrier, flightnum, depart_airport, date_flight
+                           ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+STREAM_ROUTE_COUNTS_SQL = f"""
+WITH {TYPED_FLIGHTS_SQL},
+named AS (
+  SELECT l.file_name, coalesce(d.name, l.depart_airport) AS depart_airport,
+         coalesce(r.name, l.arrival_airport) AS arrival_airport
+  FROM listed l LEFT JOIN airports d ON d.code = l.depart_airport
+                LEFT JOIN airports r ON r.code = l.arrival_airport
+)
+SELECT file_name, depart_airport, arrival_airport, count(depart_airport), count(arrival_airport),
+       count(depart_airport) + count(arrival_airport)
+FROM named GROUP BY 1, 2, 3
+"""

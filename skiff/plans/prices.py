@@ -136,3 +136,32 @@ def late_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     under a 10-minute delay, in arrival order."""
     ten_minutes = 10 * 60 * 1_000_000
     return px.late_bar_counts(_ticks(spark, data_dir), ten_minutes, ten_minutes)
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: return of following its moving-average signals, against
+    simply holding it."""
+    return px.backtest(moving_average_signals(spark, data_dir), px.closing_prices(_ticks(spark, data_dir)))
+
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH signals AS ({MOVING_AVERAGE_SIGNALS_SQL}),
+{PARSED_TICKS_SQL},
+closes AS (
+  SELECT symbol, CAST(datetime AS DATE) AS day, close AS price FROM ticks
+  WHERE symbol IS NOT NULL AND datetime IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, CAST(datetime AS DATE)
+                             ORDER BY datetime DESC, received_at DESC, close DESC) = 1
+),
+held AS (
+  SELECT symbol, day, price, lead(price) OVER w AS next,
+         coalesce(last_value(CASE signal WHEN 'buy' THEN true WHEN 'sell' THEN false END IGNORE NULLS) OVER w, false) AS held
+  FROM signals JOIN closes USING (symbol, day) WINDOW w AS (PARTITION BY symbol ORDER BY day)
+),
+days AS (SELECT *, held <> lag(held, 1, false) OVER (PARTITION BY symbol ORDER BY day) AS trade FROM held)
+SELECT symbol, min(day), max(day), count(*) FILTER (WHERE trade),
+  CASE WHEN count(*) FILTER (WHERE held AND next IS NOT NULL AND price = 0) = 0
+       THEN coalesce(product(next / price) FILTER (WHERE held AND next IS NOT NULL), 1) - 1 END,
+  arg_max(price, day) / nullif(arg_min(price, day), 0) - 1
+FROM days GROUP BY symbol
+"""

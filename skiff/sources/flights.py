@@ -72,10 +72,11 @@ def read_flight_files(spark, paths) -> DataFrame:
     """Raw monthly files as (file_name, line_no, line), line_no counting from
     1 in each file. Spark may split a large file across tasks, so lines are
     numbered within each split (read order) and offset by the line counts of
-    the file's earlier splits, a small table of one row per split."""
+    the file's earlier splits, a small table of one row per split. Only line
+    feeds end lines."""
     from pyspark.sql import Window
 
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("_order"),

@@ -9,12 +9,13 @@ output exactly-once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skiff.operators.moderation import clean_lines
-from skiff.plans.moderation import blocked_filter
-from skiff.session import ensure_utc
+from skiff.operators.moderation import clean_lines, daily_filter_quality
+from skiff.plans.moderation import blocked_filter, blocked_terms
+from skiff.session import cut_lineage, ensure_utc
 from skiff.sources.tables import stream_table
-from skiff.streaming.runner import run_available_now, run_dirs, start_stream
+from skiff.streaming.runner import batches, run_available_now, run_dirs, start_stream, write_batch
 
 
 def _moderation_writer(spark: SparkSession, data_dir: str, run_dir: str | None,
@@ -46,3 +47,25 @@ def message_moderation_stream(spark: SparkSession, data_dir: str, run_dir: str |
     writer, dirs, schema = _moderation_writer(spark, data_dir, run_dir, files_per_trigger, lines)
     run_available_now(writer)
     return spark.read.schema(schema).parquet(dirs.output)
+
+
+def moderation_stream_quality(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              lines: DataFrame | None = None) -> DataFrame:
+    """How the filter does on each day of the feed: lines, passed, dropped, and
+    drops that an exact blocked term confirms.
+
+    Each trigger appends the counts of its lines once; a day that several
+    triggers share gets their sum. The filter and its terms are those at start.
+    ``lines`` as in ``message_moderation_stream``."""
+    ensure_utc(spark)
+    bloom, terms = blocked_filter(spark, data_dir), cut_lineage(blocked_terms(spark, data_dir))
+    dirs = run_dirs(spark, "moderation_stream_quality", run_dir)
+    lines = stream_table(spark, data_dir, "message_lines") if lines is None else lines
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(daily_filter_quality(batch, terms, bloom), dirs.output, batch_id)
+
+    run_available_now(lines.writeStream.foreachBatch(count).option("checkpointLocation", dirs.checkpoint))
+    counts = ("lines", "passed", "dropped", "confirmed")
+    found = batches(spark, dirs.output, "day date, " + ", ".join(f"{c} long" for c in counts))
+    return found.groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])

@@ -7,9 +7,10 @@ Passing the same folder again resumes the stream where it stopped.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from skiff.session import run_folder
@@ -90,3 +91,15 @@ def last_commit(spark: SparkSession, folder: str) -> tuple[int, str] | None:
         if path_exists(spark, f"{folder}/v={batch}-{attempt}/_SUCCESS"):
             return batch, attempt
     return None
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch's result to ``folder`` under a name of its own; a
+    replayed batch writes another attempt, and ``batches`` takes one of them."""
+    rows.write.parquet(f"{folder}/v={batch_id}-{uuid.uuid4().hex}")
+
+
+def batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that ``write_batch`` wrote to ``folder``, each batch once."""
+    paths = [f"{folder}/v={batch}-{attempt}" for batch, attempt in committed_attempts(spark, folder).items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
