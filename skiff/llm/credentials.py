@@ -93,18 +93,19 @@ def redact(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     n_chars, where there is one, brought up to date. All rows stay."""
     found = credential_spans(docs, scope).where("size(spans) > 0").select("text_key", "spans").dropDuplicates(["text_key"])
     found = lookup_side(stored(found.select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    joined = docs.join(found, F.array(F.xxhash64(text), F.xxhash64(text, F.lit(1))) == F.col("_key"), "left")
+    text, own = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("_row.text")
+    rows = docs.select(F.struct("*").alias("_row"), F.array(F.xxhash64(text), F.xxhash64(text, F.lit(1))).alias("_of"))
+    joined = rows.join(found, F.col("_of") == F.col("_key"), "left")
 
     def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+        gap = F.substring(own, done["at"] + 1, span["start"] - done["at"])
         return F.when(span["start"] >= done["at"], F.struct(span["end"].alias("at"), F.concat(done["out"], gap, F.lit(MASK)).alias("out"))
                       ).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out")))
 
     masked = F.aggregate("_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
-                         lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    out = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text")))
+                         lambda done: F.concat(done["out"], F.substring(own, done["at"] + 1, F.length(own))))
+    out = joined.withColumn("_text", F.when(F.col("_spans").isNotNull(), masked).otherwise(own))
+    new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType))
-                             .otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        new["n_chars"] = F.when(F.col("_spans").isNotNull(), F.length("_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("_row.n_chars"))
+    return out.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])

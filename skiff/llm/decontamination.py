@@ -14,7 +14,7 @@ from skiff.llm.common import stored
 from skiff.session import lookup_side
 
 WINDOW_WORDS = 10
-ITEM_BYTES_AT_ONCE = 32 << 20
+ITEM_BYTES_AT_ONCE = 4 << 20  # their windows take about 100 times that in memory
 _PAIRS_AT_ONCE = 2_000_000
 _TERM = 1 << 40  # a posting is term * _TERM + position
 
