@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup tables (code lists, word lists, tag lexicons) are broadcast only when
-# a count proves them at most this many rows; larger ones take a shuffle join.
+# they are proven to have at most this many rows and bytes; larger ones take a
+# shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -42,9 +44,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def is_small(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` has at most ``limit`` rows (default
-    ``BROADCAST_ROW_LIMIT``); counts at most limit + 1 rows."""
+    ``BROADCAST_ROW_LIMIT``) and ``BROADCAST_BYTE_LIMIT`` bytes, written as
+    JSON; measures at most limit + 1 rows."""
     limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= limit and (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def lookup_side(df: DataFrame, limit: int | None = None) -> DataFrame:

@@ -76,8 +76,9 @@ def read_flight_files(spark, paths) -> DataFrame:
     feeds end lines."""
     from pyspark.sql import Window
 
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it encoded
     raw = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("_order"),
         F.col("value").alias("line"))

@@ -337,3 +337,12 @@ def test_exact_moderation_paths_agree(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(mod, "INLINE_TERM_LIMIT", 0)
     joined = sorted(getattr(jobs, name)(spark, sf001).collect())
     assert joined == inline
+
+
+def test_lookups_are_small_by_rows_and_bytes(spark, monkeypatch):
+    from skiff import session
+
+    rows = spark.createDataFrame([(1, "a" * 100), (2, None)], "a int, b string")
+    assert session.is_small(rows) and session.is_small(rows.limit(0)) and not session.is_small(rows, 1)
+    monkeypatch.setattr(session, "BROADCAST_BYTE_LIMIT", 50)
+    assert not session.is_small(rows)

@@ -133,7 +133,7 @@ def test_read_flight_files_numbers_lines_across_splits(spark, scratch_dir):
 
     expected = []
     for month in ("202406", "202407"):
-        name = f"ontime.td.{month}.000.asc"
+        name = f"on time+{month}%20.asc"
         lines = ["carrier|flightnum"] + [_line(_fields(dd=str(i))) for i in range(40)]
         with open(os.path.join(scratch_dir, name), "w") as fh:
             fh.write("\n".join(lines) + "\n")
