@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces, packed into training sequences."""
+    """The documents' pieces with their token ids, packed into training sequences."""
     return queries.packed(docs)
 
 

@@ -80,14 +80,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces, packed into sequences of 2048 tokens."""
-    return packed(read_table(spark, data_dir, "documents"))
+    """Place, length and checksum of every document's pieces in sequences of 2048 tokens."""
+    return packed(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Place, length and checksum of the pieces of ``docs`` in packed sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The pieces of ``docs`` with their token ids and their places in packed sequences."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

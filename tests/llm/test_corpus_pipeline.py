@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from skiff.llm import queries
+from skiff.llm.tokens import TokenEncoder
 
 LEAK = "amber river lantern meadow copper north quiet stone field cloud over the hill"
 STORY = " ".join(f"word{i} walks home" for i in range(60))
@@ -43,3 +45,12 @@ def test_whole_run_packs_what_is_left(spark, tables):
     pieces = corpus_pipeline.run(spark, tables(ROWS)[0]).collect()
     assert sorted(p.doc_id for p in pieces) == [1, 4, 8] and {p.sequence_id for p in pieces} == {pieces[0].sequence_id}
     assert corpus_pipeline.run(spark, tables([])[0]).count() == 0
+
+
+def test_packed_pieces_hold_their_tokens(spark, tables):
+    docs = tables(ROWS)[1].where("doc_id in (1, 8)")
+    encoder = TokenEncoder(queries.tokenizer_file("word_bpe_49k.json"))
+    expected = sorted((r.doc_id, encoder.encode(r.text) + bytes(4)) for r in docs.collect())
+    found = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted((p.doc_id, bytes(p.ids)) for p in found) == expected
+    assert all(len(p.ids) == 4 * p.length for p in found)
