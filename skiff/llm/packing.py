@@ -1,12 +1,14 @@
-"""Packing documents into as few fixed-length token sequences as possible."""
+"""Packing documents into few fixed-length token sequences."""
 
 from __future__ import annotations
 
+import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
@@ -18,12 +20,13 @@ _RANK_GROUPS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                 separator: int = SEPARATOR_ID) -> DataFrame:
+                 separator: int = SEPARATOR_ID, deflated: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every row of ``docs`` (doc_id, text).
 
     A document is its token ids followed by ``separator``; a null text is
     empty. Only documents longer than ``capacity`` are cut, into pieces of that
-    length. ids holds little-endian unsigned 32-bit numbers."""
+    length. ids holds little-endian unsigned 32-bit numbers, if ``deflated`` in
+    the compressed form that ``inflate`` reads."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = per_worker(TokenEncoder, tokenizer_path), np.uint32(separator).tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
@@ -32,52 +35,66 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
                 ids = encoder.encode(text) + end
                 rows += [(doc_id, i, at // 4, min(capacity, (len(ids) - at) // 4), ids[at:at + 4 * capacity])
                          for i, at in enumerate(range(0, len(ids), 4 * capacity))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            found = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            yield found.assign(ids=[zlib.compress(ids, 1) for ids in found["ids"]]) if deflated else found
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_filling(counts: np.ndarray, room: int, tries: int) -> list[int]:
-    """Lengths that fill ``room`` best, from the lengths still to be placed.
-
-    Depth-first over fillings in falling order of length. The first one, each
-    time the longest that fits, is the best-fit solution and the first
-    incumbent; a branch is left when it can't beat the incumbent's waste, and a
-    filling is never extended by a shorter piece where a longer one fits (it
-    would be dominated). Stops at no waste or after ``tries`` branches."""
-    fits = np.zeros(len(counts), np.int64)  # the longest length present up to each room
-    present = np.flatnonzero(counts)
-    fits[present] = present
-    np.maximum.accumulate(fits, out=fits)
-    best: list[int] = []
-    waste = room
-    stack = [(room, room, [])]
-    while stack and waste and tries:
-        tries -= 1
-        left, longest, chosen = stack.pop()
-        length = int(fits[min(left, longest)])
-        while length and chosen.count(length) >= counts[length]:
-            length = int(fits[length - 1])
-        if not length:
-            if left < waste:
-                best, waste = chosen, left
-            continue
-        if length > 1:
-            stack.append((left, length - 1, chosen))  # the same filling without this length
-        stack.append((left - length, length, [*chosen, length]))
-    if stack and waste and not best:
-        best = stack[-1][2]
-    return best
-
-
-def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, tries: int = 2000) -> pd.DataFrame:
+def inflate(ids: str) -> Column:
+    """The token ids of a column that ``token_pieces`` has deflated."""
+    @F.pandas_udf("binary")
+    def inflated(values: pd.Series) -> pd.Series:
+        return pd.Series([zlib.decompress(value) for value in values], dtype=object)
+
+    return inflated(ids)
+
+
+def best_filling(counts: np.ndarray, room: int) -> dict[int, int]:
+    """How many pieces of each length fill ``room`` best, from those still to be placed.
+
+    Takes the lengths in falling order, each as often as it fits. If that
+    best-fit descent leaves waste, the sums that the shorter lengths can reach
+    bound the waste of every branch, and only branches that still reach the
+    least waste are entered. The result is exact, and no other filling dominates
+    it: none of as little waste has a longer piece in place of shorter ones."""
+    lengths = np.flatnonzero(counts[:room + 1]).tolist()
+    filling, left, i = {}, room, len(lengths)
+    while i:
+        length = lengths[i - 1]
+        filling[length] = min(left // length, int(counts[length]))
+        left -= filling[length] * length
+        i = min(i - 1, bisect_right(lengths, left))
+    if not left:
+        return filling
+    reached, within = [1], (1 << room + 1) - 1  # bit n: the lengths up to here can sum to n
+    for length in lengths:
+        sums, copies, step = reached[-1], min(room // length, int(counts[length])), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << step * length & within
+            copies -= step
+            step *= 2
+        reached.append(sums)
+    filling, total = {}, reached[-1].bit_length() - 1
+    for length, shorter in zip(lengths[::-1], reached[-2::-1]):
+        copies = min(total // length, int(counts[length]))
+        while not shorter >> total - copies * length & 1:
+            copies -= 1
+        if copies:
+            filling[length] = copies
+            total -= copies * length
+    return filling
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.DataFrame:
     """Where the pieces of each length go: (length, rank, sequence, per_sequence, offset).
 
     The n-th piece of a length, counted from 0, belongs to the last row with
     rank <= n. Works on the number of pieces of each length, so its input has
     at most ``capacity`` rows whatever the corpus size. Bin completion: the
-    longest piece left opens a sequence, the best filling around it is searched,
+    longest piece left opens a sequence, the best filling around it is found,
     and that pattern is repeated as often as its lengths last."""
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
@@ -87,9 +104,10 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, trie
     while left.any():
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
-        filling = best_filling(left, capacity - longest, tries) if longest < capacity else []
+        filling = best_filling(left, capacity - longest)
         left[longest] += 1
-        lengths, copies = np.unique([longest, *filling], return_counts=True)
+        filling[longest] = filling.get(longest, 0) + 1
+        lengths, copies = np.array(sorted(filling.items())).T
         times = int((left[lengths] // copies).min())
         offset = 0
         for length, n in zip(lengths[::-1], copies[::-1]):

@@ -86,8 +86,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with their token ids and their places in packed sequences."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    """The pieces of ``docs`` with their token ids and their places in packed
+    sequences. The ids are stored and shuffled in compressed form."""
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), deflated=True)
+    return packing.pack(pieces).withColumn("ids", packing.inflate("ids"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

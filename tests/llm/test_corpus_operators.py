@@ -77,6 +77,23 @@ def test_filling_search_beats_best_fit():
     assert plan["sequence"].max() == 1  # 6 + 4 and 5 + 5
 
 
+def test_many_short_pieces_share_a_sequence():
+    assert packing.plan_sequences({1: 2048})["sequence"].max() == 0
+    assert packing.plan_sequences({2047: 1, 1: 2049})["sequence"].max() == 1
+
+
+def test_fillings_leave_least_waste():
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        counts, room = np.r_[0, random.integers(0, 3, 12) * (random.random(12) < 0.4)], int(random.integers(0, 40))
+        sums = {0}
+        for length in np.repeat(np.arange(13), counts):
+            sums |= {n + int(length) for n in sums}
+        filling = packing.best_filling(counts, room)
+        assert all(0 < n <= counts[length] for length, n in filling.items())
+        assert sum(length * n for length, n in filling.items()) == max(n for n in sums if n <= room)
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(10, " ".join(WORDS[2:] + WORDS[:2])), (11, "long"), (12, None), (None, "")], "item_id long, text string")
     found = {r.doc_id: [tuple(p) for p in r.passages] for r in decontamination.find_passages(docs, items).collect()}
