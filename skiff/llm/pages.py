@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from skiff.llm.labelled_pages import labelled_pages
 
+# A quote opens a value only directly after "="; elsewhere it is a character like others.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
+    r"|<(?P<raw>script|style|title|noscript|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)"
+    r"(?P<attributes>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+)*+)>"
     r"|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements inside a line of text; all others begin and end a block.
@@ -27,6 +30,37 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 # A new element of these kinds ends an open one of the same row.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 SCOPES = frozenset("ul ol dl table".split())
+# Elements whose content is no text of the page, and those of them that can't stand in one of their own kind.
+HIDDEN = frozenset("template select button svg object".split())
+SINGLE = frozenset(("select", "button"))
+
+
+def hidden_parts(markup: list[re.Match]) -> dict[int, int]:
+    """Where each hidden element ends, by the number of its start tag.
+
+    One that is still open when an element around it, or the page, ends has lost
+    its end tag: only the tag itself is hidden then, not the text after it."""
+    ends, stack, count = {}, [], Counter()
+    for i, part in enumerate(markup):
+        tag = (part["tag"] or "").lower()
+        if tag in HIDDEN and not part["end"]:
+            ends[i] = part.end()
+            if tag == "svg" and part["attributes"].endswith("/"):
+                continue
+        elif not tag or tag in INLINE or tag in VOID or tag == "p":
+            continue
+        if count[tag] and (part["end"] or tag in SINGLE):
+            while True:
+                last, start = stack.pop()
+                count[last] -= 1
+                if last == tag:
+                    break
+            if part["end"] and tag in HIDDEN:
+                ends[start] = part.end()
+        if not part["end"]:
+            stack.append((tag, i))
+            count[tag] += 1
+    return ends
 
 
 class Tree:
@@ -40,11 +74,14 @@ class Tree:
         self.in_link = False
 
     def feed(self, page: str) -> Tree:
-        at = 0
-        for found in _MARKUP.finditer(page):
+        at, markup = 0, list(_MARKUP.finditer(page))
+        hidden = hidden_parts(markup)
+        for i, found in enumerate(markup):
+            if found.start() < at:
+                continue
             self._text(page[at:found.start()])
-            at = found.end()
-            if found["tag"]:
+            at = hidden.get(i, found.end())
+            if found["tag"] and i not in hidden:
                 self._element(found["tag"].lower(), bool(found["end"]), found["attributes"])
         self._text(page[at:])
         return self

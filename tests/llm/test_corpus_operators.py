@@ -140,6 +140,18 @@ def test_main_text(spark):
     assert [r[0] for r in rows.select(pages.main_text()).collect()][:3] == ["On & on\nOne two three", "", ""]
 
 
+# Made-up markup with stray quotes, and with elements that lack an end tag.
+@pytest.mark.parametrize("markup, text", [
+    ('<a href="x"">o</a>ne', "one"), ("<b title=don't>one</b>", "one"), ('<b class="x" ">one</b>', "one"),
+    ('<b title="a > b" class = \'"\'>one</b>', "one"), ("<svg/>one", "one"), ('<svg class="i" />one', "one"),
+    ("<svg><svg/><text>no</text></svg>one", "one"), ("<div><button>Go</div>one", "Go\none"), ("<object data=x>one", "one"),
+    ("<button>Go<p>one</p><button>no</button>", "Go\none"), ("<button><b>no</b></button>one", "one"),
+    ("<object><object>no</object>no</object>one", "one"), ("<button-row>one</button-row>", "one")])
+def test_broken_markup_hides_no_text(markup, text):
+    page = f"<article><h1>Title</h1><div>{markup}</div><p>It's two.</p><p>\"Three\", she said.</p></article><div class='footer'>Legal</div>"
+    assert pages.trained_model().extract([page]) == [f'Title\n{text}\nIt\'s two.\n"Three", she said.']
+
+
 def test_messages_on_a_tree_equal_enumeration():
     model = pages.ContentModel()
     model.pair = np.array([[0.3, -1.0], [0.2, 0.9]])
