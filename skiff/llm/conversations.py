@@ -16,9 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skiff.llm.common import stored
+
 COSTS = {"D": 3, "I": 2, "K": 0, "R": 2}
 CUT_OFF_COST = 1
 BLOCK_TURNS = 32
+_TEXT_START = 32
 _SPACES = " \t\n\x0b\x0c\r"
 _NEVER = 1 << 62
 
@@ -144,30 +147,38 @@ def repaired_turns(turns: str, before: int, audit: str) -> list[dict]:
     return left
 
 
-def turn_blocks(conversations: DataFrame) -> DataFrame:
-    """(conv_id, block, turns, faults): the turns of each conversation in order, in
-    blocks of ``BLOCK_TURNS`` turn numbers, so that a long conversation is spread out.
+def _turns(conversations: DataFrame) -> DataFrame:
+    """The turns as (conv_id, block, turn), with all that their order and faults need.
 
-    faults has two characters a turn, as ``align`` reads them. A turn is a duplicate
-    if an earlier one, of any block, has its role and text."""
+    Blocks take ``BLOCK_TURNS`` turn numbers each, so that a long conversation is
+    spread out. Turns of one number follow by role and text, null numbers first."""
     text, role = F.coalesce(F.col("text").cast("string"), F.lit("")), F.coalesce(F.col("role").cast("string"), F.lit(""))
     end = F.right(F.rtrim(text, F.lit(_SPACES)), F.lit(1))
     fault = F.when(end == "", "b").when(end.isin(".", "!", "?"), ".").otherwise("t")
-    rows = conversations.select(
-        F.col("conv_id"), F.coalesce(F.expr(f"turn div {BLOCK_TURNS}"), F.lit(-_NEVER)).alias("block"),
-        F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"), fault.alias("fault"),
-                 F.unhex(F.md5(F.concat(F.length(role), F.lit(":"), role, text))).alias("key")).alias("turn"))
+    return conversations.select(
+        "conv_id", F.coalesce(F.expr(f"turn div {BLOCK_TURNS}"), F.lit(-_NEVER)).alias("block"), text.alias("text"),
+        F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), F.left(text, F.lit(_TEXT_START)).alias("start"),
+                 F.unhex(F.md5(F.concat(F.length(role), F.lit(":"), role, text))).alias("key"), fault.alias("fault")).alias("turn"))
+
+
+def _blocks(conversations: DataFrame) -> DataFrame:
+    """(conv_id, block, faults, low, high, numbers): the turns of each block in order as
+    ``align`` reads them, and its least, largest and distinct turn numbers.
+
+    A turn is a duplicate if an earlier one, of any block, has its role and text."""
+    rows = _turns(conversations).select("conv_id", "block", "turn")
     keys = rows.select("conv_id", "block", F.col("turn.key").alias("key"))
     spread = keys.groupBy("conv_id", "key").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
     again = keys.alias("k").join(spread.alias("s"), F.expr("k.conv_id <=> s.conv_id and k.key = s.key and k.block > s.first"))
     earlier = again.groupBy("k.conv_id", "k.block").agg(F.collect_set("k.key").alias("earlier"))
     blocks = rows.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    blocks = blocks.alias("b").join(earlier.alias("e"), F.expr("b.conv_id <=> e.conv_id and b.block = e.block"), "left").select(
-        "b.*", F.coalesce("earlier", F.array().cast("array<binary>")).alias("earlier"))
+    blocks = blocks.alias("b").join(earlier.alias("e"), F.expr("b.conv_id <=> e.conv_id and b.block = e.block"), "left")
     faults = F.expr("""array_join(transform(turns, (t, i) -> concat(
         if(substr(t.role, 1, 1) in ('s', 'u', 'a'), substr(t.role, 1, 1), '?'),
-        if(t.fault <> 'b' and (array_position(turns.key, t.key) <= i or array_contains(earlier, t.key)), 'd', t.fault))), '')""")
-    return blocks.select("conv_id", "block", "turns", faults.alias("faults"))
+        if(t.fault <> 'b' and (array_position(turns.key, t.key) <= i or coalesce(array_contains(earlier, t.key), false)),
+           'd', t.fault))), '')""")
+    return blocks.select("b.conv_id", "b.block", faults.alias("faults"), F.array_min("turns.turn").alias("low"), F.array_max("turns.turn").alias("high"),
+                         F.size(F.array_compact(F.array_distinct("turns.turn"))).alias("numbers"))
 
 
 _AUDIT = ("blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
@@ -186,31 +197,30 @@ def _audited(conversations: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired"])
 
 
-def audit(blocks: DataFrame) -> DataFrame:
-    """One row per conversation of ``blocks`` (from ``turn_blocks``): conv_id, gaps
-    (turn numbers missing between the first and the last), blank, duplicate and
-    truncated turns, illegal neighbours, cost and audit of the cheapest edits, and
-    blocks and repaired, which say what is left of each block.
+def audit(conversations: DataFrame) -> DataFrame:
+    """One row per conversation of ``conversations`` (conv_id, turn, role, text):
+    conv_id, gaps (turn numbers missing between the first and the last), blank,
+    duplicate and truncated turns, illegal neighbours, cost and audit of the cheapest
+    edits, and blocks and repaired, which say what is left of each block.
 
+    Null texts are blank, null roles are none of the three. The result is stored.
     Only two characters a turn come together for a conversation; its audit, a
     single value of the result, has one."""
-    numbers = F.transform("turns", lambda t: t["turn"])
-    parts = blocks.select("conv_id", "block", "faults", F.array_min(numbers).alias("low"), F.array_max(numbers).alias("high"),
-                          F.size(F.array_compact(F.array_distinct(numbers))).alias("numbers"))
-    whole = parts.groupBy("conv_id").agg(
+    whole = _blocks(conversations).groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("block", "faults"))).alias("parts"),
         F.coalesce(F.max("high") - F.min("low") + 1 - F.sum("numbers"), F.lit(0)).alias("gaps"))
     found = whole.withColumn("found", F.pandas_udf(_audited, _AUDIT)("parts.faults"))
-    return found.select("conv_id", "gaps", F.col("parts.block").alias("blocks"), "found.*")
+    return stored(found.select("conv_id", "gaps", F.col("parts.block").alias("blocks"), "found.*"))
 
 
-def repair(blocks: DataFrame, audits: DataFrame) -> DataFrame:
+def repair(conversations: DataFrame, audits: DataFrame) -> DataFrame:
     """(conv_id, block, turns, n_blocks): the repaired turns (role, text) of every
-    block; inserted turns have an empty text."""
+    block, by the ``audits`` of the same rows. Inserted turns have an empty text."""
+    blocks = _turns(conversations).groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("turn", "text"))).alias("turns"))
     plans = audits.select("conv_id", F.size("blocks").alias("n_blocks"), F.explode(F.arrays_zip("blocks", "repaired")).alias("plan")).select(
         "conv_id", "n_blocks", F.col("plan.blocks").alias("block"), F.col("plan.repaired").alias("plan"))
     turns = F.expr("""transform(plan, p -> struct(
-        coalesce(p.role, turns[p.place].role) as role, if(p.place is null, '', turns[p.place].text) as text))""")
+        coalesce(p.role, turns[p.place].turn.role) as role, if(p.place is null, '', turns[p.place].text) as text))""")
     joined = blocks.alias("b").join(plans.alias("p"), F.expr("b.conv_id <=> p.conv_id and b.block = p.block"))
     return joined.select("b.conv_id", "b.block", turns.alias("turns"), "n_blocks")
 

@@ -80,9 +80,8 @@ def found(spark):
     rows = [(conv, *turn, "extra") for conv, turns in talks.items() for turn in turns]
     rng.shuffle(rows)
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, audit string")
-    blocks = conversations.turn_blocks(table)
-    audits = conversations.audit(blocks)
-    digests = dict(map(tuple, conversations.digests(conversations.repair(blocks, audits)).collect()))
+    audits = conversations.audit(table)
+    digests = dict(map(tuple, conversations.digests(conversations.repair(table, audits)).collect()))
     return talks, {r.conv_id: (r.gaps, r.blank, r.duplicate, r.truncated, r.illegal, r.cost, r.audit, digests[r.conv_id]) for r in audits.collect()}
 
 
@@ -93,9 +92,9 @@ def test_repairs_equal_those_of_a_full_search(found):
 
 def test_empty_tables_and_nulls(spark):
     kind = "conv_id long, turn long, role string, text string"
-    blocks = conversations.turn_blocks(spark.createDataFrame([(None, None, None, None), (None, 1, "user", None), (1, 2, None, "x.")], kind))
-    audits = conversations.audit(blocks)
+    table = spark.createDataFrame([(None, None, None, None), (None, 1, "user", None), (1, 2, None, "x.")], kind)
+    audits = conversations.audit(table)
     assert {(r.conv_id, r.blank, r.audit) for r in audits.collect()} == {(None, 2, "DD"), (1, 0, "D")}
-    assert conversations.digests(conversations.repair(blocks, audits)).count() == 2
-    none = conversations.turn_blocks(spark.createDataFrame([], kind))
+    assert conversations.digests(conversations.repair(table, audits)).count() == 2
+    none = spark.createDataFrame([], kind)
     assert conversations.digests(conversations.repair(none, conversations.audit(none))).count() == 0
