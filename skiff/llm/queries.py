@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiff.llm import archives, credentials, decontamination, embeddings, language, packing, pages, quality, simhash, tokens
+from skiff.llm import archives, credentials, decontamination, embeddings, language, packing, pages, quality, simhash, tiers, tokens
 from skiff.session import run_folder
 from skiff.sources.tables import read_table
 
@@ -92,6 +92,12 @@ def packed(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces).withColumn("ids", packing.inflate("ids"))
 
 
+def tiered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's pieces in sequences of 256 to 2048 tokens."""
+    found = tiers.pack_tiers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind and places."""
     found = credentials.credential_spans(read_table(spark, data_dir, "documents"))

@@ -6,6 +6,8 @@ bigrams of the others; every pair found is then verified."""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,19 +17,25 @@ from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
 
-LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
 MIN_COUNT = 2
 RATIO = 10
 GRAM_CODES = 1 << 16
+_WORD = re.compile("[a-zÀ-ÿ]+")
 
 
 def words_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, word): every run of Latin letters in the texts of ``docs``, with A-Z in
-    lower case. Null texts have no words."""
-    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit(f"([{LETTERS}]+)"), F.lit(1))
-    word = F.translate("run", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
+    """(doc_id, word, n): the runs of Latin letters in each text of ``docs``, with A-Z in
+    lower case, and how often they occur there. Null texts have no words."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (part for whole in batches for part in slices(whole, 200)):
+            # Of bytes, lower() changes A-Z only.
+            rows = [(doc_id, word, n) for doc_id, text in zip(batch["doc_id"], batch["text"])
+                    for word, n in Counter(_WORD.findall(text.encode().lower().decode())).items()]
+            yield pd.DataFrame(rows, columns=["doc_id", "word", "n"], dtype=object)
+
+    texts = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string").alias("text")).where("text is not null")
+    return texts.mapInPandas(found, "doc_id string, word string, n long")
 
 
 def gram_codes(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -66,12 +74,12 @@ def untouched(word: str, place: str, left: str, right: str) -> str:
 
     ``left`` and ``right`` are the lengths that the parts beside the bigram have in the
     other word. Halving both, the edit lies in one of four quarters; each hash takes the
-    bigram and the other three, so both the bigram and its place have to agree."""
+    other three and the bigram, which so has to agree in its place as well."""
     return f"""array(
-        xxhash64(1, {left}, substr({word}, {place} - {left} + {left} div 2 + 1)),
-        xxhash64(2, {left}, left({word}, {left} div 2), substr({word}, {place} + 1)),
-        xxhash64(3, {right}, left({word}, {place} + 2), right({word}, {right} - {right} div 2)),
-        xxhash64(4, {right}, left({word}, {place} + 2 + {right} div 2)))"""
+        xxhash64(1, substr({word}, {place} - {left} + {left} div 2 + 1)),
+        xxhash64(2, left({word}, {left} div 2), substr({word}, {place} + 1)),
+        xxhash64(3, left({word}, {place} + 2), right({word}, {right} - {right} div 2)),
+        xxhash64(4, left({word}, {place} + 2 + {right} div 2)))"""
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -84,7 +92,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
         codes = np.flatnonzero(total)
         yield pd.DataFrame({"gram": codes, "n": total[codes]})
 
-    words = words.select("word")
+    # A word gives some forty keys, so small partitions of words make full ones of keys.
+    words = words.select("word").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
     counts = words.mapInPandas(counted, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(GRAM_CODES, np.int64)
     frequency[counts["gram"].astype(int)] = counts["n"]
@@ -121,7 +130,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
 
 def group_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, ratio: float = RATIO) -> DataFrame:
     """(word, n, n_near, form, form_n, root) for every distinct word of ``words`` (word,
-    a row per occurrence) with ``min_length`` (4 or more) characters and ``min_count``
+    n occurrences) with ``min_length`` (4 or more) characters and ``min_count``
     occurrences (n).
 
     n_near counts the words one edit away. form is the most frequent of them (the
@@ -129,9 +138,9 @@ def group_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count: in
     times as often as the word; root is where following forms ends."""
     if min_length < 4:
         raise ValueError("words need four characters at least, so that they have two disjoint bigrams")
-    counts = stored(words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+    counts = stored(words.where(F.length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     pairs = near_pairs(counts)
-    both = pairs.union(pairs.select("b", "a")).toDF("word", "other")
+    both = pairs.select(F.inline(F.expr("array(struct(a as word, b as other), struct(b as word, a as other))")))
     other = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
     near = both.join(other, "other").groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("other_n"), "other")).alias("top"))
     near = stored(near.select("word", "n_near", F.col("top.other").alias("top"), (-F.col("top.col1")).alias("top_n")))

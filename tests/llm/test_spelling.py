@@ -45,13 +45,13 @@ def made_up(rng):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_variants_equal_those_of_all_comparisons(spark, seed):
     words = made_up(random.Random(seed))
-    found = spelling.group_variants(spark.createDataFrame([(w, "x") for w in words], "word string, root string"))
+    found = spelling.group_variants(spark.createDataFrame([(w, 1, "x") for w in words], "word string, n long, root string"))
     rows = [(r.word, r.n, r.n_near, r.form, r.form_n, r.root) for r in found.collect()]
     assert len(rows) == len(set(rows)) and set(rows) == restated(words)
     assert any(r[3] and r[5] != r[3] for r in rows)
 
 
 def test_words_of_texts(spark):
-    docs = spark.createDataFrame([(1, "Été À-la CARTE×2 o'clock"), (2, None), (3, ""), (None, "x")], "doc_id long, text string")
-    assert Counter(r.word for r in spelling.words_of(docs).collect()) == Counter(["Été", "À", "la", "carte×", "o", "clock", "x"])
+    docs = spark.createDataFrame([(1, "Été À-la LA CARTE×2 o'clock"), (2, None), (3, ""), (None, "x")], "doc_id long, text string")
+    assert Counter({r.word: r.n for r in spelling.words_of(docs).collect()}) == Counter(["Été", "À", "la", "la", "carte×", "o", "clock", "x"])
     assert spelling.group_variants(spelling.words_of(docs.limit(0))).count() == 0
