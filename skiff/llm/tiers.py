@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
 from skiff.llm.packing import best_filling
-from skiff.llm.tokens import TokenEncoder, per_worker
+from skiff.llm.tokens import WordEncoder, per_worker
 
 TIERS = (256, 512, 1024, 2048)
 SEPARATOR_ID = 1
@@ -144,7 +144,7 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
     longest = tiers[-1]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = per_worker(TokenEncoder, tokenizer_path), np.uint32(separator).tobytes()
+        encoder, end = per_worker(WordEncoder, tokenizer_path), np.uint32(separator).tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -149,6 +149,32 @@ class TokenEncoder:
         return self.tokenizer.encode(first).tobytes() + b"".join(map(self.ids.__getitem__, rest))
 
 
+class _WordLookup(_Lookup):
+    """Looks up a word and the punctuation after it apart, and takes plain words
+    straight to the merges."""
+
+    def __missing__(self, piece: str):
+        word = piece.rstrip(".,;:!?")
+        if not (self.tokenizer.keeps_space and word.isascii() and word.isalpha()):
+            return super().__missing__(piece)
+        if word != piece:
+            found = self[word] + self.value(self.tokenizer.short(piece[len(word):]))
+        else:
+            found = self.value(array("I", [t.id for t in self.tokenizer.library.model.tokenize(self.tokenizer.letters[32] + word)]))
+        if len(self) >= self.tokenizer.max_cached:
+            self.clear()
+        self[piece] = found
+        return found
+
+
+class WordEncoder(TokenEncoder):
+    """A ``TokenEncoder`` for texts with many different words."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.ids = _WordLookup(self.tokenizer, array.tobytes, {})
+
+
 _per_worker: dict = {}
 
 

@@ -50,12 +50,12 @@ def test_simhash_groups(spark, docs, none):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_are_those_of_the_library(name):
-    counter, encoder = tokens.TokenCounter(tokenizer(name)), tokens.TokenEncoder(tokenizer(name))
-    odd = ["   a", "a   b", "a\n b", "a \nb", "x\n \ny ", "don't. 'S", "tab\tx  ", "a\x1c b", "İ ǅ Σας", "a\n <|endoftext|> b"]
+    counter, encoder, words = (kind(tokenizer(name)) for kind in (tokens.TokenCounter, tokens.TokenEncoder, tokens.WordEncoder))
+    odd = ["   a", "a   b", "a\n b", "a \nb", "x\n \ny ", "don't. 'S", "tab\tx  ", "a\x1c b", "İ ǅ Σας", "a\n <|endoftext|> b", "end. 'end' end!? x'end"]
     for text in [t for _, t, _ in ROWS if t] + odd:
         want = counter.tokenizer.library.encode(text, add_special_tokens=False).ids
         assert counter.count(text) == len(want), text
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == np.frombuffer(words.encode(text), "<u4").tolist() == want, text
 
 
 def test_token_counts_keep_every_row(docs):
