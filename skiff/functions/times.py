@@ -27,6 +27,17 @@ def hhmm_hour(c: Column) -> Column:
             .when(valid & (hh <= 23) & (mm <= 59), hh))
 
 
+def hhmm_minute(c: Column) -> Column:
+    """Minute of the day of a scheduled ``HHmm`` time, read as in ``hhmm_hour``."""
+    return hhmm_hour(c) * 60 + F.right(c, F.lit(2)).try_cast("int")
+
+
+def compact_date(c: Column) -> Column:
+    """A date written ``yyyyMMdd``; null for other text and impossible dates."""
+    parts = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), parts.try_cast("date"))
+
+
 def time_block(hour: Column) -> Column:
     """Time-of-day block of an hour: night 22-5, then four-hour daytime blocks."""
     return (F.when(hour.isNull(), F.lit(None).cast("string"))

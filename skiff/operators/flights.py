@@ -7,12 +7,17 @@ first and decode afterwards, so the shuffle carries one row per code per task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiff.functions.times import hhmm_hour, time_block
+from skiff.functions.times import compact_date, hhmm_hour, hhmm_minute, time_block
 from skiff.session import lookup_side
 
+DAY_MINUTES = 1440
+ZONE_MINUTES = 120
+
 
 def filter_origins(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights whose departure airport is a listed code (exact match);
@@ -128,6 +133,67 @@ def connection_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) ->
             .select("airport", *keys, (F.col("arrivals") * F.col("departures")).alias("pairs")))
 
 
+def _events(flights: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Arrivals and departures per airport and day, those of the same minute and delay
+    counted together: (airport, day, arrives, minute, delay, n, own_planned, own_intact).
+
+    An arrival is listed on every day on which a connection from it may depart. The
+    last two count flights back to where they start that would connect to themselves."""
+    departs, arrives = hhmm_minute(F.col("CRS_depart_time")), hhmm_minute(F.col("CRS_arrival_time"))
+    midnight = F.unix_date(compact_date(F.col("date_flight"))) * DAY_MINUTES
+    late_night = F.when(arrives < departs - ZONE_MINUTES, DAY_MINUTES).otherwise(0)
+    times = flights.select("depart_airport", "arrival_airport", "depart_delay", "arrival_delay",
+                           (midnight + departs).alias("departs"), (midnight + arrives + late_night).alias("arrives")).dropna(subset=["departs", "arrives"])
+    own = (F.col("depart_airport") == F.col("arrival_airport")) & (F.col("departs") - F.col("arrives")).between(shortest, longest)
+    kept = own & (F.col("departs") + F.col("depart_delay") - F.col("arrives") - F.col("arrival_delay") >= shortest)
+    day = lambda minute: F.floor(minute / DAY_MINUTES).cast("int")
+    days = F.array_distinct(F.array(day(F.col("arrives") + shortest), day(F.col("arrives") + longest)))
+    flag = lambda c: F.coalesce(c, F.lit(False)).cast("int")
+    event = lambda airport, day, arrives, minute, delay, *flags: F.struct(
+        airport.alias("airport"), day.alias("day"), F.lit(arrives).alias("arrives"), minute.alias("minute"), delay.cast("long").alias("delay"),
+        *[f.alias(name) for f, name in zip(flags, ("own_planned", "own_intact"))])
+    departure = event(F.col("depart_airport"), day(F.col("departs")), False, F.col("departs"), F.col("depart_delay"), flag(own), flag(kept))
+    arrivals = F.transform(days, lambda d: event(F.col("arrival_airport"), d, True, F.col("arrives"), F.col("arrival_delay"), F.lit(0), F.lit(0)))
+    events = times.select(F.inline(F.concat(F.array(departure), arrivals))).where("airport is not null")
+    return events.groupBy("airport", "day", "arrives", "minute", "delay").agg(
+        F.count("*").alias("n"), F.sum("own_planned").alias("own_planned"), F.sum("own_intact").alias("own_intact"))
+
+
+def catchable_connections(flights: DataFrame, airports: DataFrame, shortest: int = 45, longest: int = 240) -> DataFrame:
+    """Connections per airport and day of departure that a passenger could plan:
+    (airport, day, planned, intact).
+
+    A flight out of a listed airport connects to every other one that departs from
+    where it arrives, ``shortest`` to ``longest`` minutes later. intact counts those
+    that still leave ``shortest`` minutes after both delays. An arrival more than two
+    hours earlier on the clock than the departure is on the next day.
+
+    No pair is built: the departures of an airport and day are swept in time order
+    against the arrivals in reach. Each day of a hub is a group of its own, and flights of
+    one minute and delay are one row, so a group's size is bounded by the day."""
+    def sweep(events: pd.DataFrame) -> pd.DataFrame:
+        arrivals = events[events["arrives"]].sort_values("minute")
+        departures = events[~events["arrives"]]
+        minutes, counts = arrivals["minute"].to_numpy(), arrivals["n"].to_numpy()
+        actual = minutes + arrivals["delay"].to_numpy(float)  # NaN if the delay is unknown
+        planned, intact = -int(departures["own_planned"].sum()), -int(departures["own_intact"].sum())
+        for minute, group in departures.groupby("minute"):
+            first, last = np.searchsorted(minutes, [minute - longest, minute - shortest + 1])
+            reach = counts[first:last]
+            planned += int(group["n"].sum()) * int(reach.sum())
+            order = np.argsort(actual[first:last])  # unknown ones last
+            before = np.concatenate([[0], np.cumsum(reach[order])])
+            known = group[group["delay"].notna()]
+            latest = minute + known["delay"].to_numpy(float) - shortest
+            intact += int((known["n"].to_numpy() * before[np.searchsorted(actual[first:last][order], latest, "right")]).sum())
+        first = events.iloc[0]
+        return pd.DataFrame({"airport": [first["airport"]], "day": [first["day"]], "planned": [planned], "intact": [intact]})
+
+    events = _events(filter_origins(flights, airports), shortest, longest)
+    found = events.groupBy("airport", "day").applyInPandas(sweep, "airport string, day int, planned long, intact long")
+    return found.where("planned > 0").withColumn("day", F.date_from_unix_date("day"))
+
+
 def delay_total(flights: DataFrame) -> DataFrame:
     """Sum of non-null departure delays (0 when none) and the flight count."""
     return flights.agg(

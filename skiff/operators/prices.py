@@ -4,7 +4,8 @@ true moving averages, signals and their text form.
 Prices have at most two decimals, so sums are taken in integer cents: exact,
 and the same whatever the order or partitioning of the input. Averages are
 compared as fractions (sum_a * n_b versus sum_b * n_a), so floating-point
-rounding never decides a signal.
+rounding never decides a signal. Numbers too large for exact cents, as a broken
+feed may send, are summed beside them as they are.
 """
 
 from __future__ import annotations
@@ -19,11 +20,22 @@ PRICE_LIMIT = 1e12
 
 
 def cents(c: Column) -> Column:
-    """A price with at most two decimals as exact integer cents. Numbers of
-    ``PRICE_LIMIT`` and more are no prices and give null."""
+    """A price with at most two decimals as exact integer cents; null for numbers
+    of ``PRICE_LIMIT`` and more, which ``beyond_cents`` gives."""
     return F.when(F.abs(c) < PRICE_LIMIT, F.round(c * 100).cast("long"))
 
 
+def beyond_cents(c: Column) -> Column:
+    """A number that ``cents`` leaves out, else null."""
+    return F.when(F.abs(c) >= PRICE_LIMIT, c)
+
+
+def price_sum(c: Column, beyond: Column) -> Column:
+    """The sum of prices, from their sums in cents and beyond them."""
+    exact = c / 100.0
+    return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
+
+
 def valid_ticks(ticks: DataFrame, need_close: bool = False) -> DataFrame:
     cond = F.col("symbol").isNotNull() & F.col("datetime").isNotNull()
     if need_close:
@@ -40,9 +52,9 @@ def window_close_sum(ticks: DataFrame, size: str = WINDOW) -> DataFrame:
     null); repeated bars count each time."""
     w = F.window("datetime", size)
     return (valid_ticks(ticks).groupBy("symbol", w.alias("w"))
-            .agg(F.sum(cents(F.col("close"))).alias("close_cents"))
+            .agg(F.sum(cents(F.col("close"))).alias("close_cents"), F.sum(beyond_cents(F.col("close"))).alias("beyond"))
             .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    (F.col("close_cents") / 100.0).alias("close_sum")))
+                    price_sum(F.col("close_cents"), F.col("beyond")).alias("close_sum")))
 
 
 def reciprocal(close_sum: Column, scale: float = INDICATOR_SCALE) -> Column:
@@ -60,13 +72,24 @@ def compare(fast: Column, slow: Column) -> Column:
     return (F.when(fast > slow, "10MA_Above").when(fast < slow, "10MA_Below").otherwise("Equal"))
 
 
-def compare_fractions(fast_sum: Column, fast_n: Column, slow_sum: Column, slow_n: Column) -> Column:
-    """Exact comparison of fast_sum/fast_n with slow_sum/slow_n (n > 0)."""
-    a = fast_sum.cast("decimal(38,0)") * slow_n.cast("decimal(38,0)")
-    b = slow_sum.cast("decimal(38,0)") * fast_n.cast("decimal(38,0)")
-    known = (fast_n > 0) & (slow_n > 0)
-    return (F.when(known & (a > b), "10MA_Above").when(known & (a < b), "10MA_Below")
-            .otherwise("Equal"))
+def compare_means() -> Column:
+    """Exact comparison of the fast and the slow mean, from the columns that
+    ``daily_moving_averages`` returns; means beyond exact cents compare as they are."""
+    part = lambda name: F.col(name).cast("decimal(38,0)")
+    a, b = part("fast_cents") * part("slow_n"), part("slow_cents") * part("fast_n")
+    large = compare(mean_price("fast"), mean_price("slow"))
+    exact = F.when(a > b, "10MA_Above").when(a < b, "10MA_Below").otherwise("Equal")
+    known = (F.col("fast_n") > 0) & (F.col("slow_n") > 0)
+    return (F.when(~known, "Equal").when(F.col("fast_beyond").isNotNull() | F.col("slow_beyond").isNotNull(), large)
+            .otherwise(exact))
+
+
+def mean_price(span: str) -> Column:
+    """The mean close of a span, ``fast`` or ``slow``; null without a close."""
+    n = F.col(f"{span}_n")
+    exact = F.try_divide(F.col(f"{span}_cents"), n) / 100.0
+    return F.when(F.col(f"{span}_beyond").isNull(), exact).otherwise(
+        F.try_divide(price_sum(F.col(f"{span}_cents"), F.col(f"{span}_beyond")), n))
 
 
 def trade_signal(comparison: Column, above: str) -> Column:
@@ -112,30 +135,23 @@ def daily_moving_averages(ticks: DataFrame, fast_days: int = 10, slow_days: int
     function sorts one row per symbol and day."""
     daily = (valid_ticks(ticks, need_close=True)
              .groupBy("symbol", F.to_date("datetime").alias("day"))
-             .agg(F.sum(cents(F.col("close"))).alias("c"), F.count(F.lit(1)).alias("n"))
+             .agg(F.sum(cents(F.col("close"))).alias("cents"), F.sum(beyond_cents(F.col("close"))).alias("beyond"),
+                  F.count(F.lit(1)).alias("n"))
              .withColumn("d", F.unix_date("day")))
     by_day = Window.partitionBy("symbol").orderBy("d")
-    fast = by_day.rangeBetween(-(fast_days - 1), 0)
-    slow = by_day.rangeBetween(-(slow_days - 1), 0)
-    return daily.select(
-        "symbol", "day",
-        F.sum("c").over(fast).alias("fast_cents"), F.sum("n").over(fast).alias("fast_n"),
-        F.sum("c").over(slow).alias("slow_cents"), F.sum("n").over(slow).alias("slow_n"))
-
-
-def mean_from_cents(c: Column, n: Column) -> Column:
-    return F.try_divide(c, n) / 100.0
+    spans = {"fast": by_day.rangeBetween(-(fast_days - 1), 0), "slow": by_day.rangeBetween(-(slow_days - 1), 0)}
+    return daily.select("symbol", "day", *[F.sum(name).over(span).alias(f"{key}_{name}")
+                                           for key, span in spans.items() for name in ("cents", "beyond", "n")])
 
 
 def moving_average_signals(averages: DataFrame) -> DataFrame:
     """Buy when the fast mean is above the slow one, sell when below, hold
     when equal, compared exactly."""
-    comparison = compare_fractions(F.col("fast_cents"), F.col("fast_n"),
-                                   F.col("slow_cents"), F.col("slow_n"))
+    comparison = compare_means()
     return averages.select(
         "symbol", "day",
-        mean_from_cents(F.col("fast_cents"), F.col("fast_n")).alias("fast"),
-        mean_from_cents(F.col("slow_cents"), F.col("slow_n")).alias("slow"),
+        mean_price("fast").alias("fast"),
+        mean_price("slow").alias("slow"),
         comparison.alias("comparison"),
         trade_signal(comparison, above="buy").alias("signal"))
 

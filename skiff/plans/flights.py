@@ -431,6 +431,42 @@ QUALIFY row_number() OVER (PARTITION BY carrier, flightnum, depart_airport, date
                            ORDER BY file_name DESC, line_no DESC) = 1
 """
 
+
+def catchable_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections a passenger could plan at each airport and day, and how many of them
+    the delays left intact. Each flight counts once, as last reported."""
+    flights = _flights(spark, data_dir).dropna(subset=list(ops.FLIGHT_KEY))
+    fields = ["carrier", "flightnum", "depart_airport", "date_flight", "arrival_airport", "CRS_depart_time", "CRS_arrival_time",
+              "depart_delay", "arrival_delay", "file_name", "line_no"]
+    return ops.catchable_connections(ops.latest_reports(flights.select(*fields)), read_table(spark, data_dir, "airports"))
+
+
+_MINUTE_SQL = """CASE WHEN {0} = '2400' THEN 0 WHEN regexp_full_match({0}, '[0-9]{{1,4}}') AND CAST({0} AS INTEGER) // 100 < 24
+  AND CAST({0} AS INTEGER) % 100 < 60 THEN CAST({0} AS INTEGER) // 100 * 60 + CAST({0} AS INTEGER) % 100 END"""
+
+CATCHABLE_CONNECTIONS_SQL = f"""
+WITH parsed AS ({PARSE_FLIGHT_LINES_SQL}),
+latest AS (
+  SELECT * FROM parsed WHERE carrier IS NOT NULL AND flightnum IS NOT NULL AND depart_airport IS NOT NULL AND date_flight IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY carrier, flightnum, depart_airport, date_flight ORDER BY file_name DESC, line_no DESC) = 1
+),
+clock AS (
+  SELECT *, {_MINUTE_SQL.format("CRS_depart_time")} AS d, {_MINUTE_SQL.format("CRS_arrival_time")} AS a,
+         CASE WHEN regexp_full_match(date_flight, '[0-9]{{8}}') THEN try_strptime(date_flight, '%Y%m%d') END AS midnight
+  FROM latest WHERE depart_airport IN (SELECT code FROM airports)
+),
+timed AS (
+  SELECT *, row_number() OVER () AS id, midnight + to_minutes(d) AS departs,
+         midnight + to_minutes(a + CASE WHEN a < d - 120 THEN 1440 ELSE 0 END) AS arrives
+  FROM clock WHERE d IS NOT NULL AND a IS NOT NULL AND midnight IS NOT NULL
+)
+SELECT y.depart_airport, CAST(y.departs AS DATE), count(*),
+       count(*) FILTER (y.departs + to_minutes(y.depart_delay) >= x.arrives + to_minutes(x.arrival_delay) + INTERVAL 45 MINUTE)
+FROM timed x JOIN timed y ON x.arrival_airport = y.depart_airport AND x.id <> y.id
+  AND y.departs BETWEEN x.arrives + INTERVAL 45 MINUTE AND x.arrives + INTERVAL 240 MINUTE
+GROUP BY 1, 2
+"""
+
 STREAM_ROUTE_COUNTS_SQL = f"""
 WITH {TYPED_FLIGHTS_SQL},
 named AS (

@@ -48,18 +48,20 @@ def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool =
     return stream, static
 
 
-CLOSE_SUMS = {"cents": lambda: F.sum(px.cents(F.col("close"))), "n": lambda: F.count("close")}
+CLOSE_SUMS = {"cents": lambda: F.sum(px.cents(F.col("close"))), "beyond": lambda: F.sum(px.beyond_cents(F.col("close"))),
+              "n": lambda: F.count("close")}
 
 
 def close_sum_windows(finish) -> WindowedStream:
     """10-minute tumbling windows summing close in cents per symbol."""
     return WindowedStream(keys=["symbol"], size_us=TUMBLE_US, slide_us=TUMBLE_US,
-                          delay_us=DELAY_US, sums=CLOSE_SUMS, measures={"close_cents": lambda: F.sum("cents")}, finish=finish)
+                          delay_us=DELAY_US, sums=CLOSE_SUMS, finish=finish,
+                          measures={"close_cents": lambda: F.sum("cents"), "beyond": lambda: F.sum("beyond")})
 
 
 def _close_sums(closed: DataFrame) -> DataFrame:
     return closed.select("symbol", "window_start", "window_end",
-                         (F.col("close_cents") / 100.0).alias("close_sum"))
+                         px.price_sum(F.col("close_cents"), F.col("beyond")).alias("close_sum"))
 
 
 def _joined_indicators(closed: DataFrame) -> DataFrame:
@@ -117,8 +119,10 @@ def moving_average_windows(finish) -> WindowedStream:
     window (slow) and for its last 10 days (fast)."""
     measures = {
         "slow_cents": lambda: F.sum("cents"),
+        "slow_beyond": lambda: F.sum("beyond"),
         "slow_n": lambda: F.sum("n"),
         "fast_cents": lambda: F.sum(_fast_part("cents")),
+        "fast_beyond": lambda: F.sum(_fast_part("beyond")),
         "fast_n": lambda: F.coalesce(F.sum(_fast_part("n")), F.lit(0)),
     }
     return WindowedStream(keys=["symbol"], size_us=SLOW_US, slide_us=MICROS_PER_DAY,
@@ -126,14 +130,11 @@ def moving_average_windows(finish) -> WindowedStream:
 
 
 def _means(closed: DataFrame) -> DataFrame:
-    fast = F.when(F.col("fast_n") > 0, px.mean_from_cents(F.col("fast_cents"), F.col("fast_n")))
-    slow = px.mean_from_cents(F.col("slow_cents"), F.col("slow_n"))
-    return closed.select("symbol", "window_start", "window_end", fast.alias("fast"), slow.alias("slow"))
+    return closed.select("symbol", "window_start", "window_end", px.mean_price("fast").alias("fast"), px.mean_price("slow").alias("slow"))
 
 
 def _average_lines(closed: DataFrame) -> DataFrame:
-    comparison = px.compare_fractions(F.col("fast_cents"), F.col("fast_n"),
-                                      F.col("slow_cents"), F.col("slow_n"))
+    comparison = px.compare_means()
     label = F.col("window_end") - F.expr("INTERVAL 1 DAY")
     return closed.select(px.format_signal(label, px.trade_signal(comparison, above="buy"),
                                           F.col("symbol")).alias("formatted_output"))

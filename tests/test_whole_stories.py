@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skiff.functions.numbers import parse_double
 from skiff.functions.times import parse_utc_datetime
 from skiff.operators import corpus, flights, prices
+from skiff.plans import prices as plans
 from skiff.sources.words import read_corpus_files
+from skiff.streaming import prices as streams
 
 
 @pytest.mark.parametrize("limit", [10_000, 0])
@@ -33,7 +35,20 @@ def test_odd_numbers_and_times_are_null(spark):
 def test_huge_delays_and_prices_do_not_end_a_job(spark):
     delays = spark.createDataFrame([(2_000_000_000, 2_000_000_000), (1, 2)], "depart_delay int, arrival_delay int")
     assert [r.total_delay for r in flights.with_total_delay(delays).collect()] == [None, 3]
-    assert spark.createDataFrame([(1e300,)], "x double").select(prices.cents(F.col("x"))).first()[0] is None
+
+
+def test_large_closes_stay_in_sums_and_means(spark, scratch_dir):
+    # Made-up bars with closes that a broken feed may send.
+    bars = [("09:30:00", 2e12), ("09:31:00", 5), ("09:32:00", 1e300), ("10:00:00", 7)]
+    rows = [(f"2024-01-02 {time}", f"QRTZ\t2024-01-02 {time}\t1\t1\t1\t{close}\t1") for time, close in bars[:2] + bars[3:]]
+    spark.createDataFrame(rows, "received_at string, value string").selectExpr("cast(received_at as timestamp) received_at", "value").write.parquet(
+        f"{scratch_dir}/tick_lines.parquet")
+    assert [r.close_sum for r in plans.window_close_sum(spark, scratch_dir).orderBy("window_start").collect()] == [2e12 + 5, 7]
+    assert [r.close_sum for r in streams.stream_window_close_sum(spark, scratch_dir).collect()] == [2e12 + 5]
+    day = plans.moving_average_signals(spark, scratch_dir).first()
+    assert (day.fast, day.slow, day.signal) == ((2e12 + 12) / 3, (2e12 + 12) / 3, "hold")
+    huge = spark.createDataFrame([("A", f"2024-01-02 {time}", float(close)) for time, close in bars], "symbol string, datetime string, close double")
+    assert prices.window_close_sum(huge.withColumn("datetime", F.col("datetime").cast("timestamp"))).agg(F.max("close_sum")).first()[0] == 1e300
 
 
 def test_story_files_with_spaces_keep_their_text(spark, tmp_path):
