@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from skiff.operators import corpus, tagger
+from skiff.operators import sentences, tagger
 from skiff.plans import clicks, text
 from skiff.sources.tables import read_table
 from tests.compare import duck
@@ -36,7 +36,7 @@ def test_keyed_estimates_within_bound(spark, sf001, job, sql):
 def test_split_sentences_on_made_up_text(spark):
     stories = spark.createDataFrame([("D", "Hello there. How are you? Fine!"), ("E", "")],
                                     "doc_id string, text string")
-    rows = corpus.split_sentences(stories).collect()
+    rows = sentences.split_sentences(stories, sentences.SentenceSplitter([])).collect()
     assert [(r.doc_id, r.sentence_no, r.words) for r in rows] == [
         ("D", 0, ["Hello", "there"]), ("D", 1, ["How", "are", "you"]), ("D", 2, ["Fine"])]
 
