@@ -90,9 +90,7 @@ def _compare(members: DataFrame, vectors: DataFrame, count: bool) -> DataFrame:
     keys = ["grp", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in whole_groups(batches, keys):
-            if batch.empty:
-                continue
+        for batch in (same for whole in whole_groups(batches, keys) for _, same in whole.groupby(whole["embedding"].map(len))):
             unit, ids = unit_vectors(batch["embedding"]), batch["id"].to_numpy()
             copies, side = batch["copies"].to_numpy(), batch["side"].to_numpy()
             starts = np.flatnonzero(np.r_[True, (batch[keys].to_numpy()[1:] != batch[keys].to_numpy()[:-1]).any(axis=1)])

@@ -5,6 +5,8 @@ All of them are made up. A page is a list of (markup, 1 if it is main text else
 
 from __future__ import annotations
 
+import re
+
 ARTICLES = (
     ("<article>", "</article>"),
     ("<main>", "</main>"),
@@ -63,3 +65,28 @@ def labelled_pages() -> list[list[tuple[str, int]]]:
                           (opening + text, 1), part(7), ("<p>One more thing.</p>" + closing, 1), part(15), part(3), ("</body></html>", 0)])
             turn += 1
     return pages
+
+
+# Frames whose names say nothing, and sentences that lengthen the articles in them.
+PLAIN = (("<div>", "</div>"), ("<section>", "</section>"), ("<div><div>", "</div></div>"), ("<table><tr><td>", "</td></tr></table>"),
+         ('<div class="x7 row">', "</div>"), ("", ""), ("", ""), ("", ""), ("", ""))
+LONGER = "<p>The day was clear. Nobody had come this way for weeks. Two of them stayed behind. It took an hour.</p>"
+
+
+def plain_pages() -> list[list[tuple[str, int]]]:
+    """Pages whose articles have no telling name, or no frame at all; on every other page
+    the parts around the article have none either."""
+    pages, turn = [], 0
+    for opening, closing in PLAIN:
+        body = ("<html><body>", 0 if opening else 1)
+        for text in TEXTS:
+            beside = [BESIDE[(turn + i) % len(BESIDE)] for i in (0, 5, 10, 15, 3)]
+            if turn % 2:
+                beside = [re.sub(r"<div [^>]*>", "<div>", re.sub(r"<(/?)(?:nav|header|footer|aside|section)\b[^>]*>", r"<\1div>", part)) for part in beside]
+            parts = [(part, 0) for part in beside]
+            text += LONGER * (turn % 7)
+            if turn // 2 % 2 and not opening:  # the text stands in the page's body itself
+                text = re.sub("</?p>", "<br>", text)
+            pages.append([body, *parts[:3], (opening + text + closing, 1), *parts[3:], ("</body></html>", 0)])
+            turn += 1
+    return pages

@@ -135,8 +135,8 @@ def train(labelled: DataFrame, max_rows: int = 6000) -> ByteNetwork:
     """A network fitted to ``labelled`` (text, lang).
 
     Learns from one window each of at most about ``max_rows`` rows, spread
-    evenly over the languages and chosen by a hash of the text. Rows with a
-    null text or language are ignored; without any row, every text is
+    evenly over the languages and chosen by a hash of the text, copies of a text
+    once. Rows with a null text or language are ignored; without any row, every text is
     undetermined."""
     rows = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string").alias("lang"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -147,7 +147,7 @@ def train(labelled: DataFrame, max_rows: int = 6000) -> ByteNetwork:
     start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1)))
     sample = (rows.where(draw < share[F.col("lang")] * 1_000_003)
               .select("lang", F.expr("text").substr(start.cast("int"), F.lit(WINDOW_BYTES)).alias("text"))
-              .limit(2 * max_rows).toPandas().sort_values(["lang", "text"]))
+              .distinct().orderBy(F.xxhash64("text"), "lang").limit(2 * max_rows).toPandas().sort_values(["lang", "text"]))
     languages = sorted(sizes)
     labels = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     return ByteNetwork(languages).fit([text.encode() for text in sample["text"]], labels)

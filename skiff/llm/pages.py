@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skiff.llm.labelled_pages import labelled_pages
+from skiff.llm.labelled_pages import labelled_pages, plain_pages
 
 # A quote opens a value only directly after "="; elsewhere it is a character like others.
 _MARKUP = re.compile(
@@ -23,6 +23,7 @@ _MARKUP = re.compile(
     r"(?P<attributes>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+)*+)>"
     r"|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_SENTENCE_END = re.compile(r"[.!?…](?=[\s\"'”’»)]|\Z)")
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -68,7 +69,7 @@ class Tree:
     stretches of text between their borders in page order."""
 
     def __init__(self):
-        self.parents, self.depths, self.names, self.linked, self.sizes = [-1], [0], [["root"]], [0], [0]
+        self.parents, self.depths, self.names, self.linked, self.sizes, self.marks = [-1], [0], [["root"]], [0], [0], [0]
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.in_link = False
@@ -92,6 +93,7 @@ class Tree:
             node, size = self.open[-1][1], len(text)
             self.sizes[node] += size
             self.linked[node] += size * self.in_link
+            self.marks[node] += 0 if self.in_link else len(_SENTENCE_END.findall(text))
 
     def _element(self, tag: str, end: bool, attributes: str) -> None:
         if tag in INLINE:
@@ -120,6 +122,7 @@ class Tree:
             self.names.append([f"<{tag}>", *words])
             self.linked.append(0)
             self.sizes.append(0)
+            self.marks.append(0)
             self.open.append((tag, len(self.parents) - 1))
         self.blocks.append((self.open[-1][1], []))
 
@@ -128,11 +131,28 @@ class Tree:
         return [[*names, "links"] if size and 2 * link > size else names
                 for names, size, link in zip(self.names, self.sizes, self.linked)]
 
+    def text_features(self) -> list[list[str]]:
+        """``features``, and how many sentences a node and its descendants have, and how
+        much of its parent's and of the page's sentences that is."""
+        sentences = self.marks.copy()
+        for node in range(len(sentences) - 1, 0, -1):
+            sentences[self.parents[node]] += sentences[node]
+        found = []
+        for names, own, n, parent in zip(self.features(), self.marks, sentences, self.parents):
+            found.append([*names, f"sentences {min(n.bit_length(), 5)}", f"of parent {_share(n, sentences[max(parent, 0)])}",
+                          f"of page {_share(n, sentences[0])}", f"own {min(own.bit_length(), 2)}"])
+        return found
+
     def text(self, content: np.ndarray) -> str:
         lines = (" ".join(html.unescape("".join(parts)).split()) for node, parts in self.blocks if parts and content[node])
         return "\n".join(filter(None, lines))
 
 
+def _share(part: int, whole: int) -> int:
+    """0 for none, then 1 to 4 for up to a tenth, a third, two thirds and all."""
+    return 0 if not part else 1 + (10 * part > whole) + (3 * part > whole) + (3 * part > 2 * whole)
+
+
 def log_sum(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(x[..., 0], x[..., 1])
 
@@ -141,7 +161,8 @@ class ContentModel:
     """Every node is content or not. Names of a node favour one of them, and a
     potential between parent and child favours equal ones."""
 
-    def __init__(self):
+    def __init__(self, features: Callable[[Tree], list[list[str]]] = Tree.features):
+        self.features = features
         self.index: dict[str, int] = {}
         self.weights = np.zeros(0)
         self.pair = np.zeros((2, 2))  # parent, child
@@ -168,7 +189,7 @@ class ContentModel:
 
     def fit(self, trees: list[tuple[Tree, np.ndarray]], steps: int = 1000, rate: float = 0.3, decay: float = 3e-4) -> ContentModel:
         """Gradient ascent on the likelihood of labelled nodes."""
-        features = [own for tree, _ in trees for own in tree.features()]
+        features = [own for tree, _ in trees for own in self.features(tree)]
         for own in features:
             for name in own:
                 self.index.setdefault(name, len(self.index))
@@ -188,13 +209,33 @@ class ContentModel:
 
     def extract(self, pages: list[str]) -> list[str]:
         """The text of the nodes that are more likely content than not."""
-        trees = [Tree().feed(page) for page in pages]
+        return self.extract_from([Tree().feed(page) for page in pages])
+
+    def extract_from(self, trees: list[Tree]) -> list[str]:
+        if not trees:
+            return []
         parents, depths, starts = joined(trees)
-        single, _ = self.beliefs(self._unary([own for tree in trees for own in tree.features()]), parents, depths)
+        single, _ = self.beliefs(self._unary([own for tree in trees for own in self.features(tree)]), parents, depths)
         content = single[:, 1] > single[:, 0]
         return [tree.text(content[start:start + len(tree.parents)]) for tree, start in zip(trees, starts)]
 
 
+class Extractor:
+    """Reads main texts by the names of a page's elements and, where no name tells of
+    one, by what their texts are like."""
+
+    def __init__(self):
+        self.by_name, self.by_text = trained_model(), trained_model(by_text=True)
+
+    def extract(self, pages: list[str]) -> list[str]:
+        trees = [Tree().feed(page) for page in pages]
+        texts = self.by_name.extract_from(trees)
+        left = [i for i, text in enumerate(texts) if not text and any(trees[i].marks)]
+        for i, text in zip(left, self.by_text.extract_from([trees[i] for i in left])):
+            texts[i] = text
+        return texts
+
+
 def joined(trees: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parents and depths of many trees as one forest, and each tree's start."""
     starts = np.cumsum([0, *(len(tree.parents) for tree in trees)])[:-1]
@@ -203,16 +244,17 @@ def joined(trees: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @cache
-def trained_model() -> ContentModel:
-    """The model fitted to the library's labelled pages."""
+def trained_model(by_text: bool = False) -> ContentModel:
+    """The model fitted to the library's labelled pages: those with telling names or,
+    ``by_text``, those without, whose texts are described as well."""
     trees = []
-    for parts in labelled_pages():
+    for parts in plain_pages() if by_text else labelled_pages():
         tree, labels = Tree(), [0]
         for markup, content in parts:
             tree.feed(markup)
             labels += [content] * (len(tree.parents) - len(labels))
         trees.append((tree, np.array(labels)))
-    return ContentModel().fit(trees)
+    return ContentModel(Tree.text_features if by_text else Tree.features).fit(trees)
 
 
 def main_text(page: str | Column = "html", at_once: int = 200) -> Column:
@@ -222,7 +264,7 @@ def main_text(page: str | Column = "html", at_once: int = 200) -> Column:
     Character references are decoded, white space within a block becomes one
     space, and blocks stand on lines of their own. Null, empty and text-free
     pages give an empty text."""
-    model = trained_model()
+    model = Extractor()
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -84,7 +84,8 @@ class OrdinalModel:
 def train(rated: DataFrame, max_rows: int = 5000) -> OrdinalModel:
     """A model fitted to ``rated`` (text, grade), grades counted from 0.
 
-    Learns from at most about ``max_rows`` rows, chosen by a hash of the text.
+    Learns from at most about ``max_rows`` rows, chosen by a hash of the text;
+    copies of a text count once for each grade.
     Rows with a null grade are ignored; without any, all texts have grade 0."""
     rated = rated.where("grade is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("grade").cast("int"))
     rows = rated.count()
@@ -93,7 +94,8 @@ def train(rated: DataFrame, max_rows: int = 5000) -> OrdinalModel:
         for batch in batches:
             yield pd.DataFrame({"grade": batch["grade"], "words": [features(text).astype(np.int32) for text in batch["text"]]})
 
-    chosen = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * min(1, max_rows / max(1, rows))).limit(2 * max_rows)
+    chosen = rated.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= 1_000_003 * min(1, max_rows / max(1, rows)))
+    chosen = chosen.distinct().orderBy(F.xxhash64("text"), "grade").limit(2 * max_rows)
     sample = chosen.mapInPandas(hashed, "grade int, words array<int>").toPandas()
     if sample.empty:
         return OrdinalModel(1)

@@ -140,6 +140,23 @@ def test_main_text(spark):
     assert [r[0] for r in rows.select(pages.main_text()).collect()][:3] == ["On & on\nOne two three", "", ""]
 
 
+# Made-up pages without telling names.
+@pytest.mark.parametrize("opening, closing", [("<div>", "</div>"), ("<section>", "</section>"), ('<div class="prose">', "</div>"), ("", ""),
+                                              ("<table><tr><td>", "</td></tr></table>"), ("<div><div>", "</div></div>")])
+def test_articles_without_a_name(opening, closing):
+    page = f"<body><div><a href=/>Home</a> <a href=/n>News</a></div>{opening}<h1>T</h1><p>One two. Three four.</p><p>Five six.</p>{closing}<footer>Legal</footer>"
+    assert pages.Extractor().extract([page]) == ["T\nOne two. Three four.\nFive six."]
+
+
+def test_most_pages_keep_their_article_without_names(spark, sf001):
+    whole = [r.html or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
+    bare = [re.sub(r"""\s(class|id|role)=("[^"]*"|'[^']*'|[^\s>]+)""", "", re.sub(r"<(/?)(article|main)\b", r"<\1div", page)) for page in whole]
+    extractor = pages.Extractor()
+    kept = [sum(map(len, set(a.split("\n")) & set(b.split("\n")))) > 0.5 * sum(map(len, set(a.split("\n")))) or not a
+            for a, b in zip(extractor.extract(whole), extractor.extract(bare))]
+    assert sum(kept) > 0.95 * len(kept)
+
+
 # Made-up markup with stray quotes, and with elements that lack an end tag.
 @pytest.mark.parametrize("markup, text", [
     ('<a href="x"">o</a>ne', "one"), ("<b title=don't>one</b>", "one"), ('<b class="x" ">one</b>', "one"),
@@ -149,7 +166,7 @@ def test_main_text(spark):
     ("<object><object>no</object>no</object>one", "one"), ("<button-row>one</button-row>", "one")])
 def test_broken_markup_hides_no_text(markup, text):
     page = f"<article><h1>Title</h1><div>{markup}</div><p>It's two.</p><p>\"Three\", she said.</p></article><div class='footer'>Legal</div>"
-    assert pages.trained_model().extract([page]) == [f'Title\n{text}\nIt\'s two.\n"Three", she said.']
+    assert pages.Extractor().extract([page]) == [f'Title\n{text}\nIt\'s two.\n"Three", she said.']
 
 
 def test_messages_on_a_tree_equal_enumeration():
@@ -190,3 +207,22 @@ def test_languages_and_grades_on_held_out_texts(spark, sf001):
     graded = labelled.where(held).select("toxic", quality.graded(model, 1).alias("g")).toPandas()
     assert ((graded["g"].map(lambda g: g["tail"]) < 0.5) == (graded["toxic"] == 1)).mean() > 0.93
     assert re.fullmatch("und", language.train(labelled.where("false").selectExpr("text", "'x' lang")).predict(pd.Series(["a"]))["lang"][0])
+
+
+def test_vectors_of_two_lengths(spark):
+    random = np.random.default_rng(2)
+    base = {n: random.normal(size=n) for n in (5, 9, 16)}
+    vectors = [(base[n] + random.normal(size=n) * 0.01).tolist() for n in (5, 9, 16) for _ in range(30)]
+    rows = [(i, v, 0) for i, v in enumerate(vectors)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, component_id int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 29, i - i % 30) for i in range(90)}
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    rng = np.random.default_rng(4)
+    kinds = {"aa": "river stone cloud field quiet north meadow".split(), "bb": "zjebra kvarok pilzny drzewo mlaka szyna brzeg".split()}
+    texts = [(" ".join(rng.choice(words, 12)), lang) for lang, words in kinds.items() for _ in range(400)]
+    hash_of = spark.createDataFrame(texts, "text string, lang string").selectExpr("text", "lang", "pmod(xxhash64(text), 1000003) h").orderBy("h").where("lang = 'aa'")
+    copied = [(hash_of.first().text, "aa")] * 20_000
+    network = language.train(spark.createDataFrame(texts + copied, "text string, lang string"), max_rows=600)
+    assert network.predict(pd.Series([" ".join(words) for words in kinds.values()]))["lang"].tolist() == ["aa", "bb"]
