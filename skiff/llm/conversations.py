@@ -206,7 +206,9 @@ def audit(conversations: DataFrame) -> DataFrame:
     Null texts are blank, null roles are none of the three. The result is stored.
     Only two characters a turn come together for a conversation; its audit, a
     single value of the result, has one."""
-    whole = _blocks(conversations).groupBy("conv_id").agg(
+    # The rows are small, but each takes a search, so they are spread over all tasks.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = _blocks(conversations).repartition(tasks, "conv_id").groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("block", "faults"))).alias("parts"),
         F.coalesce(F.max("high") - F.min("low") + 1 - F.sum("numbers"), F.lit(0)).alias("gaps"))
     found = whole.withColumn("found", F.pandas_udf(_audited, _AUDIT)("parts.faults"))
