@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skiff.operators import blocked_filter
 from skiff.operators import sketches as sk
-from skiff.session import ensure_utc
+from skiff.session import ensure_utc, run_folder
 from skiff.sources.feeds import parse_click_lines as parse_lines
 from skiff.sources.tables import read_table
 
@@ -127,3 +128,36 @@ firsts AS (SELECT sender, min(b) AS b FROM c GROUP BY sender),
 buckets AS (SELECT DISTINCT b FROM c)
 SELECT k.b, (SELECT count(*) FROM firsts f WHERE f.b <= k.b) FROM buckets k
 """
+
+
+def publish_seen_senders(days: DataFrame, path: str, blocks: int) -> None:
+    """Write the filters of the senders of ``days`` (day, sender) seen so far as a table:
+    (block, day, until, bits). A row holds for the days after ``day`` up to ``until``,
+    the next day on which the block changes (null: all later ones)."""
+    by_day = Window.partitionBy("block").orderBy("day")
+    daily = blocked_filter.build_filter(days, "sender", blocks, "day")
+    seen = daily.select("block", "day", F.lead("day").over(by_day).alias("until"), F.bit_or("bits").over(by_day).alias("bits"))
+    seen.write.parquet(path)
+
+
+def judge_senders(days: DataFrame, seen: DataFrame, blocks: int) -> DataFrame:
+    """(day, senders, returning, new_senders) of ``days`` (day, sender; each pair once), by
+    the published filters ``seen``. A sender who returns is never taken for a new one."""
+    now, before = days.withColumn("_block", blocked_filter.block_of(F.col("sender"), blocks)).alias("n"), seen.alias("s")
+    joined = now.join(before, F.expr("n._block = s.block and s.day < n.day and (s.until is null or n.day <= s.until)"), "left")
+    returning = F.count_if(blocked_filter.holds(F.col("s.bits"), F.col("n.sender")))
+    return joined.groupBy("n.day").agg(F.count("*").alias("senders"), returning.alias("returning")).withColumn(
+        "new_senders", F.col("senders") - F.col("returning"))
+
+
+def returning_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning senders per day, judged by compact filters of the senders seen on
+    earlier days, which are published as a table that other jobs can read."""
+    folder = run_folder(spark, "returning_senders")
+    clicks = parse_click_lines(spark, data_dir).where("ts is not null and sender is not null")
+    clicks.select(F.to_date("ts").alias("day"), "sender").distinct().write.parquet(f"{folder}/days")
+    days = spark.read.parquet(f"{folder}/days")
+    # A tenth more than estimated, as the estimate may be a few percent too low.
+    blocks = blocked_filter.block_count(int(1.1 * days.agg(F.approx_count_distinct("sender", 0.02)).first()[0]) + 1)
+    publish_seen_senders(days, f"{folder}/seen", blocks)
+    return judge_senders(days, spark.read.parquet(f"{folder}/seen"), blocks)
