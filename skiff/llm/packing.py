@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,33 +89,150 @@ def best_filling(counts: np.ndarray, room: int) -> dict[int, int]:
     return filling
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.DataFrame:
-    """Where the pieces of each length go: (length, rank, sequence, per_sequence, offset).
+Packing = list[tuple[dict[int, int], int]]  # fillings (pieces of each length), and how many sequences have each
 
-    The n-th piece of a length, counted from 0, belongs to the last row with
-    rank <= n. Works on the number of pieces of each length, so its input has
-    at most ``capacity`` rows whatever the corpus size. Bin completion: the
-    longest piece left opens a sequence, the best filling around it is found,
-    and that pattern is repeated as often as its lengths last."""
+
+def sequences_in(packing: Packing) -> int:
+    return sum(times for _, times in packing)
+
+
+def best_fit_decreasing(counts: dict[int, int], capacity: int) -> Packing:
+    """Every piece, from the longest on, goes where it leaves least room; else it opens a
+    sequence. Sequences with equal contents are handled together."""
+    groups: dict[int, list[tuple[dict[int, int], int]]] = {}
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            room = min((r for r in groups if r >= length), default=None)
+            filling, times = groups[room].pop() if room is not None else ({}, left)
+            if room is not None and not groups[room]:
+                del groups[room]
+            room = capacity if room is None else room
+            copies = min(room // length, left)
+            taken = min(times, left // copies)
+            if taken < times and filling:
+                groups.setdefault(room, []).append((filling, times - taken))
+            groups.setdefault(room - copies * length, []).append((filling | {length: copies}, taken))
+            left -= copies * taken
+    return [group for same in groups.values() for group in same]
+
+
+def bin_completion(counts: dict[int, int], capacity: int) -> Packing:
+    """The longest piece left opens a sequence, the best filling around it is found, and
+    that pattern is repeated as often as its lengths last."""
     left = np.zeros(capacity + 1, np.int64)
     for length, count in counts.items():
         left[length] = count
-    used = np.zeros(capacity + 1, np.int64)
-    rows, sequence = [], 0
+    packing = []
     while left.any():
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
         filling = best_filling(left, capacity - longest)
         left[longest] += 1
         filling[longest] = filling.get(longest, 0) + 1
-        lengths, copies = np.array(sorted(filling.items())).T
-        times = int((left[lengths] // copies).min())
+        times = min(int(left[length]) // copies for length, copies in filling.items())
+        for length, copies in filling.items():
+            left[length] -= copies * times
+        packing.append((filling, times))
+    return packing
+
+
+def undominated_fillings(left: Counter, room: int) -> Iterator[tuple[int, tuple[int, ...]]]:
+    """(waste, lengths) of the ways to fill ``room`` that no other one dominates: no piece
+    left over could take the place of one or several of a filling's pieces that are not longer
+    together."""
+    lengths = sorted((n for n in left if left[n] and n <= room), reverse=True)
+
+    def fill(i: int, room: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, tuple[int, ...]]]:
+        while i < len(lengths) and lengths[i] > room:
+            i += 1
+        if i == len(lengths):
+            spare = [n for n in lengths if chosen.count(n) < left[n]]
+            sums = {0: 0}  # total of some of the pieces: the most pieces that give it
+            for piece in chosen:
+                sums |= {total + piece: max(n + 1, sums.get(total + piece, 0)) for total, n in sums.items()}
+            if not any(total <= n <= total + room and (n > total or pieces > 1) for n in spare for total, pieces in sums.items()):
+                yield room, chosen
+            return
+        for copies in range(min(left[lengths[i]], room // lengths[i]), -1, -1):
+            yield from fill(i + 1, room - copies * lengths[i], chosen + (lengths[i],) * copies)
+
+    return fill(0, room, ())
+
+
+def branch_and_bound(counts: dict[int, int], capacity: int, sequences: int, max_steps: int) -> Packing | None:
+    """Pack the pieces into so many ``sequences`` at most, or None if that can't be done
+    or isn't found in ``max_steps`` fillings.
+
+    Each step branches on the undominated fillings around the longest piece left, those
+    that waste least first. A branch ends once more is wasted than so few sequences allow."""
+    left, steps = Counter(counts), 0
+
+    def complete(spare: int) -> Packing | None:
+        nonlocal steps
+        longest = max((n for n in left if left[n]), default=0)
+        if not longest:
+            return []
+        left[longest] -= 1
+        options = []
+        for waste, filling in undominated_fillings(left, capacity - longest):
+            steps += 1
+            if waste <= spare:
+                options.append((waste, filling))
+            if steps > max_steps:
+                break
+        for waste, filling in sorted(options, key=lambda option: (option[0], len(option[1]))):
+            if steps > max_steps:
+                break
+            left.subtract(filling)
+            rest = complete(spare - waste)
+            left.update(filling)
+            if rest is not None:
+                left[longest] += 1
+                return [(dict(Counter((longest, *filling))), 1), *rest]
+        left[longest] += 1
+        return None
+
+    spare = sequences * capacity - sum(n * count for n, count in counts.items())
+    return complete(spare) if spare >= 0 else None
+
+
+def fewest_sequences(counts: dict[int, int], capacity: int, max_steps: int = 20_000, max_pieces: int = 400) -> Packing:
+    """The best packing found. The better one of best-fit decreasing and greedy bin
+    completion is the first incumbent. While it has more sequences than the tokens need,
+    branch-and-bound looks for one sequence less: for all pieces if they are
+    ``max_pieces`` at most, else for those in sequences that waste most, with some full ones."""
+    best = min((best_fit_decreasing(counts, capacity), bin_completion(counts, capacity)), key=sequences_in)
+    needed = -(-sum(n * count for n, count in counts.items()) // capacity)
+    while sequences_in(best) > needed:
+        kept, opened, pieces = [], Counter(), 0
+        for filling, times in sorted(best, key=lambda p: sum(n * copies for n, copies in p[0].items())):
+            size = sum(filling.values())
+            taken = min(times, (max_pieces - pieces) // size)
+            pieces += taken * size
+            opened.update({n: copies * taken for n, copies in filling.items() if taken})
+            kept += [(filling, times - taken)] if times > taken else []
+        better = branch_and_bound(opened, capacity, sequences_in(best) - sequences_in(kept) - 1, max_steps)
+        if better is None:
+            break
+        best = kept + better
+    return best
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.DataFrame:
+    """Where the pieces of each length go: (length, rank, sequence, per_sequence, offset).
+
+    The n-th piece of a length, counted from 0, belongs to the last row with
+    rank <= n. Works on the number of pieces of each length, so its input has
+    at most ``capacity`` rows whatever the corpus size."""
+    used = np.zeros(capacity + 1, np.int64)
+    rows, sequence = [], 0
+    for filling, times in fewest_sequences(counts, capacity):
         offset = 0
-        for length, n in zip(lengths[::-1], copies[::-1]):
-            rows.append((int(length), int(used[length]), sequence, int(n), offset))
-            offset += int(length * n)
-            used[length] += n * times
-            left[length] -= n * times
+        for length, copies in sorted(filling.items(), reverse=True):
+            rows.append((length, int(used[length]), sequence, copies, offset))
+            offset += length * copies
+            used[length] += copies * times
         sequence += times
     return pd.DataFrame(rows, columns=["length", "rank", "sequence", "per_sequence", "offset"], dtype="int64")
 
@@ -127,8 +245,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     as they are, but for earlier columns named sequence_id and offset. Only the
     number of pieces of each length reaches the driver. Pieces are numbered
     within their length in groups, so that a frequent length is no hot key."""
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn(
-        "_group", F.pmod(F.monotonically_increasing_id(), F.lit(_RANK_GROUPS)).cast("int")))
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_id", F.monotonically_increasing_id()).withColumn(
+        "_group", (F.col("_id") % _RANK_GROUPS).cast("int")))
     sizes = pieces.groupBy("length", "_group").count().toPandas().sort_values(["length", "_group"])
     plan = plan_sequences(sizes.groupby("length")["count"].sum().to_dict(), capacity).sort_values(["length", "rank"])
     sizes["before"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
@@ -146,6 +264,6 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         return pd.DataFrame({"sequence_id": plan["sequence"][row] + nth // plan["per_sequence"][row],
                              "offset": plan["offset"][row] + nth % plan["per_sequence"][row] * length})
 
-    numbered = pieces.withColumn("_number", F.row_number().over(Window.partitionBy("length", "_group").orderBy(F.lit(0))))
+    numbered = pieces.withColumn("_number", F.row_number().over(Window.partitionBy("length", "_group").orderBy("_id")))
     placed = numbered.withColumn("_place", place("length", "_group", "_number"))
-    return placed.select(*[c for c in pieces.columns if c != "_group"], "_place.sequence_id", "_place.offset")
+    return placed.select(*[c for c in pieces.columns if c not in ("_id", "_group")], "_place.sequence_id", "_place.offset")

@@ -226,3 +226,45 @@ def test_copies_of_one_text_do_not_fill_the_sample(spark):
     copied = [(hash_of.first().text, "aa")] * 20_000
     network = language.train(spark.createDataFrame(texts + copied, "text string, lang string"), max_rows=600)
     assert network.predict(pd.Series([" ".join(words) for words in kinds.values()]))["lang"].tolist() == ["aa", "bb"]
+
+
+def least_sequences(lengths, capacity):
+    """The fewest sequences for a few pieces, by trying all ways."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            at = rooms.index(room)
+            place(i + 1, rooms[:at] + [room - lengths[i]] + rooms[at + 1:])
+        place(i + 1, rooms + [capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_of_few_pieces_is_the_best():
+    random = np.random.default_rng(6)
+    cases = [[9, 9, 8, 8, 7, 7, 6, 4]] + [sorted(random.integers(2, 14, random.integers(1, 11)).tolist(), reverse=True) for _ in range(150)]
+    for lengths in cases:
+        counts = {n: lengths.count(n) for n in lengths}
+        assert packing.sequences_in(packing.fewest_sequences(counts, 20)) == least_sequences(lengths, 20), lengths
+
+
+def test_packing_never_needs_more_than_best_fit():
+    random = np.random.default_rng(8)
+    for size in (50, 500, 5000, 100_000):
+        lengths = np.minimum(random.lognormal(6.5, 0.8, size).astype(int) + 1, 2048)
+        counts = dict(zip(*(a.tolist() for a in np.unique(lengths, return_counts=True))))
+        found = packing.fewest_sequences(counts, 2048)
+        total = {}
+        for filling, times in found:
+            assert sum(n * copies for n, copies in filling.items()) <= 2048 and times > 0
+            for n, copies in filling.items():
+                total[n] = total.get(n, 0) + copies * times
+        assert total == counts and packing.sequences_in(found) <= packing.sequences_in(packing.best_fit_decreasing(counts, 2048))
