@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skiff.session import lookup_side
+
 WATCHED_SYMBOLS = ("QRTZ", "MELD")
 WINDOW = "10 minutes"
 INDICATOR_SCALE = 1000.0
@@ -138,7 +140,13 @@ def daily_moving_averages(ticks: DataFrame, fast_days: int = 10, slow_days: int
              .agg(F.sum(cents(F.col("close"))).alias("cents"), F.sum(beyond_cents(F.col("close"))).alias("beyond"),
                   F.count(F.lit(1)).alias("n"))
              .withColumn("d", F.unix_date("day")))
-    by_day = Window.partitionBy("symbol").orderBy("d")
+    return _trailing_sums(daily, "d", fast_days, slow_days)
+
+
+def _trailing_sums(daily: DataFrame, number: str, fast_days: int, slow_days: int) -> DataFrame:
+    """Sums of cents, beyond and n over the fast and the slow span ending with each
+    day, days being counted by ``number``."""
+    by_day = Window.partitionBy("symbol").orderBy(number)
     spans = {"fast": by_day.rangeBetween(-(fast_days - 1), 0), "slow": by_day.rangeBetween(-(slow_days - 1), 0)}
     return daily.select("symbol", "day", *[F.sum(name).over(span).alias(f"{key}_{name}")
                                            for key, span in spans.items() for name in ("cents", "beyond", "n")])
@@ -203,3 +211,55 @@ def backtest(signals: DataFrame, prices: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count_if("trade").alias("trades"),
         F.when(F.count_if(earning & (F.col("price") == 0)) == 0, growth - 1).alias("strategy_return"),
         (F.try_divide(F.max_by("price", "day"), F.min_by("price", "day")) - 1).alias("holding_return"))
+
+
+def moving_average_crossings(ticks: DataFrame, calendar: DataFrame, fast_days: int = 10, slow_days: int = 40) -> DataFrame:
+    """Days on which a symbol's fast mean close passes its slow one, as buys (now
+    above) and sells (now below).
+
+    Days are the trading days of ``calendar`` (day), with or without ticks, from the
+    symbol's first tick to its last; ticks on other days don't count. Days with no
+    close in the fast span, or with equal means, are passed over: a crossing is judged
+    against the last day before them. Ticks are summed per symbol and day first, so all
+    later steps see at most one row per symbol and trading day."""
+    days = lookup_side(calendar.select("day", F.row_number().over(Window.orderBy("day")).alias("number")))
+    sums = (valid_ticks(ticks, need_close=True).groupBy("symbol", F.to_date("datetime").alias("day"))
+            .agg(F.sum(cents(F.col("close"))).alias("cents"), F.sum(beyond_cents(F.col("close"))).alias("beyond"),
+                 F.count(F.lit(1)).alias("n")).join(days, "day").drop("day"))
+    following = F.lead("number").over(Window.partitionBy("symbol").orderBy("number"))
+    steps = F.sequence(F.lit(0), F.coalesce(following - F.col("number") - 1, F.lit(0)))
+    own = F.col("step") == 0
+    filled = sums.withColumn("steps", steps).withColumn("step", F.explode("steps")).select(
+        "symbol", (F.col("number") + F.col("step")).alias("number"),
+        *[F.when(own, F.col(name)).alias(name) for name in ("cents", "beyond")], F.when(own, F.col("n")).otherwise(0).alias("n"))
+    means = _trailing_sums(filled.join(days, "number"), "number", fast_days, slow_days)
+    told = means.select("symbol", "day", mean_price("fast").alias("fast"), mean_price("slow").alias("slow"),
+                        compare_means().alias("comparison")).where("comparison != 'Equal'")
+    before = F.lag("comparison").over(Window.partitionBy("symbol").orderBy("day"))
+    return (told.withColumn("before", before).where("comparison != before")
+            .select("symbol", "day", "fast", "slow", trade_signal(F.col("comparison"), above="buy").alias("signal")))
+
+
+def due_bars(calendar: DataFrame, minutes: int = 15) -> DataFrame:
+    """The bars that a calendar (day, opens_at, closes_at) calls for: each one's start,
+    its number, and the starts of the bars before and after it."""
+    starts = F.sequence("opens_at", F.expr("closes_at - interval 1 microsecond"), F.expr(f"interval {minutes} minutes"))
+    bars = calendar.where("opens_at < closes_at").select(F.explode(starts).alias("bar")).distinct()
+    in_order = Window.orderBy("bar")
+    return bars.select("bar", F.row_number().over(in_order).alias("number"),
+                       F.lag("bar").over(in_order).alias("before"), F.lead("bar").over(in_order).alias("after"))
+
+
+def missing_bars(ticks: DataFrame, calendar: DataFrame, minutes: int = 15) -> DataFrame:
+    """Gaps in each symbol's bars, as ranges to fetch again: the first and last missing
+    bar and how many are missing. A bar has arrived with a non-null close; only bars due
+    between a symbol's first and last arrived bar can be missing.
+
+    Arrived bars are numbered by the calendar and compared with the one before, so
+    missing bars are counted without being built."""
+    due = lookup_side(due_bars(calendar, minutes))
+    arrived = (valid_ticks(ticks, need_close=True).select("symbol", F.col("datetime").alias("bar")).distinct().join(due, "bar"))
+    in_order = Window.partitionBy("symbol").orderBy("number")
+    gaps = arrived.select("symbol", F.lag("after").over(in_order).alias("first_bar"), F.col("before").alias("last_bar"),
+                          (F.col("number") - F.lag("number").over(in_order) - 1).cast("long").alias("bars"))
+    return gaps.where("bars > 0")

@@ -165,3 +165,47 @@ SELECT symbol, min(day), max(day), count(*) FILTER (WHERE trade),
   arg_max(price, day) / nullif(arg_min(price, day), 0) - 1
 FROM days GROUP BY symbol
 """
+
+
+def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a symbol's 10-day mean close crosses its 40-day mean, in trading days."""
+    return px.moving_average_crossings(_ticks(spark, data_dir), read_table(spark, data_dir, "trading_days"))
+
+
+MOVING_AVERAGE_CROSSINGS_SQL = f"""
+WITH {PARSED_TICKS_SQL},
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS k FROM trading_days),
+counted AS (
+  SELECT symbol, k, sum(round(close * 100)::BIGINT) AS c, count(*) AS n FROM ticks JOIN days ON CAST(datetime AS DATE) = day
+  WHERE symbol IS NOT NULL AND close IS NOT NULL GROUP BY ALL
+),
+spans AS (SELECT symbol, min(k) AS a, max(k) AS b FROM counted GROUP BY ALL),
+means AS (
+  SELECT symbol, day, sum(c) FILTER (t.k > d.k - 10) AS fc, sum(n) FILTER (t.k > d.k - 10) AS fn, sum(c) AS sc, sum(n) AS sn
+  FROM spans JOIN days d ON d.k BETWEEN a AND b JOIN counted t USING (symbol) WHERE t.k BETWEEN d.k - 39 AND d.k GROUP BY ALL
+),
+sides AS (SELECT *, sign(fc::HUGEINT * sn - sc::HUGEINT * fn) AS side FROM means WHERE fn > 0 AND fc::HUGEINT * sn <> sc::HUGEINT * fn)
+SELECT symbol, day, fc / fn / 100.0, sc / sn / 100.0, CASE WHEN side > 0 THEN 'buy' ELSE 'sell' END
+FROM sides QUALIFY side <> lag(side) OVER (PARTITION BY symbol ORDER BY day)
+"""
+
+
+def missing_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of 15-minute bars that the trading calendar calls for and that never arrived."""
+    return px.missing_bars(_ticks(spark, data_dir), read_table(spark, data_dir, "trading_days"))
+
+
+MISSING_PRICE_BARS_SQL = f"""
+WITH {PARSED_TICKS_SQL},
+due AS (
+  SELECT DISTINCT bar FROM (SELECT unnest(range(opens_at::TIMESTAMP, closes_at::TIMESTAMP, INTERVAL 15 MINUTE)) AS bar FROM trading_days)
+),
+arrived AS (SELECT DISTINCT symbol, bar FROM ticks JOIN due ON datetime = bar WHERE symbol IS NOT NULL AND close IS NOT NULL),
+spans AS (SELECT symbol, min(bar) AS a, max(bar) AS b FROM arrived GROUP BY symbol),
+expected AS (SELECT symbol, bar FROM spans JOIN due ON bar BETWEEN a AND b),
+marked AS (
+  SELECT e.symbol, e.bar, r.bar IS NULL AS missing, count(r.bar) OVER (PARTITION BY e.symbol ORDER BY e.bar) AS gap
+  FROM expected e LEFT JOIN arrived r ON r.symbol = e.symbol AND r.bar = e.bar
+)
+SELECT symbol, min(bar), max(bar), count(*) FROM marked WHERE missing GROUP BY symbol, gap
+"""
