@@ -174,8 +174,7 @@ class WindowedStream:
             limit = now.before_us - self.delay_us
             closed = merged.where(F.col("window_end_us") <= F.lit(limit))
             still_open = merged.where(F.col("window_end_us") > F.lit(limit))
-            self.finish_closed(closed).write.parquet(
-                f"{dirs.output}/batch_id={batch_id}/attempt={attempt}")
+            self.give_out(spark, dirs, closed, last, batch_id, attempt)
             still_open.write.parquet(f"{dirs.state}/open/v={batch_id}/attempt={attempt}")
             spark.createDataFrame([(now.max_us, now.last_us, now.before_us)], "max_us long, last_us long, before_us long"
                                   ).coalesce(1).write.parquet(f"{markers}/v={batch_id}-{attempt}")
@@ -183,6 +182,11 @@ class WindowedStream:
         finally:
             rows.unpersist()
 
+    def give_out(self, spark: SparkSession, dirs: RunDirs, closed: DataFrame, last: tuple[int, str] | None,
+                 batch_id: int, attempt: str) -> None:
+        """Write what a batch closed; ``last`` is the commit before it."""
+        self.finish_closed(closed).write.parquet(f"{dirs.output}/batch_id={batch_id}/attempt={attempt}")
+
     def emitted(self, spark: SparkSession, dirs: RunDirs, static_template: DataFrame) -> DataFrame:
         """Every window that is complete after the committed batches of this run
         folder."""

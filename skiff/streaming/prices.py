@@ -36,8 +36,9 @@ def _rows(ticks: DataFrame, symbols=None, need_close: bool = False) -> DataFrame
     return rows.select("received_at", "symbol", "datetime", "close")
 
 
-def _inputs(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False,
-            files_per_trigger: int | None = None, lines: DataFrame | None = None):
+def price_feed(spark: SparkSession, data_dir: str, symbols=None, need_close: bool = False,
+               files_per_trigger: int | None = None, lines: DataFrame | None = None):
+    """The ticks that a job needs, as a stream and as the rows stored so far."""
     ensure_utc(spark)
     if lines is None:
         feed, stored = stream_table(spark, data_dir, "tick_lines", files_per_trigger), read_table(spark, data_dir, "tick_lines")
@@ -83,7 +84,7 @@ def _reciprocal_lines(closed: DataFrame) -> DataFrame:
 def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Closed 10-minute close sums per symbol, each window emitted once."""
-    stream, static = _inputs(spark, data_dir, files_per_trigger=files_per_trigger)
+    stream, static = price_feed(spark, data_dir, files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_window_close_sum", run_dir)
     return close_sum_windows(_close_sums).run(spark, stream, static, dirs)
 
@@ -91,7 +92,7 @@ def stream_window_close_sum(spark: SparkSession, data_dir: str, run_dir: str | N
 def stream_indicator_join(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Fast and slow reciprocal indicators of QRTZ and MELD per closed window."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
+    stream, static = price_feed(spark, data_dir, px.WATCHED_SYMBOLS,
                              files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_indicator_join", run_dir)
     return close_sum_windows(_joined_indicators).run(spark, stream, static, dirs)
@@ -102,7 +103,7 @@ def price_signal_stream(spark: SparkSession, data_dir: str | None, run_dir: str
     """One ``(window start, signal, symbol)`` line per closed 10-minute
     window of QRTZ and MELD, from the reciprocal indicator. A stream of
     ``lines`` (received_at, value) takes the place of the folder's stored ones."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS,
+    stream, static = price_feed(spark, data_dir, px.WATCHED_SYMBOLS,
                              files_per_trigger=files_per_trigger, lines=lines)
     dirs = run_dirs(spark, "price_signal_stream", run_dir)
     return close_sum_windows(_reciprocal_lines).run(spark, stream, static, dirs)
@@ -144,7 +145,7 @@ def stream_moving_averages(spark: SparkSession, data_dir: str, run_dir: str | No
                             files_per_trigger: int | None = None) -> DataFrame:
     """Closed 40-day windows per symbol with their mean close and the mean
     close of their last 10 days."""
-    stream, static = _inputs(spark, data_dir, need_close=True, files_per_trigger=files_per_trigger)
+    stream, static = price_feed(spark, data_dir, need_close=True, files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "stream_moving_averages", run_dir)
     return moving_average_windows(_means).run(spark, stream, static, dirs)
 
@@ -153,7 +154,7 @@ def moving_average_signal_stream(spark: SparkSession, data_dir: str,
                                  run_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """One signal line per closed 40-day window of QRTZ and MELD, labelled
     with the window's last day."""
-    stream, static = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True,
+    stream, static = price_feed(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True,
                              files_per_trigger=files_per_trigger)
     dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
     return moving_average_windows(_average_lines).run(spark, stream, static, dirs)
@@ -163,7 +164,7 @@ def start_price_signal_stream(spark: SparkSession, data_dir: str | None, run_dir
                               processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the reciprocal-indicator signal stream until stopped; closed
     windows' lines land under ``run_dir/output``."""
-    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, lines=lines)
+    stream, _ = price_feed(spark, data_dir, px.WATCHED_SYMBOLS, lines=lines)
     return close_sum_windows(_reciprocal_lines).start(stream, run_dirs(spark, "price_signal_stream", run_dir),
                                                       processing_time)
 
@@ -171,6 +172,6 @@ def start_price_signal_stream(spark: SparkSession, data_dir: str | None, run_dir
 def start_moving_average_signal_stream(spark: SparkSession, data_dir: str | None, run_dir: str,
                                        processing_time: str = "1 second", lines: DataFrame | None = None):
     """Run the moving-average signal stream until stopped."""
-    stream, _ = _inputs(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True, lines=lines)
+    stream, _ = price_feed(spark, data_dir, px.WATCHED_SYMBOLS, need_close=True, lines=lines)
     dirs = run_dirs(spark, "moving_average_signal_stream", run_dir)
     return moving_average_windows(_average_lines).start(stream, dirs, processing_time)
