@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skiff.operators import flights as ops
 from skiff.session import ensure_utc, run_folder
+from skiff.sources.archives import read_zipped_lines
 from skiff.sources.flights import parse_flight_lines as parse_lines
 from skiff.sources.flights import rejected_flight_lines as rejected_flight_lines_of
-from skiff.sources.flights import read_flight_files, split_fields
+from skiff.sources.flights import read_flight_files, split_fields, typed_columns
 from skiff.sources.tables import read_table
 
 
@@ -393,6 +394,25 @@ def monthly_flight_reports(spark: SparkSession, data_dir: str, files: str) -> Da
     return out
 
 
+def load_flight_archives(spark: SparkSession, archives: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Load the monthly files from the zip archives of the folder ``archives``.
+
+    Every archive is unpacked and parsed once, into one table under ``out_dir`` (by default
+    a new folder) with a part for each outcome. Returns them as read back: ``flights``, typed;
+    ``rejected_lines`` (file_name, line_no, line); ``unreadable_files`` (archive, fault),
+    which are no archives or damaged ones."""
+    root = out_dir.rstrip("/") if out_dir else run_folder(spark, "flight_archives")
+    lines = split_fields(read_zipped_lines(spark, archives)).where("fault is not null or status != 'header'")
+    status = F.when(F.col("fault").isNotNull(), "unreadable").otherwise(F.col("status"))
+    rejected = F.when(F.col("status") == "rejected", F.col("line"))
+    parsed = lines.select(status.alias("status"), "archive", "fault", "file_name", "line_no", rejected.alias("line"), *typed_columns())
+    parsed.write.partitionBy("status").parquet(f"{root}/parsed")
+    table = spark.read.schema(parsed.schema).parquet(f"{root}/parsed")
+    return {"flights": table.where("status = 'accepted'").drop("status", "archive", "fault", "line"),
+            "rejected_lines": table.where("status = 'rejected'").select("file_name", "line_no", "line"),
+            "unreadable_files": table.where("status = 'unreadable'").select("archive", "fault")}
+
+
 LOADED_FIELDS = ("carrier", "flightnum", "depart_airport", "date_flight", "arrival_airport", "CRS_depart_time",
                  "depart_delay", "arrival_delay", "cancel_code", "file_name", "line_no")
 

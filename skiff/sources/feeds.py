@@ -17,17 +17,17 @@ from skiff.functions.times import parse_utc_datetime
 TICK_PRICE_FIELDS = ("open", "high", "low", "close", "volume")
 
 
-def parse_click_lines(lines: DataFrame, col: str = "value") -> DataFrame:
+def parse_click_lines(lines: DataFrame, col: str = "value", keep: str = "received_at") -> DataFrame:
     """``At <time>, sender <sender>  said: <query>`` lines as
-    (received_at, ts, sender, query). Trailing white space is dropped, then
-    the line is split at single spaces: the time is fields 1-2 (one trailing
+    (received_at, ts, sender, query), or with another column of ``lines`` to
+    ``keep``. Trailing white space is dropped, then the line is split at single spaces: the time is fields 1-2 (one trailing
     comma removed), the sender field 4, the query field 7."""
     split = lines.select(
-        "received_at", split_once(F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1)).alias("_f"))
+        keep, split_once(F.split(F.regexp_replace(F.col(col), r"(?U)\s+$", ""), " ", -1)).alias("_f"))
     f = F.col("_f")
     stamp = F.concat(F.get(f, 1), F.lit(" "), F.regexp_replace(F.get(f, 2), ",$", ""))
     return split.select(
-        "received_at",
+        keep,
         parse_utc_datetime(stamp, fraction=True).alias("ts"),
         blank_to_null(F.get(f, 4)).alias("sender"),
         blank_to_null(F.get(f, 7)).alias("query"))
