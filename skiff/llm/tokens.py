@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_CACHED = 500_000
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _SPACE_IN_SPACE = re.compile(r"\s (?!\S)")
 _BREAK_IN_SPACE = re.compile(r"\s\n|\n\s")
@@ -51,7 +52,8 @@ class PieceTokenizer:
 
     def merge(self, word: str) -> array:
         """Ids of one pre-token made of letters, with its space if it has one."""
-        word = word.encode().decode("latin-1").translate(self.letters)
+        if not word.isascii() or " " in word:
+            word = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.library.model.tokenize(word)])
 
     def short(self, text: str) -> array:
@@ -150,17 +152,17 @@ class TokenEncoder:
 
 
 class _WordLookup(_Lookup):
-    """Looks up a word and the punctuation after it apart, and takes plain words
-    straight to the merges."""
+    """Looks up a word and the punctuation after it apart, and takes words of Latin
+    letters straight to the merges."""
 
     def __missing__(self, piece: str):
         word = piece.rstrip(".,;:!?")
-        if not (self.tokenizer.keeps_space and word.isascii() and word.isalpha()):
+        if not _LETTERS.fullmatch(word):
             return super().__missing__(piece)
         if word != piece:
             found = self[word] + self.value(self.tokenizer.short(piece[len(word):]))
         else:
-            found = self.value(array("I", [t.id for t in self.tokenizer.library.model.tokenize(self.tokenizer.letters[32] + word)]))
+            found = self.value(self.tokenizer.merge(" " + word if self.tokenizer.keeps_space else word.lower()))
         if len(self) >= self.tokenizer.max_cached:
             self.clear()
         self[piece] = found
