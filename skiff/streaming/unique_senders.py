@@ -22,8 +22,10 @@ from skiff.sources.tables import stream_table
 from skiff.streaming.runner import list_names, run_available_now, run_dirs, start_stream
 
 
-def _clicks(spark: SparkSession, data_dir: str, files_per_trigger: int = 1, lines: DataFrame | None = None) -> DataFrame:
-    """Clicks of the folder's log, or of a stream of ``lines`` (received_at, value)."""
+def _clicks(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Clicks of the folder's log, or of a stream of ``lines`` (received_at, value). A trigger
+    takes all new files unless told otherwise: each one runs a task for every partition of
+    the state, however little is new."""
     ensure_utc(spark)
     return parse_click_lines(stream_table(spark, data_dir, "click_lines", files_per_trigger) if lines is None else lines)
 
@@ -36,7 +38,7 @@ def sender_sketch(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
 
 
 def unique_sender_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                         files_per_trigger: int = 1, lines: DataFrame | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, lines: DataFrame | None = None) -> DataFrame:
     """The latest running estimate of distinct senders (0 before any). A stream of
     ``lines`` (received_at, value) takes the place of the folder's stored ones."""
     clicks = _clicks(spark, data_dir, files_per_trigger, lines)
@@ -70,7 +72,7 @@ def sender_sketch_per_query(clicks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataF
 
 
 def distinct_senders_per_query_stream(spark: SparkSession, data_dir: str,
-                                      run_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                                      run_dir: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The latest running estimate of distinct senders for each query, one
     fixed-size sketch per query in the state store."""
     clicks = _clicks(spark, data_dir, files_per_trigger)

@@ -19,6 +19,7 @@ from skiff.sources.tables import read_table
 from skiff.streaming import moderation as moderation_stream
 from skiff.streaming import prices as streams
 from skiff.streaming import unique_senders
+from skiff.streaming.runner import list_names
 from tests.brute import DAY, TEN_MIN, windows_with_lateness
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
@@ -199,6 +200,19 @@ def test_per_query_sender_stream_within_bound(spark, sf001):
     assert all(abs(got[q] - exact[q]) <= 0.1 * exact[q] for q in exact)
 
 
+def test_one_trigger_counts_the_senders_of_all_new_files(spark, scratch_dir):
+    # Made-up click lines in four files.
+    for i in range(4):
+        lines = [(dt.datetime(2024, 3, 1), f"At 2024-03-01 00:00:00, sender s{i}{n}  said: q{n % 2}") for n in range(6)]
+        spark.createDataFrame(lines, "received_at timestamp, value string").coalesce(1) \
+            .write.mode("append").parquet(f"{scratch_dir}/click_lines.parquet")
+    found = unique_senders.distinct_senders_per_query_stream(spark, scratch_dir, f"{scratch_dir}/run")
+    assert sorted(map(tuple, found.collect())) == [("q0", 12), ("q1", 12)]
+    assert [n for n in list_names(spark, f"{scratch_dir}/run/output") if n.startswith("batch_id=")] == ["batch_id=0"]
+    one_by_one = unique_senders.distinct_senders_per_query_stream(spark, scratch_dir, files_per_trigger=1)
+    assert sorted(map(tuple, one_by_one.collect())) == [("q0", 12), ("q1", 12)]
+
+
 def test_long_running_start_then_stop(spark, sf001, scratch_dir):
     run = f"{scratch_dir}/run"
     query = moderation_stream.start_message_moderation(spark, sf001, run, "1 second")
