@@ -96,11 +96,11 @@ def train(words: DataFrame) -> SentenceSplitter:
 
 
 def split_sentences(stories: DataFrame, splitter: SentenceSplitter) -> DataFrame:
-    """Sentences of every story (doc_id, text), each as its list of words, numbered from 0."""
-    @F.pandas_udf("array<array<string>>")
-    def sentences(texts: pd.Series) -> pd.Series:
-        return pd.Series([splitter.split(text) for text in texts], dtype=object)
+    """Sentences of every story (doc_id, text), each as its list of words, numbered from 0.
 
+    The words of a text take many times its size in Python. A plain function gets a hundred
+    texts at a time, where an Arrow batch would hold the words of ten thousand at once."""
+    sentences = F.udf(splitter.split, "array<array<string>>", useArrow=False)
     return stories.select("doc_id", F.posexplode(sentences("text")).alias("sentence_no", "words"))
 
 

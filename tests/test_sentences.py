@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import functions as F
 
 from skiff.operators import sentences
@@ -39,3 +41,16 @@ def test_fewer_errors_than_sparks_splitter(spark, sf0001):
                        F.size(F.filter("w", lambda w: w["ends_sentence"])).alias("true")).agg(
         F.sum(F.abs(F.col("spark") - F.col("true"))).alias("errors")).first()
     assert found.errors < min(row.errors, found.rule_errors) and found.errors < 0.05 * found.marks
+
+
+def test_the_words_of_few_texts_are_held_at_once(spark):
+    class Counting(sentences.SentenceSplitter):
+        def split(self, text):
+            if text == "last":
+                return [[str(sum(type(o) is list and o == [["One"]] for o in gc.get_objects()))]]
+            return [[text]]
+
+    stories = spark.range(2000).selectExpr("cast(id as string) as doc_id", "if(id = 1999, 'last', 'One') as text").coalesce(1)
+    rows = sentences.split_sentences(stories, Counting([])).collect()
+    held = [int(r.words[0]) for r in rows if r.doc_id == "1999"]
+    assert len(rows) == 2000 and held[0] < 500
