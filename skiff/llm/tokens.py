@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 MAX_CACHED = 500_000
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_SPACE_IN_SPACE = re.compile(r"\s (?!\S)")
-_BREAK_IN_SPACE = re.compile(r"\s\n|\n\s")
+# These begin with a plain character, which a search finds much faster than a class.
+_SPACE_IN_SPACE = re.compile(r" (?<=\s )(?!\S)")
+_BREAK_IN_SPACE = re.compile(r"\n(?:(?<=\s\n)|(?=\s))")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+from itertools import product
 
 import numpy as np
 import pytest
 
-from skiff.llm import tiers
+from skiff.llm import tiers, tokens
 
 
 def check_plan(counts, sizes=tiers.TIERS):
@@ -75,3 +77,9 @@ def test_documents_come_back_whole(spark):
             at += len(part)
     assert not any(pieces.values())
     assert tiers.pack_tiers(docs.limit(0), path).count() == 0
+
+
+def test_white_space_is_found_wherever_it_meets():
+    for text in map("".join, product("a \n\t\xa0", repeat=5)):
+        assert bool(tokens._SPACE_IN_SPACE.search(text)) == bool(re.search(r"\s (?!\S)", text))
+        assert bool(tokens._BREAK_IN_SPACE.search(text)) == bool(re.search(r"\s\n|\n\s", text))
