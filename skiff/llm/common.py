@@ -9,7 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiff.session import checkpoint_root
+from skiff.session import BROADCAST_ROW_LIMIT, checkpoint_root
+
+_LEAST_PARTITIONS = 12
+_LINKS_IN_PARTITION = 20_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -52,7 +55,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. The
     number of steps follows the logarithm of the longest chain. Null ends and
-    self links are ignored. Each step is stored, so lineage stays short."""
+    self links are ignored. Each step is stored, so lineage stays short. Links
+    are kept in as many partitions as their number asks for, and the smallest
+    neighbours are broadcast while they are few: else most of the time of a step
+    would go into empty tasks."""
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .where("a is not null and b is not null and a <> b").distinct())
     state = None
@@ -62,10 +68,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
                     .union(edges.select("v", "v")).distinct())
         state = now
+        partitions = _LEAST_PARTITIONS + now[0] // _LINKS_IN_PARTITION
+        # No more nodes have links than there are ends of links.
+        side = F.broadcast if 2 * now[0] <= BROADCAST_ROW_LIMIT else lambda df: df
+        edges = edges.coalesce(partitions)
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = stored(larger.distinct())
-        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(smaller.union(lowest).distinct())
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(partitions)
+        larger = both.where("v > u").join(side(lowest), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = stored(larger.distinct().coalesce(partitions))
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m")).coalesce(partitions)
+        smaller = larger.join(side(lowest), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = stored(smaller.union(lowest).distinct().coalesce(partitions))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,21 @@ def inflate(ids: str) -> Column:
     return inflated(ids)
 
 
+def reachable_sums(lengths: list[int], counts: Mapping[int, int] | np.ndarray, room: int) -> list[int]:
+    """For the first 0, 1, 2 ... of ``lengths``, the sums up to ``room`` that their pieces can
+    reach: bit n is set if they can sum to n."""
+    reached, within = [1], (1 << room + 1) - 1
+    for length in lengths:
+        sums, copies, step = reached[-1], min(room // length, int(counts[length])), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << step * length & within
+            copies -= step
+            step *= 2
+        reached.append(sums)
+    return reached
+
+
 def best_filling(counts: np.ndarray, room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` best, from those still to be placed.
 
@@ -69,15 +84,7 @@ def best_filling(counts: np.ndarray, room: int) -> dict[int, int]:
         i = min(i - 1, bisect_right(lengths, left))
     if not left:
         return filling
-    reached, within = [1], (1 << room + 1) - 1  # bit n: the lengths up to here can sum to n
-    for length in lengths:
-        sums, copies, step = reached[-1], min(room // length, int(counts[length])), 1
-        while copies:
-            step = min(step, copies)
-            sums |= sums << step * length & within
-            copies -= step
-            step *= 2
-        reached.append(sums)
+    reached = reachable_sums(lengths, counts, room)
     filling, total = {}, reached[-1].bit_length() - 1
     for length, shorter in zip(lengths[::-1], reached[-2::-1]):
         copies = min(total // length, int(counts[length]))
@@ -137,35 +144,48 @@ def bin_completion(counts: dict[int, int], capacity: int) -> Packing:
     return packing
 
 
-def undominated_fillings(left: Counter, room: int) -> Iterator[tuple[int, tuple[int, ...]]]:
-    """(waste, lengths) of the ways to fill ``room`` that no other one dominates: no piece
-    left over could take the place of one or several of a filling's pieces that are not longer
-    together."""
-    lengths = sorted((n for n in left if left[n] and n <= room), reverse=True)
-
-    def fill(i: int, room: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, tuple[int, ...]]]:
-        while i < len(lengths) and lengths[i] > room:
-            i += 1
-        if i == len(lengths):
-            spare = [n for n in lengths if chosen.count(n) < left[n]]
-            sums = {0: 0}  # total of some of the pieces: the most pieces that give it
-            for piece in chosen:
-                sums |= {total + piece: max(n + 1, sums.get(total + piece, 0)) for total, n in sums.items()}
-            if not any(total <= n <= total + room and (n > total or pieces > 1) for n in spare for total, pieces in sums.items()):
-                yield room, chosen
-            return
-        for copies in range(min(left[lengths[i]], room // lengths[i]), -1, -1):
-            yield from fill(i + 1, room - copies * lengths[i], chosen + (lengths[i],) * copies)
-
-    return fill(0, room, ())
+def fillings(left: Counter, room: int, spare: int) -> Iterator[tuple[int, tuple[int, ...]]]:
+    """(waste, lengths) of the ways to fill ``room`` that waste ``spare`` at most: those that
+    waste least first, then those with longer pieces. Only sums that the shorter lengths
+    can still reach are entered, so every step leads to a filling."""
+    lengths = sorted(n for n in left if left[n] and n <= room)
+    reached = reachable_sums(lengths, left, room)
+
+    def fill(i: int, total: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield chosen
+        while total and reached[i] >> total & 1:
+            i -= 1
+            for copies in range(min(left[lengths[i]], total // lengths[i]), 0, -1):
+                if reached[i] >> total - copies * lengths[i] & 1:
+                    yield from fill(i, total - copies * lengths[i], chosen + (lengths[i],) * copies)
+
+    for waste in range(min(spare, room) + 1):
+        for chosen in fill(len(lengths), room - waste, ()):
+            yield waste, chosen
+
+
+def dominated(filling: tuple[int, ...], waste: int, left: Counter) -> bool:
+    """Whether a piece left over could take the place of one or several of a filling's pieces
+    that are not longer together, or just be added."""
+    some, several = 0, 0  # bit n: one or more, or two or more, of the pieces sum to n
+    for piece in filling:
+        some, several = some | some << piece | 1 << piece, several | some << piece
+    longer, width = (some | 1) << 1 if waste else 0, 1  # bit n: n is 1 to ``waste`` above such a sum or 0
+    while width < waste:
+        longer |= longer << min(width, waste - width)
+        width *= 2
+    used = Counter(filling)
+    return any((several | longer) >> n & 1 for n, copies in left.items() if copies > used[n])
 
 
 def branch_and_bound(counts: dict[int, int], capacity: int, sequences: int, max_steps: int) -> Packing | None:
     """Pack the pieces into so many ``sequences`` at most, or None if that can't be done
     or isn't found in ``max_steps`` fillings.
 
-    Each step branches on the undominated fillings around the longest piece left, those
-    that waste least first. A branch ends once more is wasted than so few sequences allow."""
+    Each step branches on the fillings around the longest piece left that no other one
+    dominates, those that waste least first. A branch ends once more is wasted than so few
+    sequences allow. Every filling looked at counts, dominated or not."""
     left, steps = Counter(counts), 0
 
     def complete(spare: int) -> Packing | None:
@@ -174,16 +194,12 @@ def branch_and_bound(counts: dict[int, int], capacity: int, sequences: int, max_
         if not longest:
             return []
         left[longest] -= 1
-        options = []
-        for waste, filling in undominated_fillings(left, capacity - longest):
+        for waste, filling in fillings(left, capacity - longest, spare):
             steps += 1
-            if waste <= spare:
-                options.append((waste, filling))
-            if steps > max_steps:
-                break
-        for waste, filling in sorted(options, key=lambda option: (option[0], len(option[1]))):
             if steps > max_steps:
                 break
+            if dominated(filling, waste, left):
+                continue
             left.subtract(filling)
             rest = complete(spare - waste)
             left.update(filling)

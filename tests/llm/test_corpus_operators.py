@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from skiff.llm import archives, credentials, decontamination, embeddings, language, packing, pages, quality, simhash, tokens
+from skiff.llm import archives, common, credentials, decontamination, embeddings, language, packing, pages, quality, simhash, tokens
 
 WORDS = "river stone cloud amber field quiet north lantern copper meadow".split()
 PROSE = " ".join(WORDS * 3)
@@ -256,6 +257,29 @@ def test_packing_of_few_pieces_is_the_best():
         assert packing.sequences_in(packing.fewest_sequences(counts, 20)) == least_sequences(lengths, 20), lengths
 
 
+def test_search_for_fewer_sequences_ends_soon():
+    began = time.process_time()
+    found = packing.fewest_sequences(dict.fromkeys(range(500, 720, 4), 1), 2048)
+    assert packing.sequences_in(found) <= 19 and time.process_time() - began < 20
+
+
+def test_few_links_stay_in_few_partitions(spark, monkeypatch):
+    kept, stored = [], common.stored
+    monkeypatch.setattr(common, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    links = spark.createDataFrame([(n, n + 1) for n in range(300) if n % 100] + [(7, None)], "a long, b long")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = dict(map(tuple, common.connected_components(links).collect()))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {n: max(1, (n - 1) // 100 * 100 + 1) for n in range(1, 301)}
+    assert len(kept) > 2 and max(df.rdd.getNumPartitions() for df in kept[1:]) <= 12
+
+
 def test_packing_never_needs_more_than_best_fit():
     random = np.random.default_rng(8)
     for size in (50, 500, 5000, 100_000):
