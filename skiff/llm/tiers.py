@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from skiff.llm.tokens import WordEncoder, per_worker
 TIERS = (256, 512, 1024, 2048)
 SEPARATOR_ID = 1
 STEP_TOKENS = 65_536
+MAX_CACHED_WORDS = 1_500_000  # some 300 MB in each Python worker
 _RANK_GROUPS = 64
 _SPAN = 1 << 48
 
@@ -144,12 +145,13 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
     longest = tiers[-1]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = per_worker(WordEncoder, tokenizer_path), np.uint32(separator).tobytes()
+        encoder, end = per_worker(WordEncoder, tokenizer_path, MAX_CACHED_WORDS), np.uint32(separator).tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + end
-                rows += [(doc_id, at // 4, min(longest, (len(ids) - at) // 4), len(ids) // 4, zlib.compress(ids[at:at + 4 * longest], 1))
+                rows += [(doc_id, at // 4, min(longest, (len(ids) - at) // 4), len(ids) // 4,
+                          pa.compress(ids[at:at + 4 * longest], "zstd", asbytes=True))
                          for at in range(0, len(ids), 4 * longest)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
 
@@ -166,7 +168,7 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
             rows = []
             ranks = before[batch["length"], batch["group"]] + batch["rank"] - 1
             for doc_id, start, length, doc_tokens, ids, rank in zip(*(batch[c] for c in ("doc_id", "start", "length", "doc_tokens", "ids")), ranks):
-                ids = zlib.decompress(ids)
+                ids = pa.decompress(ids, 4 * length, "zstd", asbytes=True)
                 rows += [(doc_id, start + at, n, ids[4 * at:4 * (at + n)], doc_tokens, sequence, offset)
                          for at, n, sequence, offset in plan.parts(length, rank)]
             found = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])

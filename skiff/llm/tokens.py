@@ -42,7 +42,8 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.letters = byte_letters()
+        letters = byte_letters()
+        self.spelling = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(256)}
         self.keeps_space = bool(self.library.encode(" ", add_special_tokens=False).ids)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.max_cached = max_cached
@@ -53,8 +54,10 @@ class PieceTokenizer:
 
     def merge(self, word: str) -> array:
         """Ids of one pre-token made of letters, with its space if it has one."""
-        if not word.isascii() or " " in word:
-            word = word.encode().decode("latin-1").translate(self.letters)
+        if not word.isascii():
+            word = word.translate(self.spelling)
+        elif word[:1] == " ":
+            word = self.spelling[32] + word[1:]
         return array("I", [t.id for t in self.library.model.tokenize(word)])
 
     def short(self, text: str) -> array:
@@ -138,8 +141,8 @@ class TokenCounter:
 class TokenEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str):
-        self.tokenizer = PieceTokenizer(path)
+    def __init__(self, path: str, max_cached: int = MAX_CACHED):
+        self.tokenizer = PieceTokenizer(path, max_cached)
         self.ids = _Lookup(self.tokenizer, array.tobytes, {})
 
     def encode(self, text: str | None) -> bytes:
@@ -154,17 +157,25 @@ class TokenEncoder:
 
 class _WordLookup(_Lookup):
     """Looks up a word and the punctuation after it apart, and takes words of Latin
-    letters straight to the merges."""
+    letters straight to the merges. When half of the places are taken, what they hold is
+    set aside until they are taken again, so words that keep coming are not forgotten."""
+
+    def __init__(self, tokenizer: PieceTokenizer, value, known: dict):
+        super().__init__(tokenizer, value, known)
+        self.aside: dict = {}
 
     def __missing__(self, piece: str):
-        word = piece.rstrip(".,;:!?")
-        if not _LETTERS.fullmatch(word):
-            return super().__missing__(piece)
-        if word != piece:
-            found = self[word] + self.value(self.tokenizer.short(piece[len(word):]))
-        else:
-            found = self.value(self.tokenizer.merge(" " + word if self.tokenizer.keeps_space else word.lower()))
-        if len(self) >= self.tokenizer.max_cached:
+        found = self.aside.get(piece)
+        if found is None:
+            word = piece.rstrip(".,;:!?")
+            if not _LETTERS.fullmatch(word):
+                found = self.value(self.tokenizer.piece_ids(piece if piece[:1] == "\n" else " " + piece))
+            elif word != piece:
+                found = self[word] + self.value(self.tokenizer.short(piece[len(word):]))
+            else:
+                found = self.value(self.tokenizer.merge(" " + word if self.tokenizer.keeps_space else word.lower()))
+        if len(self) >= self.tokenizer.max_cached // 2:
+            self.aside = dict(self)
             self.clear()
         self[piece] = found
         return found
@@ -173,8 +184,8 @@ class _WordLookup(_Lookup):
 class WordEncoder(TokenEncoder):
     """A ``TokenEncoder`` for texts with many different words."""
 
-    def __init__(self, path: str):
-        super().__init__(path)
+    def __init__(self, path: str, max_cached: int = MAX_CACHED):
+        super().__init__(path, max_cached)
         self.ids = _WordLookup(self.tokenizer, array.tobytes, {})
 
 

@@ -83,3 +83,13 @@ def test_white_space_is_found_wherever_it_meets():
     for text in map("".join, product("a \n\t\xa0", repeat=5)):
         assert bool(tokens._SPACE_IN_SPACE.search(text)) == bool(re.search(r"\s (?!\S)", text))
         assert bool(tokens._BREAK_IN_SPACE.search(text)) == bool(re.search(r"\s\n|\n\s", text))
+
+
+def test_words_that_keep_coming_are_merged_once(monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), max_cached=100)
+    merge, merged = encoder.tokenizer.merge, []
+    monkeypatch.setattr(encoder.tokenizer, "merge", lambda word: merged.append(word) or merge(word))
+    for rare in map("".join, product("abcdefgh", repeat=3)):
+        text = f"so the {rare} été"
+        assert encoder.encode(text) == encoder.tokenizer.encode(text).tobytes()
+    assert merged.count(" the") == merged.count(" été") == 1 and len(merged) == 514
