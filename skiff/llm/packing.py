@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
-from skiff.llm.tokens import WordEncoder, per_worker
+from skiff.llm.tokens import MAX_CACHED, TEXTS_AT_ONCE, WordEncoder, per_worker
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -21,35 +21,36 @@ _RANK_GROUPS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                 separator: int = SEPARATOR_ID, deflated: bool = False) -> DataFrame:
+                 separator: int = SEPARATOR_ID, deflated: bool = False, max_cached: int = MAX_CACHED) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every row of ``docs`` (doc_id, text).
 
     A document is its token ids followed by ``separator``; a null text is
     empty. Only documents longer than ``capacity`` are cut, into pieces of that
     length. ids holds little-endian unsigned 32-bit numbers, if ``deflated`` in
-    the compressed form that ``inflate`` reads."""
+    the compressed form that ``inflate`` reads. Each worker keeps the ids of
+    ``max_cached`` words."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = per_worker(WordEncoder, tokenizer_path), np.uint32(separator).tobytes()
-        for batch in (part for whole in batches for part in slices(whole)):
+        encoder, end = per_worker(WordEncoder, tokenizer_path, max_cached), np.uint32(separator).tobytes()
+        for batch in (part for whole in batches for part in slices(whole, TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                ids += end
                 rows += [(doc_id, i, at // 4, min(capacity, (len(ids) - at) // 4), ids[at:at + 4 * capacity])
                          for i, at in enumerate(range(0, len(ids), 4 * capacity))]
             found = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield found.assign(ids=[zlib.compress(ids, 1) for ids in found["ids"]]) if deflated else found
+            yield found.assign(ids=[pa.compress(ids, "zstd", asbytes=True) for ids in found["ids"]]) if deflated else found
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def inflate(ids: str) -> Column:
-    """The token ids of a column that ``token_pieces`` has deflated."""
+def inflate(ids: str, length: str = "length") -> Column:
+    """The token ids, ``length`` of them, of a column that ``token_pieces`` has deflated."""
     @F.pandas_udf("binary")
-    def inflated(values: pd.Series) -> pd.Series:
-        return pd.Series([zlib.decompress(value) for value in values], dtype=object)
+    def inflated(values: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([pa.decompress(value, 4 * n, "zstd", asbytes=True) for value, n in zip(values, lengths)], dtype=object)
 
-    return inflated(ids)
+    return inflated(ids, length)
 
 
 def reachable_sums(lengths: list[int], counts: Mapping[int, int] | np.ndarray, room: int) -> list[int]:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_CACHED = 500_000
+TEXTS_AT_ONCE = 2000  # for WordEncoder.encode_all
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # These begin with a plain character, which a search finds much faster than a class.
@@ -42,6 +45,7 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        self.model = self.library.model
         letters = byte_letters()
         self.spelling = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(256)}
         self.keeps_space = bool(self.library.encode(" ", add_special_tokens=False).ids)
@@ -58,7 +62,7 @@ class PieceTokenizer:
             word = word.translate(self.spelling)
         elif word[:1] == " ":
             word = self.spelling[32] + word[1:]
-        return array("I", [t.id for t in self.library.model.tokenize(word)])
+        return array("I", [t.id for t in self.model.tokenize(word)])
 
     def short(self, text: str) -> array:
         """Ids of a line break or of punctuation, encoded once."""
@@ -82,18 +86,24 @@ class PieceTokenizer:
             ids = self.merge(before + letters)
         return ids + self.short(after) if after else ids
 
-    def pieces(self, text: str) -> tuple[str, list[str]] | None:
-        """The first piece and the others, which follow a space or begin with a
-        line break; None if the text needs the library as a whole."""
+    def spaced(self, text: str) -> str | None:
+        """The text with a space before each of its pieces but the first; a piece may begin
+        with a line break. None if the text needs the library as a whole."""
         if any(s in text for s in self.specials):
             return None
         if not self.keeps_space:
             # These vocabularies hold lower case only; a final sigma depends on its word.
-            first, *rest = (text if "Σ" in text else text.lower()).replace("\n", " ").split(" ")
-        elif _BREAK_IN_SPACE.search(text) or _SPACE_IN_SPACE.search(text):
+            return (text if "Σ" in text else text.lower()).replace("\n", " ")
+        if _BREAK_IN_SPACE.search(text) or _SPACE_IN_SPACE.search(text):
             return None
-        else:
-            first, *rest = text.replace("\n", " \n").split(" ")
+        return text.replace("\n", " \n")
+
+    def pieces(self, text: str) -> tuple[str, list[str]] | None:
+        """The first piece and the others; None if the text needs the library as a whole."""
+        spaced = self.spaced(text)
+        if spaced is None:
+            return None
+        first, *rest = spaced.split(" ")
         return first, rest
 
 
@@ -168,7 +178,7 @@ class _WordLookup(_Lookup):
         found = self.aside.get(piece)
         if found is None:
             word = piece.rstrip(".,;:!?")
-            if not _LETTERS.fullmatch(word):
+            if not (word.isascii() and word.isalpha() or _LETTERS.fullmatch(word)):
                 found = self.value(self.tokenizer.piece_ids(piece if piece[:1] == "\n" else " " + piece))
             elif word != piece:
                 found = self[word] + self.value(self.tokenizer.short(piece[len(word):]))
@@ -188,6 +198,23 @@ class WordEncoder(TokenEncoder):
         super().__init__(path, max_cached)
         self.ids = _WordLookup(self.tokenizer, array.tobytes, {})
 
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """What ``encode`` gives for each text. Arrow splits and joins them, so that a piece
+        is looked up once, however often the texts have it."""
+        firsts, others = [], []
+        for text in texts:
+            text = text or ""
+            spaced = self.tokenizer.spaced(text)
+            first, space, rest = (text, "", "") if spaced is None else spaced.partition(" ")
+            firsts.append(self.tokenizer.encode(first).tobytes())
+            others.append(rest if space else None)
+        split = pc.split_pattern(pa.array(others, pa.large_string()), " ")
+        pieces = split.flatten().dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([self.ids[piece] for piece in different], pa.large_binary()).take(pieces.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        return [first + rest for first, rest in zip(firsts, joined.to_pylist())]
+
 
 _per_worker: dict = {}
 

@@ -59,6 +59,24 @@ def test_tokens_are_those_of_the_library(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == np.frombuffer(words.encode(text), "<u4").tolist() == want, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_piece_is_looked_up_once_for_many_texts(name):
+    words, asked = tokens.WordEncoder(tokenizer(name)), []
+    odd = [None, " ", "a ", " a", "a\nb", "\n", "a  b", "été, Σας amber.", "\U0001f600 x\n <|endoftext|> b"]
+    texts = [t for _, t, _ in ROWS] + odd + [PROSE] * 5
+
+    class Lookup(dict):
+        def __missing__(self, piece):
+            asked.append(piece)
+            return known[piece]
+
+    known, words.ids = words.ids, Lookup()
+    want = [words.tokenizer.library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(texts)] == want
+    assert len(asked) == len(set(asked)) and set(WORDS) <= set(asked)
+    assert words.encode_all([None, "", "one"])[:2] == [b"", b""] and words.encode_all([]) == []
+
+
 def test_token_counts_keep_every_row(docs):
     found = sorted(map(tuple, tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect()))
     assert len(found) == len(ROWS) and found[3] == (4, 0, 0)
