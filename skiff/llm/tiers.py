@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
 from skiff.llm.packing import best_filling
-from skiff.llm.tokens import WordEncoder, per_worker
+from skiff.llm.tokens import TEXTS_AT_ONCE, WordEncoder, per_worker
 
 TIERS = (256, 512, 1024, 2048)
 SEPARATOR_ID = 1
@@ -146,10 +146,10 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = per_worker(WordEncoder, tokenizer_path, MAX_CACHED_WORDS), np.uint32(separator).tobytes()
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
+                ids += end
                 rows += [(doc_id, at // 4, min(longest, (len(ids) - at) // 4), len(ids) // 4,
                           pa.compress(ids[at:at + 4 * longest], "zstd", asbytes=True))
                          for at in range(0, len(ids), 4 * longest)]
