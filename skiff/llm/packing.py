@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
-from skiff.llm.tokens import MAX_CACHED, TEXTS_AT_ONCE, WordEncoder, per_worker
+from skiff.llm.tokens import MAX_CACHED, WordEncoder, per_worker
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -21,17 +21,19 @@ _RANK_GROUPS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                 separator: int = SEPARATOR_ID, deflated: bool = False, max_cached: int = MAX_CACHED) -> DataFrame:
+                 separator: int = SEPARATOR_ID, deflated: bool = False, max_cached: int = MAX_CACHED,
+                 texts_at_once: int = 250) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every row of ``docs`` (doc_id, text).
 
     A document is its token ids followed by ``separator``; a null text is
     empty. Only documents longer than ``capacity`` are cut, into pieces of that
     length. ids holds little-endian unsigned 32-bit numbers, if ``deflated`` in
     the compressed form that ``inflate`` reads. Each worker keeps the ids of
-    ``max_cached`` words."""
+    ``max_cached`` words; more of them, and more ``texts_at_once``, take more
+    memory and less time."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = per_worker(WordEncoder, tokenizer_path, max_cached), np.uint32(separator).tobytes()
-        for batch in (part for whole in batches for part in slices(whole, TEXTS_AT_ONCE)):
+        for batch in (part for whole in batches for part in slices(whole, texts_at_once)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"])):
                 ids += end

@@ -81,15 +81,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's pieces in sequences of 2048 tokens."""
-    return packed(read_table(spark, data_dir, "documents"), max_cached=1_000_000).select(
+    return packed(read_table(spark, data_dir, "documents"), max_cached=1_000_000, texts_at_once=tokens.TEXTS_AT_ONCE).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
-def packed(docs: DataFrame, max_cached: int = tokens.MAX_CACHED) -> DataFrame:
+def packed(docs: DataFrame, **memory: int) -> DataFrame:
     """The pieces of ``docs`` with their token ids and their places in packed
-    sequences. The ids are stored and shuffled in compressed form. Each worker
-    keeps the ids of ``max_cached`` words, some 200 MB for a million."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), deflated=True, max_cached=max_cached)
+    sequences. The ids are stored and shuffled in compressed form. ``memory``
+    may hold max_cached and texts_at_once of ``packing.token_pieces``."""
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), deflated=True, **memory)
     return packing.pack(pieces).withColumn("ids", packing.inflate("ids"))
 
 
