monthly_flight_reports: read the raw text once and count routes once

Symptom: The job scanned its raw text files four times, shuffled and sorted all lines twice to number them, and read the flights table ten times for its reports.
Evidence: For 1,408,514 lines it read 21,109,053 rows and shuffled 414 MB; tasks took 10,699 CPU seconds per input GB, JVM CPU 8,110.
Fix: The text is kept once with an id for each line, and numbers follow from a small table of file splits, without a shuffle. Four reports that only count flights by airport share one count per route.
Effect: at 1 GB of input CPU 1389 -> 1237 s, shuffle 4.14 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.13 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 604 -> 403 MB; at 6 GB of input CPU 5825 -> 6446 s, shuffle 24.80 -> 8.23 GB, spill 6.77 -> 0.00 GB, read 47.94 -> 30.82 GB, longest task 98 -> 80 s, peak JVM execution memory of a task 1611 -> 772 MB; with hot keys, at 1 GB of input CPU 1355 -> 1302 s, shuffle 4.14 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.13 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skiff.functions.times import compact_date, hhmm_hour, hhmm_minute, time_block
@@ -19,6 +19,21 @@ DAY_MINUTES = 1440
 ZONE_MINUTES = 120
 
 
+def count_routes(flights: DataFrame) -> DataFrame:
+    """Flights per pair of departure and arrival codes. However many flights
+    there are, the pairs stay few; the operators that only count flights by
+    airport take them in place of the flights."""
+    return flights.groupBy("depart_airport", "arrival_airport").agg(F.count(F.lit(1)).alias("flights"))
+
+
+def _count(flights: DataFrame, column: str) -> Column:
+    """Count of the flights with a value in ``column``, also if ``flights`` are
+    rows of ``count_routes``."""
+    if "flights" not in flights.columns:
+        return F.count(column)
+    return F.coalesce(F.sum(F.when(F.col(column).isNotNull(), F.col("flights"))), F.lit(0))
+
+
 def filter_origins(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flights whose departure airport is a listed code (exact match);
     arrivals are not filtered."""
@@ -85,8 +100,8 @@ def time_block_delays(flights: DataFrame) -> DataFrame:
 def endpoint_counts(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Non-null departure and arrival airports among listed-origin flights."""
     return filter_origins(flights, airports).agg(
-        F.count("depart_airport").alias("depart_count"),
-        F.count("arrival_airport").alias("arrival_count"))
+        _count(flights, "depart_airport").alias("depart_count"),
+        _count(flights, "arrival_airport").alias("arrival_count"))
 
 
 def route_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) -> DataFrame:
@@ -96,7 +111,7 @@ def route_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) -> Data
     and merged per name pair."""
     per_codes = (filter_origins(flights, airports)
                  .groupBy(*extra_keys, "depart_airport", "arrival_airport")
-                 .agg(F.count("depart_airport").alias("d"), F.count("arrival_airport").alias("a")))
+                 .agg(_count(flights, "depart_airport").alias("d"), _count(flights, "arrival_airport").alias("a")))
     decoded = decode_codes(per_codes, ["depart_airport", "arrival_airport"], airports)
     return (decoded.groupBy(*extra_keys, "depart_airport", "arrival_airport")
             .agg(F.sum("d").cast("long").alias("depart_count"),
@@ -121,9 +136,10 @@ def connection_counts(flights: DataFrame, airports: DataFrame, extra_keys=()) ->
     departures, so a hub costs one row, not n^2."""
     kept = filter_origins(flights, airports)
     keys = list(extra_keys)
+    n, none = (F.col("flights") if "flights" in flights.columns else F.lit(1)).cast("long"), F.lit(0).cast("long")
     ends = F.array(
-        F.struct(F.col("arrival_airport").alias("airport"), F.lit(1).alias("arr"), F.lit(0).alias("dep")),
-        F.struct(F.col("depart_airport").alias("airport"), F.lit(0).alias("arr"), F.lit(1).alias("dep")))
+        F.struct(F.col("arrival_airport").alias("airport"), n.alias("arr"), none.alias("dep")),
+        F.struct(F.col("depart_airport").alias("airport"), none.alias("arr"), n.alias("dep")))
     rows = kept.select(F.inline(ends), *keys).where(F.col("airport").isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())

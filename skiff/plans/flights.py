@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiff.operators import flights as ops
-from skiff.session import ensure_utc, run_folder
+from skiff.session import cut_lineage, ensure_utc, run_folder
 from skiff.sources.archives import read_zipped_lines
 from skiff.sources.flights import parse_flight_lines as parse_lines
 from skiff.sources.flights import rejected_flight_lines as rejected_flight_lines_of
@@ -319,24 +319,26 @@ def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.airport_delay_percentiles(_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
+# Each report from the typed flights, the flights per route, the airports and the carriers.
 REPORTS = {
-    "flight_delay_report": lambda f, a, c: ops.airport_delays(f, a),
-    "carrier_delay_report": lambda f, a, c: ops.carrier_delays(f, c),
-    "time_block_delay_report": lambda f, a, c: ops.time_block_delays(f),
-    "route_counts": lambda f, a, c: ops.route_counts(f, a),
-    "busiest_routes": lambda f, a, c: ops.top_routes(f, a, 5),
-    "endpoint_counts": lambda f, a, c: ops.endpoint_counts(f, a),
-    "connecting_flights": lambda f, a, c: ops.connection_counts(f, a),
-    "connecting_flights_by_day": lambda f, a, c: ops.connection_counts(f, a, ("date_flight",)),
-    "flight_delay_total": lambda f, a, c: ops.delay_total(f),
-    "airport_delay_percentiles": lambda f, a, c: ops.airport_delay_percentiles(f, a),
+    "flight_delay_report": lambda f, r, a, c: ops.airport_delays(f, a),
+    "carrier_delay_report": lambda f, r, a, c: ops.carrier_delays(f, c),
+    "time_block_delay_report": lambda f, r, a, c: ops.time_block_delays(f),
+    "route_counts": lambda f, r, a, c: ops.route_counts(r, a),
+    "busiest_routes": lambda f, r, a, c: ops.top_routes(r, a, 5),
+    "endpoint_counts": lambda f, r, a, c: ops.endpoint_counts(r, a),
+    "connecting_flights": lambda f, r, a, c: ops.connection_counts(r, a),
+    "connecting_flights_by_day": lambda f, r, a, c: ops.connection_counts(f, a, ("date_flight",)),
+    "flight_delay_total": lambda f, r, a, c: ops.delay_total(f),
+    "airport_delay_percentiles": lambda f, r, a, c: ops.airport_delay_percentiles(f, a),
 }
 
 
 def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          lines: DataFrame | None = None) -> dict:
     """Parse the raw lines once into a typed flights table, then build every
-    flight report from that table. The table is written (partitioned by file)
+    flight report from that table; those that only count flights by airport share
+    one count of the flights per route. The table is written (partitioned by file)
     under ``out_dir``, by default a fresh folder under the shared checkpoint
     root, which also cuts the lineage back to the raw text. Each report is
     written as a table of its name under ``reports``. Returns report name ->
@@ -350,7 +352,8 @@ def build_flight_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     typed = spark.read.parquet(f"{root}/flights")
     airports = read_table(spark, data_dir, "airports")
     carriers = read_table(spark, data_dir, "carriers")
-    reports = {name: build(typed, airports, carriers) for name, build in REPORTS.items()}
+    routes = cut_lineage(ops.count_routes(typed))
+    reports = {name: build(typed, routes, airports, carriers) for name, build in REPORTS.items()}
     for name, report in reports.items():
         report.write.parquet(f"{root}/reports/{name}")
     return reports

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skiff.functions.numbers import blank_to_null, parse_truncated_int, strip_ws
 from skiff.functions.text import split_once
+from skiff.session import cut_lineage, lookup_side, run_folder
 
 RAW_FIELDS = 32
 DROPPED_POSITIONS = (2, 3, 4, 5)
@@ -70,24 +71,28 @@ def rejected_flight_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 
 def read_flight_files(spark, paths) -> DataFrame:
     """Raw monthly files as (file_name, line_no, line), line_no counting from
-    1 in each file. Spark may split a large file across tasks, so lines are
-    numbered within each split (read order) and offset by the line counts of
-    the file's earlier splits, a small table of one row per split. Only line
-    feeds end lines."""
+    1 in each file. Only line feeds end lines.
+
+    Spark may split a large file across tasks. The text is read once, into a
+    table of a new folder that also keeps each line's split and an id growing
+    in read order. A line's number is its id counted from the first one of its
+    split, plus the lines of the file's earlier splits. These come from a small
+    table of one row per split, so no text is shuffled."""
     from pyspark.sql import Window
 
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it encoded
-    raw = spark.read.text(paths, lineSep="\n").select(
+    folder = run_folder(spark, "flight_lines")
+    spark.read.text(paths, lineSep="\n").select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("line"))
-    splits = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_n"))
+        F.col("value").alias("line")).write.parquet(folder)
+    raw = spark.read.parquet(folder)
+    splits = raw.groupBy("file_name", "split_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_order").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "split_start",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("_order")
-    numbered = raw.withColumn("_k", F.row_number().over(in_split))
-    return (numbered.join(offsets, ["file_name", "split_start"])
-            .select("file_name", (F.col("_offset") + F.col("_k")).cast("long").alias("line_no"), "line"))
+    offsets = cut_lineage(splits.select(
+        "file_name", "split_start",
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_offset")))
+    return (raw.join(lookup_side(offsets), ["file_name", "split_start"])
+            .select("file_name", (F.col("_order") + F.col("_offset")).alias("line_no"), "line"))

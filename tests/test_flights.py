@@ -149,6 +149,30 @@ def test_read_flight_files_numbers_lines_across_splits(spark, scratch_dir):
     assert flights.count() == 80
 
 
+def test_numbering_lines_shuffles_no_text(spark, scratch_dir):
+    import os
+
+    from skiff.sources.flights import read_flight_files
+
+    with open(os.path.join(scratch_dir, "june.asc"), "w") as fh:
+        fh.write("head\n\n\nlast")
+    lines = read_flight_files(spark, scratch_dir)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "FileScan text" not in plan
+    assert sorted(map(tuple, lines.collect())) == [("june.asc", i + 1, text) for i, text in enumerate(["head", "", "", "last"])]
+
+
+def test_counts_per_route_stand_for_the_flights(spark):
+    airports = spark.createDataFrame([("AAA", "Alpha"), ("BBB", "Beta"), ("CCC", "Beta"), (None, "None")], "code string, name string")
+    flights = spark.createDataFrame([("AAA", "BBB"), ("AAA", "BBB"), ("AAA", None), ("BBB", "AAA"), ("CCC", "AAA"), ("AAA", "CCC"), ("AAA", "AAA"),
+                                     ("ZZZ", "AAA"), ("BBB", "ZZZ"), (None, "AAA"), (None, None)], "depart_airport string, arrival_airport string")
+    for report in (ops.route_counts, ops.top_routes, ops.endpoint_counts, ops.connection_counts):
+        for rows in (flights, flights.limit(0)):
+            found, want = report(ops.count_routes(rows), airports), report(rows, airports)
+            assert found.dtypes == want.dtypes
+            assert_same_rows(found.collect(), want.collect())
+
+
 def test_reports_from_the_written_flights_table_match(spark, sf001, scratch_dir):
     reports = jobs.build_flight_reports(spark, sf001, f"{scratch_dir}/reports")
     for name, df in reports.items():
