op13_conversation_repair: search less and shuffle texts once

Symptom: Repairing conversations took far more CPU than reading and hashing their texts, most of it in Python.
Evidence: Over 0.05 GB, tasks took 1,316 CPU seconds per GB: Python 768, JVM 369, GC 16. Most went into aligning turns with roles that no edits can give, such as a system turn where there is none. All texts were also read and shuffled twice, once for short and once for long conversations, and again for a join.
Fix: Such roles are left out of the search and its inner loop is plain. Turns and their plan meet in one aggregate instead of a join, and short and long conversations share it.
Effect: at 0.6 GB of input CPU 340 -> 307 s, shuffle 0.21 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 78 -> 36 MB; at 6 GB of input CPU 720 -> 560 s, shuffle 2.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.75 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 170 -> 138 MB; with hot keys, at 0.6 GB of input CPU 324 -> 240 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -64,9 +64,18 @@ def align(turns: str, roles: str, bound: int) -> tuple[int, str] | None:
                 kind = "K" if initial == roles[j] else "R"
                 yield kind, COSTS[kind] + CUT_OFF_COST * (fault == "t") + rest[i + 1][j + 1], i + 1, j + 1
 
+    delete, insert = COSTS["D"], COSTS["I"]
     for i in range(n - 1, -1, -1):
+        row, after, initial, fault = rest[i], rest[i + 1], turns[2 * i], turns[2 * i + 1]
+        # What it costs to leave the turn in each role, as in edits.
+        left = {role: _NEVER if fault in "bd" or initial != role == "s" else COSTS["K" if initial == role else "R"] + CUT_OFF_COST * (fault == "t")
+                for role in "sua"}
         for j in range(min(m, i + band[-1]), max(0, i + band[0]) - 1, -1):
-            rest[i][j] = min(cost for _, cost, _, _ in edits(i, j))
+            least = delete + after[j]
+            if j < m:
+                role = roles[j]
+                least = min(least, left[role] + after[j + 1], _NEVER if role == "s" else insert + row[j + 1])
+            row[j] = least
     if rest[0][0] > bound:
         return None
     audit, i, j = "", 0, 0
@@ -81,9 +90,14 @@ def block_audits(turns: str) -> dict[tuple[str, int], tuple[int, str]]:
     """The best alignment of a block of turns with each kind of string in ``_ENDS``.
 
     Lengths are tried from the nearest to the number of turns; the best cost so far
-    bounds the band of the next one, and the lengths that can still compete."""
+    bounds the band of the next one, and the lengths that can still compete. Only a
+    system's turn that is neither blank nor a duplicate can become one, and other roles
+    follow it only if other turns do."""
     n, found = len(turns) // 2, {}
+    system = min((i for i in range(n) if turns[2 * i] == "s" and turns[2 * i + 1] not in "bd"), default=n)
     for first, parity in _ENDS:
+        if first == "s" and system >= n - (parity > 0):
+            continue
         lengths = [1] if (first, parity) == ("s", 0) else range(2 + parity % 2 if first == "s" else parity, 3 * n + 4, 2)
         best = None
         for m in sorted(lengths, key=lambda m: least_cost(m - n)):
@@ -218,21 +232,26 @@ def audit(conversations: DataFrame) -> DataFrame:
 def repair(conversations: DataFrame, audits: DataFrame) -> DataFrame:
     """(conv_id, block, turns, n_blocks): the repaired turns (role, text) of every
     block, by the ``audits`` of the same rows. Inserted turns have an empty text."""
-    blocks = _turns(conversations).groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("turn", "text"))).alias("turns"))
     plans = audits.select("conv_id", F.size("blocks").alias("n_blocks"), F.explode(F.arrays_zip("blocks", "repaired")).alias("plan")).select(
-        "conv_id", "n_blocks", F.col("plan.blocks").alias("block"), F.col("plan.repaired").alias("plan"))
+        "conv_id", F.col("plan.blocks").alias("block"), "n_blocks", F.col("plan.repaired").alias("plan"))
+    rows = _turns(conversations).select("conv_id", "block", F.struct("turn", "text").alias("turn"))
+    # A block's turns and its plan meet in one aggregate: a join would shuffle and sort the texts once more.
+    blocks = rows.unionByName(plans, allowMissingColumns=True).groupBy("conv_id", "block").agg(
+        F.array_sort(F.collect_list("turn")).alias("turns"), F.first("plan", ignorenulls=True).alias("plan"),
+        F.first("n_blocks", ignorenulls=True).alias("n_blocks")).where("plan is not null and size(turns) > 0")
     turns = F.expr("""transform(plan, p -> struct(
         coalesce(p.role, turns[p.place].turn.role) as role, if(p.place is null, '', turns[p.place].text) as text))""")
-    joined = blocks.alias("b").join(plans.alias("p"), F.expr("b.conv_id <=> p.conv_id and b.block = p.block"))
-    return joined.select("b.conv_id", "b.block", turns.alias("turns"), "n_blocks")
+    return blocks.select("conv_id", "block", turns.alias("turns"), "n_blocks")
 
 
 def digests(repaired: DataFrame) -> DataFrame:
     """(conv_id, sha256) of every repaired conversation, written as lines of role:text.
 
-    Where a conversation has several blocks, they pass through the hash one by one."""
-    lines = repaired.select("conv_id", "block", "n_blocks", F.size("turns").alias("n"), F.array_join(
-        F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n").alias("lines"))
+    Where a conversation has several blocks, they pass through the hash one by one.
+    Only their texts are stored; of the others, the digest is."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    rows = stored(repaired.select("conv_id", "block", "n_blocks", F.size("turns").alias("n"),
+                                  F.when(F.col("n_blocks") > 1, lines).alias("lines"), F.when(F.col("n_blocks") == 1, F.sha2(lines, 256)).alias("sha256")))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv_id, state, empty = None, None, True
@@ -249,7 +268,7 @@ def digests(repaired: DataFrame) -> DataFrame:
         if state:
             yield pd.DataFrame([(conv_id, state.hexdigest())], columns=["conv_id", "sha256"])
 
-    short = lines.where("n_blocks = 1").select("conv_id", F.sha2("lines", 256).alias("sha256"))
-    long = lines.where("n_blocks > 1").repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    short = rows.where("n_blocks = 1").select("conv_id", "sha256")
+    long = rows.where("n_blocks > 1").repartition("conv_id").sortWithinPartitions("conv_id", "block")
     kind = repaired.schema["conv_id"].dataType.simpleString()
     return short.union(long.select("conv_id", "n", "lines").mapInPandas(hashed, f"conv_id {kind}, sha256 string"))

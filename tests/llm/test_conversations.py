@@ -98,3 +98,19 @@ def test_empty_tables_and_nulls(spark):
     assert conversations.digests(conversations.repair(table, audits)).count() == 2
     none = spark.createDataFrame([], kind)
     assert conversations.digests(conversations.repair(none, conversations.audit(none))).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    table = spark.createDataFrame([(1, 1, "user", "Made up."), (None, 2, "user", "x")], "conv_id long, turn long, role string, text string")
+    plan = conversations.repair(table, conversations.audit(table))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_roles_that_no_edits_can_give_are_not_searched(monkeypatch):
+    align, tried = conversations.align, []
+    monkeypatch.setattr(conversations, "align", lambda turns, roles, bound: tried.append(roles) or align(turns, roles, bound))
+    for turns, kinds in (("u.a." * 8, 0), ("sbsdu.a.", 0), ("u.a.s.", 1), ("s.u.a.", 3), ("u.sta.", 3)):
+        tried.clear()
+        found = conversations.block_audits.__wrapped__(turns)
+        assert len([key for key in found if key[0] == "s"]) == kinds
+        assert len({(len(roles) % 2, len(roles) == 1) for roles in tried if roles[0] == "s"}) == kinds
