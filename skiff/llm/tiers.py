op11_packing: number pieces where they lie instead of shuffling token ids

Symptom: Packing documents into sequences of several lengths shuffled more than it read, and the token ids took the space twice on disk.
Evidence: Over 0.51 GB, 529 MB were shuffled only to number pieces of equal length; disk was 2.09 times the input.
Fix: Only counts of pieces are shuffled. Each task reads how many pieces of each length come before its part, a small table, and counts on from there. No table is broadcast.
Effect: at 0.6 GB of input CPU 304 -> 360 s, shuffle 0.62 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 69 -> 42 MB; at 6 GB of input CPU 2532 -> 2360 s, shuffle 6.23 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 170 -> 42 MB; with hot keys, at 0.6 GB of input CPU 211 -> 168 s, shuffle 0.22 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skiff.llm.common import slices, stored
 from skiff.llm.packing import best_filling
 from skiff.llm.tokens import TEXTS_AT_ONCE, WordEncoder, per_worker
+from skiff.session import run_folder
+from skiff.sources.stores import locate
 
 TIERS = (256, 512, 1024, 2048)
 SEPARATOR_ID = 1
@@ -133,6 +136,25 @@ def plan_tiers(counts: dict[int, int], tiers: tuple[int, ...] = TIERS) -> TierPl
                     row_sequence=sequence, tier_start=np.maximum.accumulate(tier_start), tiers=tiers)
 
 
+def _write_earlier(counts: DataFrame) -> str:
+    """For each part of the pieces, how many of each length and group are in earlier
+    parts, written to a new folder. ``counts`` is (length, group, part, count)."""
+    folder = run_folder(counts.sparkSession, "tier_ranks")
+    before = Window.partitionBy("length", "group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select("part", "length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    earlier.repartition("part").write.partitionBy("part").parquet(folder)
+    return folder
+
+
+def _read_earlier(folder: str, part: int, shape: tuple[int, int]) -> np.ndarray:
+    """What ``_write_earlier`` has for one part, by length and group."""
+    store, place = locate(f"{folder}/part={part}")
+    rows = pq.read_table(place, columns=["length", "group", "earlier"], filesystem=store, partitioning=None)
+    found = np.zeros(shape, np.int64)
+    found[rows["length"].to_numpy(), rows["group"].to_numpy()] = rows["earlier"].to_numpy()
+    return found
+
+
 def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TIERS, separator: int = SEPARATOR_ID,
                step_tokens: int = STEP_TOKENS) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) as pieces in sequences: (doc_id, start, length,
@@ -141,7 +163,10 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
     A document is its token ids followed by ``separator``; a null text is empty. ids
     holds little-endian unsigned 32-bit numbers. A sequence has exactly ``context``
     tokens, one of ``tiers`` but for a few powers of two at the end. Only the number of
-    pieces of each length reaches the driver; a frequent length is numbered in groups."""
+    pieces of each length reaches the driver; a frequent length is numbered in groups.
+
+    Token ids are never shuffled: each task counts on from the number of pieces in
+    earlier parts, which it reads for its own part from the shared checkpoint folder."""
     longest = tiers[-1]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,16 +182,23 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = texts.mapInPandas(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
-    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()).withColumn("group", (F.col("number") % _RANK_GROUPS).cast("int")))
-    sizes = pieces.groupBy("length", "group").count().toPandas().sort_values(["length", "group"])
+    pieces = stored(pieces.withColumn("group", (F.monotonically_increasing_id() % _RANK_GROUPS).cast("int")).withColumn("part", F.spark_partition_id()))
+    counts = stored(pieces.groupBy("length", "group", "part").count())
+    folder = _write_earlier(counts)
+    sizes = counts.groupBy("length", "group").agg(F.sum("count").alias("count")).toPandas().sort_values(["length", "group"])
     plan = plan_tiers(sizes.groupby("length")["count"].sum().to_dict(), tiers)
     before = np.zeros((longest + 1, _RANK_GROUPS), np.int64)
     before[sizes["length"].astype(int), sizes["group"].astype(int)] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            rows = []
-            ranks = before[batch["length"], batch["group"]] + batch["rank"] - 1
+        part, following = None, before  # rank of the next piece of each length and group
+        for batch in (rows for whole in batches for _, own in whole.groupby("part", sort=False) for rows in slices(own)):
+            if batch["part"].iloc[0] != part:
+                part = batch["part"].iloc[0]
+                following = before + _read_earlier(folder, part, before.shape)
+            rows, kind = [], (batch["length"].to_numpy(), batch["group"].to_numpy())
+            ranks = following[kind] + batch.groupby(["length", "group"]).cumcount().to_numpy()
+            np.add.at(following, kind, 1)
             for doc_id, start, length, doc_tokens, ids, rank in zip(*(batch[c] for c in ("doc_id", "start", "length", "doc_tokens", "ids")), ranks):
                 ids = pa.decompress(ids, 4 * length, "zstd", asbytes=True)
                 rows += [(doc_id, start + at, n, ids[4 * at:4 * (at + n)], doc_tokens, sequence, offset)
@@ -175,6 +207,5 @@ def pack_tiers(docs: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TI
             sequences = found["sequence_id"].to_numpy(np.int64)
             yield found.assign(context=plan.contexts(sequences), step=plan.steps(sequences, step_tokens))
 
-    ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "group").orderBy("number")))
-    return ranked.mapInPandas(place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
+    return pieces.mapInPandas(place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
                                      "offset long, context int, step long")

@@ -79,6 +79,18 @@ def test_documents_come_back_whole(spark):
     assert tiers.pack_tiers(docs.limit(0), path).count() == 0
 
 
+def test_token_ids_are_not_shuffled(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts; many have the same length, over several partitions.
+    docs = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(900)] + [(None, None), (3, "twice"), (3, "twice")], "doc_id long, text string").repartition(5)
+    found = tiers.pack_tiers(docs, path)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(str, found.collect()))
+    assert sorted(map(str, found.coalesce(2).collect())) == rows
+    places = found.select("sequence_id", "offset").distinct().count()
+    assert places == len(rows) >= 903
+
+
 def test_white_space_is_found_wherever_it_meets():
     for text in map("".join, product("a \n\t\xa0", repeat=5)):
         assert bool(tokens._SPACE_IN_SPACE.search(text)) == bool(re.search(r"\s (?!\S)", text))
